@@ -41,9 +41,16 @@ def _key(row):
 
 
 def assert_same_rows(df, sql: str, data_dir: str, rel_tol: float = 1e-6, digits: int = 6,
-                     ordered: bool = False, abs_tol: float = 1e-6) -> int:
-    """Assert equal multisets of rows (columns matched by name); returns the row count."""
+                     ordered: bool = False, abs_tol: float = 1e-6, only: list[str] | None = None) -> int:
+    """Assert equal multisets of rows (columns matched by name); returns the row count.
+
+    ``only`` restricts the comparison to the named columns.
+    """
     cols, expected = duckdb_rows(sql, data_dir)
+    if only:
+        idx = [cols.index(c) for c in only]
+        expected = [tuple(r[i] for i in idx) for r in expected]
+        cols = list(only)
     got = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     if not ordered:
