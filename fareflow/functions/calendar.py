@@ -40,7 +40,7 @@ def duration_minutes(pickup: Column, dropoff: Column) -> Column:
 
 def hour_timestamp(day: Column, hour: Column) -> Column:
     """Timestamp of ``hour`` o'clock on ``day``."""
-    return F.timestampadd("HOUR", hour, day.cast("timestamp"))
+    return F.timestamp_add("HOUR", hour, day.cast("timestamp"))
 
 
 def is_rush_hour(hour: Column) -> Column:

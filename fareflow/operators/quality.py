@@ -274,7 +274,7 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: s
     with_prev = neighbor(src, group_by or [], [F.col(column)], F.col(column), "previous_value",
                          "previous", bucket)
     if datepart:
-        expected = F.timestampadd(datepart, F.lit(interval), F.col("previous_value"))
+        expected = F.timestamp_add(datepart, F.lit(interval), F.col("previous_value"))
     else:
         expected = F.col("previous_value") + F.lit(interval)
     return with_prev.where(F.col("previous_value").isNotNull() & (F.col(column) != expected))

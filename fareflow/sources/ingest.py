@@ -120,20 +120,31 @@ def ingest_pending_files(landed: DataFrame, ledger: DataFrame, service: str, bat
     """Load every pending landed file of ``service`` once; then record it in the ledger.
 
     ``ledger_path`` is the ledger table the run appends to; ``ledger`` is its state
-    before the run. The batch write completes before the ledger append, so a stop
-    in between leaves files that are loaded again on the next run only if their
-    batch write did not commit.
+    before the run. The batch write commits before the ledger append. A stop in
+    between is covered too: file names already present in the batch table count as
+    loaded (one dictionary-encoded column is scanned for them), so a committed
+    file is never appended twice.
     """
     if run_time is None:
         run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    aligned, report = align_to_batch(pending_rows(landed, ledger), service, run_time)
-    write_batch(aligned, service, batch_path)
     spark = landed.sparkSession
-    written = spark.read.parquet(batch_path).where(F.col("ingest_time") == F.lit(run_time).cast("timestamp"))
+    loaded = ledger.select("file_name")
+    if _exists(spark, batch_path):
+        loaded = loaded.unionByName(read_batch(spark, batch_path, service).select("file_name").distinct())
+    aligned, report = align_to_batch(pending_rows(landed, loaded), service, run_time)
+    write_batch(aligned, service, batch_path)
+    written = read_batch(spark, batch_path, service).where(
+        F.col("ingest_time") == F.lit(run_time).cast("timestamp"))
     ledger_entries(written, service).write.mode("append").parquet(ledger_path)
     return IngestResult(batch_path, ledger_path, report)
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def read_batch(spark, path: str, service: str) -> DataFrame:
     """Batch table rows in batch column order (the partition column is left out)."""
     batch = schemas.SERVICES[service][1]
