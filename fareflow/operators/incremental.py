@@ -6,18 +6,21 @@ target are read (partition pruning), rows whose key occurs in the batch are
 removed with an anti join, the batch rows are added, and the result replaces just
 those partitions with a dynamic partition overwrite. Spark's commit protocol
 stages the files and swaps them in when the job commits, so a failed run leaves
-the previous table state in place. The new partition contents are checkpointed
-first, because a job may not overwrite the files it is still reading.
+the previous table state in place. The new partition contents are first written
+to a staging table of their own under the shared checkpoint folder, because a job
+may not overwrite the files it is still reading; the staging table is removed
+once the swap has committed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.session import broadcast_if_small, cut_lineage
+from fareflow.session import broadcast_if_small, checkpoint_root
 
 EPOCH = dt.datetime(1970, 1, 1)
 PARTITION = "yyyymm"
@@ -29,11 +32,17 @@ def month_partition(ts: Column) -> Column:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed parquet table."""
+    """True when ``path`` holds committed table data (any entry not starting with '_' or '.').
+
+    A dynamic partition overwrite commits partition folders without a success
+    marker at the table root, so the marker is not a usable test.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def watermark(target: DataFrame | None, column: str) -> dt.datetime:
@@ -78,7 +87,18 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: li
     target = spark.read.parquet(path)
     touched = target.join(broadcast_if_small(months), PARTITION, "left_semi")
     new_state = delete_insert(touched, staged.select(*touched.columns), keys)
-    new_state = cut_lineage(new_state)
-    (new_state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
+    staging = f"{checkpoint_root(spark).rstrip('/')}/fareflow-staging/{uuid.uuid4().hex}"
+    new_state.write.mode("errorifexists").parquet(staging)
+    try:
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(path))
+    finally:
+        _delete(spark, staging)
     return spark.read.parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this module created."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
