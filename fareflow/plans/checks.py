@@ -1,4 +1,4 @@
-"""Data-quality checks applied to the trip tables, with their reference SQL.
+"""Data-quality checks applied to the trip tables, with equivalent SQL for checking.
 
 Each job reads the tables of ``data_dir`` and returns the violating rows (zero rows
 is a pass) in the columns named by its docstring.

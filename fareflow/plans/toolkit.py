@@ -1,4 +1,4 @@
-"""Reshaping, scalar and legacy jobs over the trip tables, with their reference SQL."""
+"""Reshaping, scalar and legacy jobs over the trip tables, with equivalent SQL for checking."""
 
 from __future__ import annotations
 

@@ -237,7 +237,7 @@ def trip_location_network_mart(spark: SparkSession, data_dir: str) -> DataFrame:
                        run_folder(spark, "trip_location_network_metrics"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), used to check the jobs
 
 #: Unified trips as CTEs ``staged`` and ``unified`` over the landed tables, without
 #: the run-time columns. Money and distance are held as 32-bit floats like the
