@@ -37,7 +37,8 @@ def width_bucket(value: Column, min_value: float, max_value: float, num_buckets:
     bin_width = (max_value - min_value) / num_buckets
     raw = F.least(F.ceil((value - F.lit(min_value)) / F.lit(bin_width)), F.lit(num_buckets + 1))
     exact = F.when(value % F.lit(bin_width) == 0, F.lit(1)).otherwise(F.lit(0))
-    return (raw + exact).cast("long")
+    # least() skips nulls, so a null value is kept null explicitly.
+    return F.when(value.isNull(), F.lit(None)).otherwise(raw + exact).cast("long")
 
 
 def haversine_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column, unit: str = "mi") -> Column:

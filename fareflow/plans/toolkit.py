@@ -295,8 +295,9 @@ def fare_width_bucket(spark: SparkSession, data_dir: str, min_value: float = 0.0
 
 WIDTH_BUCKET_SQL = """
 SELECT fare_amount,
-       CAST(least(ceil((fare_amount - 0) / 10.0), 11) + CASE WHEN fare_amount % 10.0 = 0 THEN 1 ELSE 0 END
-            AS BIGINT) AS bucket
+       CASE WHEN fare_amount IS NULL THEN NULL
+            ELSE CAST(least(ceil((fare_amount - 0) / 10.0), 11) + CASE WHEN fare_amount % 10.0 = 0 THEN 1 ELSE 0 END
+                      AS BIGINT) END AS bucket
 FROM yellow_tripdata
 """
 
