@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fareflow import schemas
 from fareflow.functions.calendar import hour_timestamp, whole_seconds
 from fareflow.operators import quality as Q
-from fareflow.plans.toolkit import valid_trip_expression
+from fareflow.plans import elt, trips
+from fareflow.plans.toolkit import latest_trip_versions, valid_trip_expression
 from fareflow.plans.trips import hourly_demand, unified_trips_of
 from fareflow.session import broadcast_if_small, run_folder
 from fareflow.sources.tables import read_landed, read_zones
@@ -313,3 +314,66 @@ def trip_quality_check_summary(spark: SparkSession, data_dir: str, warn_after: i
     names = spark.createDataFrame([(n,) for n in checks], "check_name string")
     full = names.join(counts, "check_name", "left").fillna(0, ["failures"])
     return Q.summarize(full, warn_after, error_after)
+
+
+def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: landed yellow rows versus rows the ingest loaded; failures sum the differences."""
+    ingested = elt.ingest_yellow_trip_files(spark, data_dir)
+    return Q.equal_rowcount(read_landed(spark, data_dir, "yellow"), ingested, "source_file", "file_name",
+                            key_name="file")
+
+
+EQUAL_ROWCOUNT_SQL = """
+WITH l AS (SELECT source_file AS file, COUNT(*) AS n FROM yellow_tripdata GROUP BY 1),
+     r AS (SELECT source_file AS file, COUNT(*) AS n FROM yellow_tripdata
+           WHERE source_file NOT IN (SELECT file_name FROM ingest_ledger) GROUP BY 1),
+     j AS (SELECT coalesce(l.file, r.file) AS file, coalesce(l.n, 0) AS n_left, coalesce(r.n, 0) AS n_right,
+                  coalesce(abs(l.n - r.n), 0) AS diff
+           FROM l FULL OUTER JOIN r ON l.file = r.file)
+SELECT file, n_left, n_right, diff, CAST(SUM(diff) OVER () AS BIGINT) AS failures FROM j
+"""
+
+#: Columns compared between the staged yellow rows and the deduplicated records.
+EQUALITY_COLUMNS = ["pickup_datetime", "pickup_location_id", "dropoff_location_id", "total_amount"]
+
+
+def check_table_equality(spark: SparkSession, data_dir: str, precision: int = 2) -> DataFrame:
+    """Distinct rows found in only one of: staged yellow trips, deduplicated yellow records."""
+    staged = trips.stage_landed(read_landed(spark, data_dir, "yellow"), "yellow")
+    deduped = latest_trip_versions(read_landed(spark, data_dir, "yellow")).select(
+        F.col("tpep_pickup_datetime").alias("pickup_datetime"), F.col("PULocationID").alias("pickup_location_id"),
+        F.col("DOLocationID").alias("dropoff_location_id"), "total_amount")
+    return Q.equality(staged.select(*EQUALITY_COLUMNS), deduped, EQUALITY_COLUMNS, precision)
+
+
+TABLE_EQUALITY_SQL = """
+WITH l AS (SELECT DISTINCT date_trunc('second', tpep_pickup_datetime) AS pickup_datetime,
+                  PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id,
+                  round_even(CAST(CAST(total_amount AS FLOAT) AS DOUBLE), 2) AS total_amount
+           FROM yellow_tripdata),
+     d AS (SELECT * FROM (SELECT *, row_number() OVER (
+                  PARTITION BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID
+                  ORDER BY source_file DESC NULLS LAST, total_amount DESC NULLS LAST, tip_amount DESC NULLS LAST) rn
+                  FROM yellow_tripdata) WHERE rn = 1),
+     r AS (SELECT DISTINCT tpep_pickup_datetime AS pickup_datetime, PULocationID AS pickup_location_id,
+                  DOLocationID AS dropoff_location_id, round_even(total_amount, 2) AS total_amount FROM d)
+SELECT 'left' AS side, * FROM (SELECT * FROM l EXCEPT SELECT * FROM r)
+UNION ALL
+SELECT 'right' AS side, * FROM (SELECT * FROM r EXCEPT SELECT * FROM l)
+"""
+
+#: Rank accuracy of the approximate median: 1 / accuracy of the rows (0.1 %).
+MEDIAN_ACCURACY = 1000
+
+
+def approx_median_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median trip duration per pickup zone, borough and service (nulls are groups).
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per group, built map-side
+    and merged after the shuffle, so a zone with a large share of trips costs one
+    sketch per task, never a sort of all its rows.
+    """
+    unified = unified_trips_of(spark, data_dir).where(F.col("trip_duration_minutes").isNotNull())
+    return unified.groupBy("pickup_zone", "pickup_borough", "service_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("trip_duration_minutes", 0.5, MEDIAN_ACCURACY).alias("median_minutes"))

@@ -23,3 +23,22 @@ def test_unified_keeps_every_row_and_unmatched_zones(spark, sf001):
     assert unified.columns == trips.UNIFIED_COLUMNS
     unmatched = unified.where("pickup_location_id in (0, 266)").where("pickup_zone is null").count()
     assert unmatched == unified.where("pickup_location_id in (0, 266)").count()
+
+
+def test_approx_median_rank_error_within_one_percent(spark, sf001):
+    from fareflow.plans import checks
+    from tests.compare import duckdb_rows
+    got = checks.approx_median_trip_duration(spark, sf001).collect()
+    _, durations = duckdb_rows("WITH " + trips.UNIFIED_TRIPS_CTE_SQL + """
+        SELECT pickup_zone, pickup_borough, service_type, list(trip_duration_minutes) FROM unified
+        WHERE trip_duration_minutes IS NOT NULL GROUP BY 1, 2, 3""", sf001)
+    by_group = {(z, b, s): sorted(v) for z, b, s, v in durations}
+    assert len(got) == len(by_group)
+    for r in got:
+        values = by_group[(r.pickup_zone, r.pickup_borough, r.service_type)]
+        n = len(values)
+        assert r.trips == n
+        below = sum(v < r.median_minutes for v in values)
+        at_most = sum(v <= r.median_minutes for v in values)
+        middle = (n + 1) / 2
+        assert below - 0.01 * n - 1 <= middle <= at_most + 0.01 * n + 1
