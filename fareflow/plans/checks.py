@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fareflow import schemas
 from fareflow.functions.calendar import hour_timestamp, whole_seconds
 from fareflow.operators import quality as Q
+from fareflow.plans import demand as D
 from fareflow.plans import elt, trips
 from fareflow.plans.toolkit import latest_trip_versions, valid_trip_expression
 from fareflow.plans.trips import hourly_demand, unified_trips_of
@@ -206,6 +207,9 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("previous_value").alias("previous_ts"))
 
 
+SEQUENTIAL_VALUES_SQL = D.SEQUENTIAL_HOURS_SQL
+
+
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """(pickup second, DOLocationID) combinations held by more than one yellow row."""
     y = read_landed(spark, data_dir, "yellow")

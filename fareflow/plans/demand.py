@@ -23,7 +23,7 @@ from fareflow.functions.calendar import (cyclical, half_turn_sine, hour_timestam
                                          weekday_monday0)
 from fareflow.operators import timeseries as TS
 from fareflow.operators.ordering import with_global_position
-from fareflow.plans.trips import hourly_demand, unified_trips_of
+from fareflow.plans.trips import UNIFIED_TRIPS_CTE_SQL, hourly_demand, unified_trips_of
 from fareflow.session import broadcast_if_small
 
 GROUP_KEYS = ["pickup_zone", "pickup_borough", "service_type"]
@@ -263,3 +263,44 @@ def seasonal_naive_baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame
 def fallback_forecast_last_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer mean of each group's last 24 history values."""
     return fallback_last_24h(demand_training_series(spark, data_dir))
+
+
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), used to check the jobs
+
+#: The hourly demand mart as CTE ``mart`` (after the unified-trips CTEs).
+DEMAND_MART_CTE_SQL = UNIFIED_TRIPS_CTE_SQL + """,
+mart AS (
+  SELECT CAST(pickup_datetime AS DATE) AS pickup_date, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+         pickup_zone, pickup_borough, service_type, COUNT(*) AS total_trips
+  FROM unified GROUP BY 1, 2, 3, 4, 5
+)
+"""
+
+
+def low_volume_group_sql(min_hours: int = MIN_HOURS) -> str:
+    return "WITH " + DEMAND_MART_CTE_SQL + f"""
+SELECT pickup_zone, pickup_borough, service_type, COUNT(*) AS hours FROM mart
+WHERE pickup_zone IS NOT NULL AND pickup_borough IS NOT NULL AND service_type IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(*) >= {int(min_hours)}
+"""
+
+
+LOW_VOLUME_GROUP_SQL = low_volume_group_sql()
+
+TOP_GROUPS_SQL = "WITH " + DEMAND_MART_CTE_SQL + """,
+counts AS (SELECT pickup_zone, pickup_borough, service_type, COUNT(*) AS hours FROM mart
+           WHERE pickup_zone IS NOT NULL AND pickup_borough IS NOT NULL AND service_type IS NOT NULL
+           GROUP BY 1, 2, 3)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY hours DESC, pickup_zone, pickup_borough, service_type) AS INTEGER) AS rank,
+         pickup_zone, pickup_borough, service_type, hours FROM counts)
+WHERE rank <= 10
+"""
+
+SEQUENTIAL_HOURS_SQL = "WITH " + DEMAND_MART_CTE_SQL + """,
+s AS (SELECT pickup_zone, pickup_borough, service_type,
+             CAST(pickup_date AS TIMESTAMP) + pickup_hour * INTERVAL 1 HOUR AS ts FROM mart),
+l AS (SELECT *, lag(ts) OVER (PARTITION BY pickup_zone, pickup_borough, service_type ORDER BY ts) AS previous_ts
+      FROM s)
+SELECT * FROM l WHERE previous_ts IS NOT NULL AND ts <> previous_ts + INTERVAL 1 HOUR
+"""
