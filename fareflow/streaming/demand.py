@@ -1,40 +1,76 @@
-"""Streaming hourly pickup counts per pickup zone with a late-data watermark.
-
-Rows older than the watermark (the newest pickup seen in earlier micro-batches
-minus the delay) are dropped; the rest are counted in tumbling one-hour windows
-held in the checkpointed state store. Each micro-batch emits the windows it
-changed (update mode) and the sink keeps, per window and zone, the count of the
-latest micro-batch, so re-running a micro-batch after a restart writes the same
-rows again and the final table is unchanged.
+"""Streaming hourly pickup counts per pickup zone with a late-data cut-off.
+
+A row is dropped when, as its micro-batch arrives, its pickup is older than the
+newest pickup of all earlier micro-batches minus the delay; every other row is
+counted in its tumbling one-hour window.
+
+Spark's built-in watermark filters late rows against the watermark of the batch
+before the previous one, so a row one batch late would slip through. The rule is
+therefore applied in ``foreachBatch``: each micro-batch reads the running maximum
+of the earlier batches from a small progress table, filters, aggregates its rows
+per (window, zone) in parallel, and writes its partial counts and its own maximum
+to tables partitioned by batch id. Rewriting a batch's partition makes a re-run
+after a restart idempotent; the stream checkpoint records which files each batch
+read. The final count of a window is the sum of its partial counts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.operators.incremental import table_exists
+
+
+def windowed_counts(rows: DataFrame, ts: str, zone: str) -> DataFrame:
+    """Counts per one-hour window start and zone."""
+    return (rows.groupBy(F.window(ts, "1 hour").start.alias("window_start"), F.col(zone))
+            .agg(F.count(F.lit(1)).alias("total_trips")))
 
-def hourly_counts(stream: DataFrame, ts: str = "tpep_pickup_datetime", zone: str = "PULocationID",
-                  delay: str = "1 day") -> DataFrame:
-    """Windowed counts of a trip stream: (window_start, zone, total_trips)."""
-    return (stream.withWatermark(ts, delay)
-            .groupBy(F.window(ts, "1 hour"), F.col(zone))
-            .agg(F.count(F.lit(1)).alias("total_trips"))
-            .select(F.col("window.start").alias("window_start"), zone, "total_trips"))
 
+def _max_before(spark: SparkSession, progress: str, batch_id: int) -> dt.datetime | None:
+    if not table_exists(spark, progress):
+        return None
+    return (spark.read.parquet(progress).where(F.col("batch_id") < batch_id)
+            .agg(F.max("max_ts")).first()[0])
 
-def start_hourly_counts(counts: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Write each micro-batch's updated windows, tagged with the batch id, to ``sink``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+def start_hourly_counts(stream: DataFrame, sink: str, checkpoint: str, ts: str = "tpep_pickup_datetime",
+                        zone: str = "PULocationID", delay: dt.timedelta = dt.timedelta(days=1),
+                        available_now: bool = True):
+    """Start the counting stream; partial counts go to ``sink``/counts, maxima to ``sink``/progress."""
+    counts_path, progress_path = f"{sink}/counts", f"{sink}/progress"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = _max_before(spark, progress_path, batch_id)
+        kept = batch if newest is None else batch.where(F.col(ts) >= F.lit(newest - delay))
+        (windowed_counts(kept, ts, zone).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(counts_path))
+        (batch.agg(F.max(ts).alias("max_ts")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(progress_path))
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def latest_counts(spark: SparkSession, sink: str, zone: str = "PULocationID") -> DataFrame:
-    """Final count per (window_start, zone): the row of the latest micro-batch."""
-    updates = spark.read.parquet(sink)
-    return (updates.groupBy("window_start", zone)
-            .agg(F.max_by("total_trips", "batch_id").alias("total_trips")))
+def final_counts(spark: SparkSession, sink: str, zone: str = "PULocationID") -> DataFrame:
+    """Count per (window_start, zone) over all committed micro-batches."""
+    return (spark.read.parquet(f"{sink}/counts").groupBy("window_start", zone)
+            .agg(F.sum("total_trips").cast("long").alias("total_trips")))
+
+
+def watermark_counts(stream: DataFrame, ts: str = "tpep_pickup_datetime", zone: str = "PULocationID",
+                     delay: str = "1 day") -> DataFrame:
+    """The same counts with Spark's own watermark (late rows checked one batch later).
+
+    Suits sinks that take windows as the watermark closes them (append mode).
+    """
+    return (stream.withWatermark(ts, delay).groupBy(F.window(ts, "1 hour"), F.col(zone))
+            .agg(F.count(F.lit(1)).alias("total_trips"))
+            .select(F.col("window.start").alias("window_start"), zone, "total_trips"))
