@@ -22,82 +22,99 @@ from pyspark.sql import types as T
 from fareflow.session import broadcast_if_small
 
 
-def hour_grid(groups: DataFrame, first: Column | str, last: Column | str, ts: str = "ts",
-              partitions: int | None = None) -> DataFrame:
-    """Every group row times every hour from ``first`` to ``last`` inclusive.
+def _bounds(observed: DataFrame, ts: str):
+    return observed.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
 
-    The group frame is small (one row per series); it is spread over
-    ``partitions`` tasks before the hours are generated, so the grid is produced
-    in parallel rather than by the one task that held the group list.
+
+def _segments(observed: DataFrame, keys: list[str], ts: str, lo, hi) -> DataFrame:
+    """Each observation row with the hours it stands for, as ``_hour``.
+
+    An observation covers its own hour up to the hour before the group's next
+    observation (the last one: up to ``hi``); the first one of a group also covers
+    the hours from ``lo`` up to itself. The hours are generated where the
+    observation rows are, so a dense series is built without a join or a sort of
+    the grid.
     """
-    spark = groups.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    first_c = F.lit(first).cast("timestamp") if not isinstance(first, Column) else first
-    last_c = F.lit(last).cast("timestamp") if not isinstance(last, Column) else last
-    seq = F.sequence(first_c, last_c, F.expr("interval 1 hour"))
-    return groups.repartition(n).select("*", F.explode(seq).alias(ts))
+    w = Window.partitionBy(*keys).orderBy(ts)
+    one_hour = F.expr("interval 1 hour")
+    seg = observed.withColumn("_next", F.lead(ts).over(w)).withColumn("_rn", F.row_number().over(w))
+    start = F.when(F.col("_rn") == 1, F.lit(lo).cast("timestamp")).otherwise(F.col(ts))
+    end = F.coalesce(F.col("_next") - one_hour, F.lit(hi).cast("timestamp"))
+    return seg.select("*", F.explode(F.sequence(start, end, one_hour)).alias("_hour"))
 
 
 def densify(observed: DataFrame, keys: list[str], ts: str, value: str, out: str | None = None) -> DataFrame:
     """Expand each group to the global hourly range of ``observed``; unobserved hours get null.
 
-    The range is one global min..max over all rows (not per group). Grid rows join
-    the observations on (keys, ts); keys compare null-safe.
+    The range is one global min..max over all rows (not per group); rows must be
+    unique per (keys, ts).
     """
-    bounds = observed.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
     out = out or value
-    spark = observed.sparkSession
+    bounds = _bounds(observed, ts)
     if bounds["lo"] is None:
-        return spark.createDataFrame([], observed.select(*keys, ts, F.col(value).alias(out)).schema)
-    groups = observed.select(*keys).distinct()
-    grid = hour_grid(groups, bounds["lo"], bounds["hi"], ts)
-    obs = observed.select(*keys, ts, F.col(value).alias(out))
-    return grid.join(obs, [*keys, ts], "left")
+        return observed.sparkSession.createDataFrame([], observed.select(*keys, ts, F.col(value).alias(out)).schema)
+    seg = _segments(observed.select(*keys, ts, value), keys, ts, bounds["lo"], bounds["hi"])
+    cell = F.when(F.col("_hour") == F.col(ts), F.col(value))
+    return seg.select(*keys, F.col("_hour").alias(ts), cell.alias(out))
 
 
-def ewma_fill_pandas(pdf: pd.DataFrame, ts: str, value: str, out: str, alpha: float) -> pd.DataFrame:
-    """Gap fill of one group: observed hours keep their value, unobserved hours take the
-    smoothed level y of the latest earlier observation, hours before the first one 0.
+def ewma_levels_pandas(pdf: pd.DataFrame, ts: str, value: str, alpha: float) -> pd.DataFrame:
+    """Smoothed level after each observation of one group (observed rows only).
 
     y1 = x1; yn = (w*y(n-1) + a*xn) / (w + a) with w = (1 - a) ** gap (gap in hours).
     """
     pdf = pdf.sort_values(ts)
-    hours = pdf[ts].to_numpy().astype("datetime64[h]").astype("int64") if pdf[ts].dtype.kind == "M" else None
-    x = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
-    observed = ~np.isnan(x)
-    y = np.zeros(len(x))
-    level, last_hour = np.nan, None
-    idx = np.flatnonzero(observed)
-    levels = np.empty(len(idx))
-    for j, i in enumerate(idx):
-        if last_hour is None:
-            level = x[i]
+    hours = pdf[ts].to_numpy().astype("datetime64[h]").astype("int64")
+    x = pdf[value].to_numpy(dtype="float64")
+    levels = np.empty(len(x))
+    level = 0.0
+    for i in range(len(x)):
+        if i == 0:
+            level = x[0]
         else:
-            gap = (hours[i] - last_hour) if hours is not None else (i - idx[j - 1])
-            w = (1.0 - alpha) ** gap
+            w = (1.0 - alpha) ** (hours[i] - hours[i - 1])
             level = (w * level + alpha * x[i]) / (w + alpha)
-        levels[j] = level
-        last_hour = hours[i] if hours is not None else i
-    if len(idx):
-        carry = np.full(len(x), np.nan)
-        carry[idx] = levels
-        carry = pd.Series(carry).ffill().to_numpy()
-        y = np.where(observed, x, np.nan_to_num(carry, nan=0.0))
-    pdf[out] = np.trunc(y).astype("int64")
+        levels[i] = level
+    pdf["_level"] = levels
     return pdf
 
 
-def ewma_fill(dense: DataFrame, keys: list[str], ts: str, value: str, out: str, span: int = 24) -> DataFrame:
-    """Fill unobserved hours of each group by exponential smoothing (adjust=False), truncated to int."""
+def ewma_levels(observed: DataFrame, keys: list[str], ts: str, value: str, span: int = 24) -> DataFrame:
+    """Observation rows with the smoothed level ``_level`` after each of them (adjust=False)."""
     alpha = 2.0 / (span + 1.0)
-    schema = T.StructType([f for f in dense.schema.fields if f.name in (*keys, ts, value)]
-                          + [T.StructField(out, T.LongType())])
-    cols = [*keys, ts, value]
+    base = observed.select(*keys, ts, value)
+    schema = T.StructType(list(base.schema.fields) + [T.StructField("_level", T.DoubleType())])
+    names = [f.name for f in schema.fields]
 
-    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
-        return ewma_fill_pandas(pdf[cols].copy(), ts, value, out, alpha)[[f.name for f in schema.fields]]
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return ewma_levels_pandas(pdf[[*keys, ts, value]].copy(), ts, value, alpha)[names]
 
-    return dense.select(*cols).groupBy(*keys).applyInPandas(fill, schema)
+    return base.groupBy(*keys).applyInPandas(run, schema)
+
+
+def ewma_fill(observed: DataFrame, keys: list[str], ts: str, value: str, out: str, span: int = 24,
+              lo=None, hi=None) -> DataFrame:
+    """Dense hourly series from ``lo`` to ``hi`` (default: global bounds of ``observed``) with gaps filled.
+
+    Observed hours keep their value; an unobserved hour takes the smoothed level
+    (span ``span``, gaps weighted by (1-a)^hours) of the latest earlier observation,
+    truncated toward zero; hours before a group's first observation get 0. Only
+    observation rows go through pandas (the recurrence); the hours are generated
+    per observation in the JVM.
+    """
+    if lo is None or hi is None:
+        bounds = _bounds(observed, ts)
+        if bounds["lo"] is None:
+            return observed.sparkSession.createDataFrame(
+                [], observed.select(*keys, ts, F.col(value).alias(out).cast("long")).schema)
+        lo, hi = lo or bounds["lo"], hi or bounds["hi"]
+    seg = _segments(ewma_levels(observed, keys, ts, value, span), keys, ts, lo, hi)
+    hour, at = F.col("_hour"), F.col(ts)
+    cell = (F.when(hour == at, F.col(value).cast("double"))
+            .when(hour < at, F.lit(0.0))
+            .otherwise(F.col("_level")))
+    # Casting a double to long truncates toward zero.
+    return seg.select(*keys, hour.alias(ts), cell.cast("long").alias(out))
 
 
 def ema_pandas(pdf: pd.DataFrame, ts: str, value: str, spans: list[int], prefix: str) -> pd.DataFrame:

@@ -64,8 +64,7 @@ def training_series(mart: DataFrame, start_date: str = START_DATE, end_date: str
     ranged = mart.where(F.col("pickup_date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")))
     ranged = TS.group_filter(ranged, GROUP_KEYS, groups)
     kept, _ = TS.keep_well_observed(ranged, GROUP_KEYS, min_hours)
-    dense = TS.densify(with_ts(kept), GROUP_KEYS, "pickup_datetime", "total_trips")
-    filled = TS.ewma_fill(dense, GROUP_KEYS, "pickup_datetime", "total_trips", "filled", EWMA_SPAN)
+    filled = TS.ewma_fill(with_ts(kept), GROUP_KEYS, "pickup_datetime", "total_trips", "filled", EWMA_SPAN)
     return filled.select(group_id(F.col("pickup_zone"), F.col("pickup_borough"), F.col("service_type"))
                          .alias("group_id"), *GROUP_KEYS, "pickup_datetime",
                          F.col("filled").alias("total_trips"))
@@ -204,8 +203,8 @@ def densify_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ewma_fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The densified demand series with unobserved hours EWMA-filled and truncated."""
-    dense = densify_hourly_series(spark, data_dir)
-    filled = TS.ewma_fill(dense, GROUP_KEYS, "pickup_datetime", "total_trips", "filled_trips", EWMA_SPAN)
+    mart = demand_mart_of(spark, data_dir).where(" AND ".join(f"{c} IS NOT NULL" for c in GROUP_KEYS))
+    filled = TS.ewma_fill(with_ts(mart), GROUP_KEYS, "pickup_datetime", "total_trips", "filled_trips", EWMA_SPAN)
     return filled.select(*GROUP_KEYS, "pickup_datetime", "filled_trips")
 
 

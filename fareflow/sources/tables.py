@@ -12,23 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 from fareflow import schemas
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Read the trip timestamps as UTC wall-clock times.
+
+    The feeds carry naive local times. Hour, date and hourly-sequence logic is
+    only stable when the session does not shift them (no daylight-saving gaps),
+    so the readers pin the session time zone to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_landed(spark: SparkSession, root: str, service: str) -> DataFrame:
     """Landed trip records of one service ('yellow' or 'green'), all files."""
+    ensure_utc(spark)
     landed = schemas.SERVICES[service][0]
     return spark.read.schema(landed).parquet(table_path(root, f"{service}_tripdata"))
 
 
 def read_zones(spark: SparkSession, root: str) -> DataFrame:
     """Zone lookup: locationid, borough, zone, service_zone, strings as stored."""
+    ensure_utc(spark)
     return spark.read.schema(schemas.ZONES).parquet(table_path(root, "taxi_zones"))
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Ledger of monthly files an earlier run already loaded."""
+    ensure_utc(spark)
     return spark.read.schema(schemas.LEDGER).parquet(table_path(root, "ingest_ledger"))
 
 

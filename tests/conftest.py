@@ -11,6 +11,7 @@ from fareflow.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     extra = {}
+    extra["spark.driver.memory"] = "8g"
     session = build_session("local[4]", "fareflow-tests", shuffle_partitions=4, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):

@@ -55,8 +55,8 @@ def test_densify_covers_global_range(observed):
 
 
 def test_ewma_fill_matches_recurrence(observed):
-    dense = TS.densify(observed, ["g"], "ts", "x")
-    filled = TS.ewma_fill(dense, ["g"], "ts", "x", "y", span=24)
+    filled = TS.ewma_fill(observed, ["g"], "ts", "x", "y", span=24)
+    assert filled.count() == 3 * 12
     got = {(r.g, r.ts): r.y for r in filled.collect()}
     alpha = 2 / 25
     for g, obs in OBSERVED.items():
