@@ -181,3 +181,29 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     if upper_bound <= 0:
         raise ValueError("generate_series: upper_bound must be positive")
     return spark.range(1, upper_bound + 1).select(F.col("id").alias("generated_number"))
+
+
+def group_by_ordinal(df: DataFrame, n: int, *aggs: Column) -> DataFrame:
+    """Group by the first ``n`` columns of ``df`` (GROUP BY 1..n) and apply ``aggs``."""
+    return df.groupBy(*df.columns[:n]).agg(*aggs)
+
+
+def pivot(df: DataFrame, group_by: list[str | Column], column: Column, values: list, agg: str = "sum",
+          then_value=1, else_value=0, prefix: str = "", suffix: str = "") -> DataFrame:
+    """One aggregate column per value: agg(CASE WHEN column = value THEN then ELSE else END).
+
+    Column names are prefix + value + suffix. With agg='count' pass
+    ``else_value=None``, otherwise the else branch is counted too.
+    """
+    fn = getattr(F, agg)
+    cols = []
+    for v in values:
+        branch = F.when(column == F.lit(v), F.lit(then_value))
+        branch = branch.otherwise(F.lit(else_value)) if else_value is not None else branch
+        cols.append(fn(branch).alias(f"{prefix}{v}{suffix}"))
+    return df.groupBy(*group_by).agg(*cols)
+
+
+def relations_by_prefix(names: list[str], prefix: str, exclude: str | None = None) -> list[str]:
+    """Names starting with ``prefix`` (case-insensitive), minus LIKE ``exclude``."""
+    return relations_by_pattern(names, prefix.replace("%", r"\%") + "%", exclude)

@@ -300,3 +300,57 @@ FROM unified
 WHERE trip_distance > 0 AND total_amount >= 0
 GROUP BY 1, 2
 """
+
+
+def _label_sql(column: str, labels: dict, otherwise: str | None) -> str:
+    cases = " ".join(f"WHEN {column} = {k!r} THEN {v!r}" if isinstance(k, str) else f"WHEN {column} = {k} THEN {v!r}"
+                     for k, v in labels.items())
+    tail = f" ELSE {otherwise!r}" if otherwise is not None else ""
+    return f"CASE {cases}{tail} END"
+
+
+def staged_sql(service: str) -> str:
+    """Staged rows of one service over its landed table, without the two run-time columns."""
+    green = service == "green"
+    p, d = ("lpep_pickup_datetime", "lpep_dropoff_datetime") if green else ("tpep_pickup_datetime",
+                                                                            "tpep_dropoff_datetime")
+    vendors = L.GREEN_VENDOR_NAMES if green else L.VENDOR_NAMES
+    green_cols = ("CAST(ehail_fee AS FLOAT) AS ehail_fee, " if green else "")
+    green_tail = ("CAST(trip_type AS SMALLINT) AS trip_type, " if green else "")
+    trip_type_name = (_label_sql("trip_type", L.TRIP_TYPE_NAMES, None) + " AS trip_type_name, " if green else "")
+    return f"""
+SELECT CAST(VendorID AS SMALLINT) AS vendor_id, date_trunc('second', {p}) AS pickup_datetime,
+       date_trunc('second', {d}) AS dropoff_datetime, store_and_fwd_flag AS store_and_forward_flag,
+       CAST(RatecodeID AS SMALLINT) AS rate_code_id, PULocationID AS pickup_location_id,
+       DOLocationID AS dropoff_location_id, CAST(passenger_count AS SMALLINT) AS passenger_count,
+       CAST(trip_distance AS FLOAT) AS trip_distance, CAST(fare_amount AS FLOAT) AS fare_amount,
+       CAST(extra AS FLOAT) AS extra, CAST(mta_tax AS FLOAT) AS mta_tax, CAST(tip_amount AS FLOAT) AS tip_amount,
+       CAST(tolls_amount AS FLOAT) AS tolls_amount, {green_cols}
+       CAST(improvement_surcharge AS FLOAT) AS improvement_surcharge, CAST(total_amount AS FLOAT) AS total_amount,
+       CAST(payment_type AS SMALLINT) AS payment_type, {green_tail}
+       CAST(congestion_surcharge AS FLOAT) AS congestion_surcharge, source_file AS file_name,
+       {_label_sql("VendorID", vendors, "Unknown")} AS vendor_name,
+       {_label_sql("payment_type", L.PAYMENT_TYPE_NAMES, None)} AS payment_type_name, {trip_type_name}
+       {_label_sql("RatecodeID", L.RATE_CODE_DESCRIPTIONS, "Unknown")} AS rate_code_description,
+       {_label_sql("store_and_fwd_flag", L.STORE_AND_FORWARD_DESCRIPTIONS, "Unknown")}
+         AS store_and_forward_flag_description,
+       '{GREEN_SERVICE if green else YELLOW_SERVICE}' AS service_type,
+       CAST(hour(date_trunc('second', {p})) AS INTEGER) AS pickup_hour,
+       CAST(isodow(date_trunc('second', {p})) AS INTEGER) AS pickup_day_of_week,
+       date_diff('second', date_trunc('second', {p}), date_trunc('second', {d})) / 60.0 AS trip_duration_minutes
+FROM {service}_tripdata
+"""
+
+
+STAGED_YELLOW_SQL = staged_sql("yellow")
+STAGED_GREEN_SQL = staged_sql("green")
+
+UNIFIED_SQL = f"""
+WITH g AS ({STAGED_GREEN_SQL}), y AS ({STAGED_YELLOW_SQL}),
+both_services AS (SELECT * FROM g UNION ALL BY NAME SELECT * FROM y)
+SELECT b.*, pz.zone AS pickup_zone, pz.borough AS pickup_borough, dz.zone AS dropoff_zone,
+       dz.borough AS dropoff_borough
+FROM both_services b
+LEFT JOIN taxi_zones pz ON b.pickup_location_id = pz.locationid
+LEFT JOIN taxi_zones dz ON b.dropoff_location_id = dz.locationid
+"""

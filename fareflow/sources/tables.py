@@ -49,3 +49,43 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Any other table of the folder, schema as stored."""
     return spark.read.parquet(table_path(root, name))
+
+
+def monthly_file_name(service: str, month: str) -> str:
+    """Name of a landed monthly file, e.g. ('yellow', '2025-01') -> 'yellow_tripdata_2025-01.parquet'."""
+    return f"{service}_tripdata_{month}.parquet"
+
+
+def months_between(first: str, last: str) -> list[str]:
+    """'yyyy-MM' months from ``first`` to ``last`` inclusive."""
+    y, m = map(int, first.split("-"))
+    ly, lm = map(int, last.split("-"))
+    out = []
+    while (y, m) <= (ly, lm):
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def monthly_paths(landing: str, service: str, first: str, last: str) -> list[str]:
+    """Paths of the monthly files of a month range, for one multi-path read."""
+    return [f"{landing.rstrip('/')}/{monthly_file_name(service, m)}" for m in months_between(first, last)]
+
+
+def read_zone_seed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Zone lookup from its CSV seed (with header), locationid typed as int.
+
+    No null marker is set: 'NA', 'NV', 'N/A' and 'Unknown' stay literal values, and
+    blanks inside names are kept.
+    """
+    ensure_utc(spark)
+    return (spark.read.schema(schemas.ZONES).option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
+    """``df`` unchanged, or a ValueError naming the required columns it lacks."""
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    return df

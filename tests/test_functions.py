@@ -80,3 +80,64 @@ def test_legacy_uid_skips_nulls(spark):
         .select(F.col("p").cast("timestamp").alias("p"), F.col("d").cast("timestamp").alias("d"), "t")
     got = df.select(keys.legacy_trip_uid(F.col("p"), F.col("d"), F.col("t")).alias("u")).first().u
     assert got == hashlib.md5(b"2024-01-02 03:04:05||-12.50").hexdigest()
+
+
+def test_monthly_names_and_required_columns(spark):
+    from fareflow.sources import tables
+    assert tables.monthly_file_name("green", "2025-03") == "green_tripdata_2025-03.parquet"
+    assert tables.months_between("2024-11", "2025-02") == ["2024-11", "2024-12", "2025-01", "2025-02"]
+    assert tables.monthly_paths("/land/", "yellow", "2025-01", "2025-01") == ["/land/yellow_tripdata_2025-01.parquet"]
+    df = spark.createDataFrame([(1, "x")], "a int, b string")
+    assert tables.require_columns(df, ["a"]) is df
+    with pytest.raises(ValueError):
+        tables.require_columns(df, ["a", "c"])
+
+
+def test_zone_seed_csv_keeps_placeholders(spark, tmp_path):
+    # Made-up seed rows: placeholder strings and a leading blank must survive.
+    path = tmp_path / "zones.csv"
+    path.write_text('locationid,borough,zone,service_zone\n1,NA,"  Blank Lead",N/A\n2,Unknown,NV,Yellow Zone\n')
+    from fareflow.sources import tables
+    rows = tables.read_zone_seed_csv(spark, str(path)).orderBy("locationid").collect()
+    assert [tuple(r) for r in rows] == [(1, "NA", "  Blank Lead", "N/A"), (2, "Unknown", "NV", "Yellow Zone")]
+
+
+def test_pivot_and_ordinal_group(spark):
+    from fareflow.operators import reshape as R
+    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("M", "red"), ("M", "red"), ("L", "o'range")],
+                               "size string, color string")
+    sums = {r.size: r for r in R.pivot(df, ["size"], F.col("color"), ["red", "blue", "o'range"]).collect()}
+    assert (sums["M"].red, sums["M"].blue, sums["L"]["o'range"]) == (2, 0, 1)
+    counts = {r.size: r for r in R.pivot(df, ["size"], F.col("color"), ["red"], agg="count",
+                                         else_value=None, prefix="n_").collect()}
+    assert (counts["S"].n_red, counts["L"].n_red) == (1, 0)
+    grouped = {r.size: r.n for r in R.group_by_ordinal(df, 1, F.count(F.lit(1)).alias("n")).collect()}
+    assert grouped == {"S": 2, "M": 2, "L": 1}
+    assert R.relations_by_prefix(["data_events_1", "DATA_EVENTS_2", "other"], "data_events") == [
+        "DATA_EVENTS_2", "data_events_1"]
+
+
+def test_star_union_unpivot_nullcheck_dedupe(spark):
+    from fareflow.operators import reshape as R
+    a = spark.createDataFrame([(1, "x", 3)], "id int, Name string, fav int")
+    b = spark.createDataFrame([(2, "blue", 5)], "id int, color string, FAV int")
+    u = R.union_relations({"a": a, "b": b}, exclude=["color"])
+    assert u.columns == ["_source_relation", "id", "Name", "fav"]
+    assert sorted((r._source_relation, r.id, r.Name, r.fav) for r in u.collect()) == [("a", 1, "x", 3),
+                                                                                       ("b", 2, None, 5)]
+    with pytest.raises(ValueError):
+        R.union_relations({"a": a}, include=["id"], exclude=["fav"])
+    assert R.star(a, ["NAME"], prefix="p_", suffix="_s").columns == ["p_id_s", "p_fav_s"]
+    with pytest.raises(ValueError):
+        R.star(a, ["id", "name", "fav"])
+    long = R.unpivot(spark.createDataFrame([(1, None, True)], "id int, s string, f boolean"), ["id"], ["s", "f"],
+                     cast_to="string")
+    assert sorted((r.field_name, r.value) for r in long.collect()) == [("f", "true"), ("s", None)]
+    nc = R.empty_strings_to_null(spark.createDataFrame([("", " ", 0)], "a string, b string, c int")).first()
+    assert (nc.a, nc.b, nc.c) == (None, " ", 0)
+    d = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], "user_id int, event string, version int")
+    latest = R.deduplicate(d, ["user_id"], [F.desc("version")])
+    assert sorted((r.user_id, r.event) for r in latest.collect()) == [(1, "b"), (2, "c")]
+    assert [r.generated_number for r in R.generate_series(spark, 3).collect()] == [1, 2, 3]
+    days = [r.date_day for r in R.date_spine(spark, "2024-01-01", "2024-01-04").collect()]
+    assert len(days) == 3

@@ -42,3 +42,21 @@ def test_approx_median_rank_error_within_one_percent(spark, sf001):
         at_most = sum(v <= r.median_minutes for v in values)
         middle = (n + 1) / 2
         assert below - 0.01 * n - 1 <= middle <= at_most + 0.01 * n + 1
+
+
+RUN_TIME_COLUMNS = {"ingest_time", "dbt_loaded_at"}
+
+
+@pytest.mark.parametrize("job,sql,columns", [
+    (trips.stage_yellow_trips, trips.STAGED_YELLOW_SQL, trips.STAGED_YELLOW_COLUMNS),
+    (trips.stage_green_trips, trips.STAGED_GREEN_SQL, trips.STAGED_GREEN_COLUMNS),
+    (trips.unify_trips_with_zones, trips.UNIFIED_SQL, trips.UNIFIED_COLUMNS),
+])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_staged_rows_match_sql(spark, data_root, folder, job, sql, columns):
+    import os
+    data_dir = os.path.join(data_root, folder)
+    df = job(spark, data_dir, run_time="2025-09-01 00:00:00")
+    assert df.columns == columns
+    assert df.where("ingest_time != timestamp'2025-09-01 00:00:00'").count() == 0
+    assert_same_rows(df, sql, data_dir, only=[c for c in columns if c not in RUN_TIME_COLUMNS])
