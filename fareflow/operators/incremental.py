@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.session import broadcast_if_small, checkpoint_root
+from fareflow.session import checkpoint_root
 
 EPOCH = dt.datetime(1970, 1, 1)
 PARTITION = "yyyymm"
@@ -83,9 +83,12 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: li
     if not table_exists(spark, path):
         staged.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return spark.read.parquet(path)
-    months = staged.select(PARTITION).distinct()
-    target = spark.read.parquet(path)
-    touched = target.join(broadcast_if_small(months), PARTITION, "left_semi")
+    # The months a batch touches are a short list (bounded by the calendar span of
+    # the batch); filtering on it prunes the target to those partition folders.
+    months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
+    if not months:
+        return spark.read.parquet(path)
+    touched = spark.read.parquet(path).where(F.col(PARTITION).isin(months))
     new_state = delete_insert(touched, staged.select(*touched.columns), keys)
     staging = f"{checkpoint_root(spark).rstrip('/')}/fareflow-staging/{uuid.uuid4().hex}"
     new_state.write.mode("errorifexists").parquet(staging)

@@ -25,6 +25,8 @@ def start_upsert_stream(spark: SparkSession, landing: str, ledger: DataFrame, se
     rows = ingest.pending_rows(landed_stream(spark, landing, service, files_per_batch), ledger.select("file_name"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.limit(1).count() == 0:
+            return
         aligned, _ = ingest.align_to_batch(batch, service, None)
         staged = trips.stage_batch(aligned, service, F.col("ingest_time"))
         upsert_partitions(batch.sparkSession, target, staged, STAGING_KEYS, "pickup_datetime")
