@@ -75,7 +75,8 @@ def equal_rowcount(left: DataFrame, right: DataFrame, left_group: str | None = N
     diff = F.coalesce(F.abs(F.col("n_left") - F.col("n_right")), F.lit(0)).cast("long")
     out = joined.select(key_name, F.coalesce("n_left", F.lit(0)).cast("long").alias("n_left"),
                         F.coalesce("n_right", F.lit(0)).cast("long").alias("n_right"), diff.alias("diff"))
-    return out.withColumn("failures", F.sum("diff").over(Window.partitionBy(F.lit(1))).cast("long"))
+    total = out.agg(F.sum("diff")).first()[0] or 0
+    return out.withColumn("failures", F.lit(int(total)).cast("long"))
 
 
 def equality(left: DataFrame, right: DataFrame, columns: list[str] | None = None,
