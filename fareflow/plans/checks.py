@@ -381,3 +381,72 @@ def approx_median_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame
     return unified.groupBy("pickup_zone", "pickup_borough", "service_type").agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("trip_duration_minutes", 0.5, MEDIAN_ACCURACY).alias("median_minutes"))
+
+
+#: Columns that identify a trip record across monthly files (re-sends repeat them).
+RESEND_KEY = ["VendorID", "pickup", "PULocationID", "DOLocationID"]
+
+
+def landing_quality(landed: DataFrame, pickup: str) -> DataFrame:
+    """Per landed file: rows, pickups before the file's month, clock-error pickups, exact
+    repeats within the file, and trips re-sent from an earlier file.
+
+    A file's month is the 'yyyy-MM' in its name. Clock errors are pickups more than two
+    days before that month or more than three days after it. A repeat is a row equal to an
+    earlier row of the same file (all columns); a re-send is a row whose (vendor, pickup,
+    zones) key appears in an earlier-named file of the same service. Every count is a hash
+    aggregation; the re-send test joins each row to the first file of its key.
+    """
+    df = landed.withColumn("pickup", F.col(pickup))
+    month_start = F.to_timestamp(F.concat(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1), F.lit("-01")))
+    next_month = F.add_months(month_start, 1).cast("timestamp")
+    early = F.col("pickup") < month_start
+    clock = (F.col("pickup") < month_start - F.expr("interval 2 days")) | (
+        F.col("pickup") >= next_month + F.expr("interval 3 days"))
+    first_file = df.groupBy(*RESEND_KEY).agg(F.min("source_file").alias("_first_file"))
+    tagged = df.join(first_file, RESEND_KEY, "left")
+    resent = F.col("source_file") > F.col("_first_file")
+    per_file = tagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(early).alias("before_month_rows"),
+        F.count_if(clock).alias("clock_error_rows"), F.count_if(resent).alias("resent_rows"))
+    all_cols = [c for c in landed.columns]
+    dupes = (landed.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+             .groupBy("source_file").agg(F.sum(F.col("_n") - 1).alias("repeated_rows")))
+    return per_file.join(dupes, "source_file", "left").select(
+        "source_file", "rows", "before_month_rows", "clock_error_rows",
+        F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"), "resent_rows")
+
+
+def landing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing-quality counts of every yellow and green monthly file."""
+    parts = []
+    for service, (_, _, pickup, _) in schemas.SERVICES.items():
+        parts.append(landing_quality(read_landed(spark, data_dir, service), pickup))
+    return parts[0].unionByName(parts[1])
+
+
+def _landing_quality_sql(table: str, pickup: str) -> str:
+    return f"""
+SELECT * FROM (
+  WITH t AS (SELECT *, {pickup} AS pickup,
+                    CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) || '-01' AS TIMESTAMP) AS ms
+             FROM {table}),
+  f AS (SELECT VendorID, pickup, PULocationID, DOLocationID, min(source_file) AS first_file FROM t GROUP BY 1, 2, 3, 4),
+  d AS (SELECT a.source_file, a.n - b.n AS repeated_rows
+        FROM (SELECT source_file, COUNT(*) AS n FROM {table} GROUP BY 1) a
+        JOIN (SELECT source_file, COUNT(*) AS n FROM (SELECT DISTINCT * FROM {table}) GROUP BY 1) b
+          ON a.source_file = b.source_file)
+  SELECT t.source_file, COUNT(*) AS rows, COUNT(*) FILTER (WHERE t.pickup < ms) AS before_month_rows,
+         COUNT(*) FILTER (WHERE t.pickup < ms - INTERVAL 2 DAY OR t.pickup >= ms + INTERVAL 1 MONTH + INTERVAL 3 DAY)
+           AS clock_error_rows,
+         CAST(coalesce(max(d.repeated_rows), 0) AS BIGINT) AS repeated_rows,
+         COUNT(*) FILTER (WHERE t.source_file > f.first_file) AS resent_rows
+  FROM t LEFT JOIN f ON t.VendorID IS NOT DISTINCT FROM f.VendorID AND t.pickup = f.pickup
+       AND t.PULocationID = f.PULocationID AND t.DOLocationID = f.DOLocationID
+  LEFT JOIN d ON d.source_file = t.source_file
+  GROUP BY t.source_file)
+"""
+
+
+LANDING_QUALITY_SQL = (_landing_quality_sql("yellow_tripdata", "tpep_pickup_datetime") + "\nUNION ALL\n"
+                       + _landing_quality_sql("green_tripdata", "lpep_pickup_datetime"))
