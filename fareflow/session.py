@@ -32,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "fareflow",
     conf = dict(SESSION_DEFAULTS)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    # Remove checkpoint files once the checkpointed data is no longer referenced.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
