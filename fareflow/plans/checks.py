@@ -277,6 +277,25 @@ def check_columns_match_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, status string")
 
 
+def _columns_match_sql() -> str:
+    parts = []
+    for service in ("yellow", "green"):
+        names = [f.name for f in schemas.SERVICES[service][1].fields if f.name not in ("file_name", "ingest_time")]
+        expected = ", ".join(f"('{n}')" for n in names + ["source_file"])
+        table = f"{service}_tripdata"
+        parts.append(f"""
+SELECT '{table}' AS table_name, e.n AS column_name, 'missing' AS status
+FROM (VALUES {expected}) e(n)
+WHERE lower(e.n) NOT IN (SELECT lower(column_name) FROM information_schema.columns WHERE table_name = '{table}')
+UNION ALL
+SELECT '{table}', column_name, 'extra' FROM information_schema.columns
+WHERE table_name = '{table}' AND lower(column_name) NOT IN (SELECT lower(n) FROM (VALUES {expected}) e(n))""")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMNS_MATCH_SET_SQL = _columns_match_sql()
+
+
 #: Row-level checks of the yellow feed run together in one scan.
 def _yellow_row_checks() -> dict:
     return {

@@ -196,3 +196,19 @@ def monthly_catch_up(spark: SparkSession, wh: Warehouse, data_dir: str, first_mo
     """Catch-up run over the landed tables of ``data_dir`` into the warehouse ``wh``."""
     landed = {s: read_landed(spark, data_dir, s) for s in ("yellow", "green")}
     return catch_up(spark, wh, landed, read_zones(spark, data_dir), first_month, last_month, run_time)
+
+
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), used to check the jobs
+
+RESUME_REPORT_SQL = """
+WITH landed AS (
+  SELECT source_file AS file_name, COUNT(*) AS landed_rows FROM yellow_tripdata GROUP BY 1
+  UNION ALL
+  SELECT source_file, COUNT(*) FROM green_tripdata GROUP BY 1),
+listed AS (SELECT DISTINCT file_name FROM ingest_ledger),
+files AS (SELECT file_name FROM landed UNION SELECT file_name FROM listed)
+SELECT f.file_name, split_part(f.file_name, '_', 1) AS dataset_type,
+       l.file_name IS NOT NULL AS in_ledger, CAST(coalesce(d.landed_rows, 0) AS BIGINT) AS landed_rows,
+       CAST(CASE WHEN l.file_name IS NULL THEN coalesce(d.landed_rows, 0) ELSE 0 END AS BIGINT) AS loaded_now
+FROM files f LEFT JOIN listed l ON f.file_name = l.file_name LEFT JOIN landed d ON f.file_name = d.file_name
+"""

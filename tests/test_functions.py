@@ -13,6 +13,7 @@ def one_col(spark, values, dtype="string"):
 
 
 def test_url_parts(spark):
+    # Made-up URLs on example domains, one per parsing case.
     urls = ["shop.example.org?utm_source=mail&x=1", "http://a.example.com/2020/05/post/",
             "https://b.example.com/x/y", "android-app://m.example.com/", "docs.example.com/p/q.js?utm_source=web",
             "https://plain.example.com", "http://c.example.com/?xutm_source=z&utm_source=",

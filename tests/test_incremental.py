@@ -16,6 +16,7 @@ def frame(spark, rows):
 
 
 def test_delete_insert_semantics(spark):
+    # Made-up target and batch rows: a re-sent key with two old versions, null keys, a repeat.
     target = frame(spark, [(1, "2024-01-01 00:00:00", "old"), (1, "2024-01-01 00:00:00", "old2"),
                            (None, "2024-01-02 00:00:00", "nullkey"), (2, "2024-01-03 00:00:00", "keep")])
     batch = frame(spark, [(1, "2024-01-01 00:00:00", "new"), (1, "2024-01-01 00:00:00", "new-dup"),
