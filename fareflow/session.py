@@ -115,3 +115,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
     back = df.sparkSession.read.parquet(path)
     return back.select(*df.columns)
+
+
+#: CSV options of the result sinks: a header line, and names kept with their blanks.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    """Write a (small) result table as CSV with a header and return it read back.
+
+    ``single_file`` writes one part file, for tables bounded by groups or nodes
+    rather than by data volume.
+    """
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
