@@ -31,6 +31,7 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0)))
     pos = F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(start)
+    # One row per partition of the sorted frame: bounded by the partition count.
     return (sorted_df.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
             .withColumn(name, pos.cast("long"))
             .drop("_pid", "_mid", "_offset", "_first"))

@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareflow.session import broadcast_if_small
+
 
 def _filtered(df: DataFrame, where) -> DataFrame:
     return df.where(where) if where is not None else df
@@ -255,11 +257,15 @@ def recency(relations: dict[str, DataFrame], field: str, interval: str, now=None
 
 def relationships_where(child: DataFrame, column: str, parent: DataFrame, field: str,
                         from_condition=None, to_condition=None, broadcast_parent: bool = False) -> DataFrame:
-    """Child rows (meeting ``from_condition``) whose non-null key matches no parent key."""
+    """Child rows (meeting ``from_condition``) whose non-null key matches no parent key.
+
+    With ``broadcast_parent`` the distinct parent keys are broadcast when their
+    count is within the broadcast bound (a lookup table), else the anti join shuffles.
+    """
     kids = _filtered(child, from_condition).where(F.col(column).isNotNull())
     keys = _filtered(parent, to_condition).select(F.col(field).alias("_parent_key")).distinct()
     if broadcast_parent:
-        keys = F.broadcast(keys)
+        keys = broadcast_if_small(keys)
     return kids.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
