@@ -60,3 +60,23 @@ def test_staged_rows_match_sql(spark, data_root, folder, job, sql, columns):
     assert df.columns == columns
     assert df.where("ingest_time != timestamp'2025-09-01 00:00:00'").count() == 0
     assert_same_rows(df, sql, data_dir, only=[c for c in columns if c not in RUN_TIME_COLUMNS])
+
+
+def test_quality_summary_counts_equal_individual_checks(spark, sf001):
+    from fareflow.plans import checks, toolkit
+    summary = {r.check_name: r for r in checks.trip_quality_check_summary(spark, sf001).collect()}
+    expected = {
+        "accepted_range_trip_distance": checks.check_accepted_range(spark, sf001).count(),
+        "expression_total_amount": checks.check_expression_is_true(spark, sf001).count(),
+        "relationships_pickup_zone": checks.check_relationships_where(spark, sf001).count(),
+        "valid_trip": toolkit.valid_trip_flag(spark, sf001).where("is_valid_trip = false").count(),
+        "negative_fare": spark.read.parquet(f"{sf001}/yellow_tripdata.parquet").where("fare_amount < 0").count(),
+    }
+    assert {k: v.failures for k, v in summary.items()} == expected
+    assert all(v.should_warn == (v.failures > 0) and v.should_error == (v.failures > 0) for v in summary.values())
+    relaxed = checks.trip_quality_check_summary(spark, sf001, warn_after=10 ** 9, error_after=10 ** 9,
+                                                where={"negative_fare": "payment_type = 2"})
+    rows = {r.check_name: r for r in relaxed.collect()}
+    assert not any(r.should_warn or r.should_error for r in rows.values())
+    assert rows["negative_fare"].failures == spark.read.parquet(f"{sf001}/yellow_tripdata.parquet").where(
+        "fare_amount < 0 and payment_type = 2").count()
