@@ -2,7 +2,8 @@
 
 A row is dropped when, as its micro-batch arrives, its pickup is older than the
 newest pickup of all earlier micro-batches minus the delay; every other row is
-counted in its tumbling one-hour window.
+counted in its tumbling one-hour window; a window is emitted with its final count
+in the micro-batch whose data moves the cut-off past the window's end.
 
 Spark's built-in watermark filters late rows against the watermark of the batch
 before the previous one, so a row one batch late would slip through. The rule is
@@ -40,27 +41,62 @@ def _max_before(spark: SparkSession, progress: str, batch_id: int) -> dt.datetim
 def start_hourly_counts(stream: DataFrame, sink: str, checkpoint: str, ts: str = "tpep_pickup_datetime",
                         zone: str = "PULocationID", delay: dt.timedelta = dt.timedelta(days=1),
                         available_now: bool = True):
-    """Start the counting stream; partial counts go to ``sink``/counts, maxima to ``sink``/progress."""
-    counts_path, progress_path = f"{sink}/counts", f"{sink}/progress"
+    """Start the counting stream.
+
+    Per micro-batch: partial counts go to ``sink``/counts (partitioned by window day
+    and batch id), the batch's newest pickup to ``sink``/progress, and the windows
+    that the cut-off passes in this batch, with their final counts, to
+    ``sink``/emitted. A window is emitted once: later rows for it are older than the
+    cut-off and dropped. Every write replaces only the batch's own partitions.
+    """
+    counts_path, progress_path, emitted_path = f"{sink}/counts", f"{sink}/progress", f"{sink}/emitted"
+    hour = dt.timedelta(hours=1)
+
+    def overwrite(df: DataFrame, path: str, *partitions: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+         .parquet(path))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         newest = _max_before(spark, progress_path, batch_id)
         kept = batch if newest is None else batch.where(F.col(ts) >= F.lit(newest - delay))
-        (windowed_counts(kept, ts, zone).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(counts_path))
-        (batch.agg(F.max(ts).alias("max_ts")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(progress_path))
+        counts = (windowed_counts(kept, ts, zone).withColumn("window_day", F.to_date("window_start"))
+                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        overwrite(counts, counts_path, "window_day", "batch_id")
+        batch_max = batch.agg(F.max(ts)).first()[0]
+        overwrite(spark.createDataFrame([(batch_max, batch_id)], "max_ts timestamp, batch_id long"),
+                  progress_path, "batch_id")
+        if batch_max is None:
+            return
+        newest_after = batch_max if newest is None else max(newest, batch_max)
+        cut_new = newest_after - delay
+        cut_old = None if newest is None else newest - delay
+        if cut_old is not None and cut_new <= cut_old:
+            return
+        # Windows whose end passed the cut-off in this batch: end in (cut_old, cut_new].
+        last_start = cut_new - hour
+        first_start = None if cut_old is None else cut_old - hour
+        closing = spark.read.parquet(counts_path).where(
+            (F.col("window_start") <= F.lit(last_start)) & (F.col("batch_id") <= batch_id))
+        if first_start is not None:
+            closing = closing.where((F.col("window_start") > F.lit(first_start))
+                                    & (F.col("window_day") >= F.lit(first_start.date())))
+        emitted = (closing.groupBy("window_start", zone).agg(F.sum("total_trips").cast("long").alias("total_trips"))
+                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        overwrite(emitted, emitted_path, "batch_id")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def emitted_windows(spark: SparkSession, sink: str, zone: str = "PULocationID") -> DataFrame:
+    """Windows emitted so far (closed by the cut-off), each with its final count."""
+    return spark.read.parquet(f"{sink}/emitted").select("window_start", zone, "total_trips", "batch_id")
+
+
 def final_counts(spark: SparkSession, sink: str, zone: str = "PULocationID") -> DataFrame:
-    """Count per (window_start, zone) over all committed micro-batches."""
+    """Count per (window_start, zone) over all committed micro-batches (closed and open windows)."""
     return (spark.read.parquet(f"{sink}/counts").groupBy("window_start", zone)
             .agg(F.sum("total_trips").cast("long").alias("total_trips")))
 
