@@ -88,15 +88,25 @@ def calendar_features(series: DataFrame) -> DataFrame:
         half_turn_sine(rush).alias("is_rush_hour_cos"))
 
 
-def with_group_mean(series: DataFrame) -> DataFrame:
-    """group_mean_trips = mean total_trips of the series (whole range, before any split)."""
-    return series.withColumn("group_mean_trips",
-                             F.avg(F.col("total_trips").cast("double")).over(Window.partitionBy("group_id")))
+def with_group_mean(series: DataFrame, until=None) -> DataFrame:
+    """group_mean_trips = mean total_trips of the group.
+
+    By default over the whole range (before any split), which lets test hours into
+    the feature; with ``until`` (the split cutoff) only hours up to it count.
+    """
+    value = F.col("total_trips").cast("double")
+    if until is not None:
+        value = F.when(F.col("pickup_datetime") <= F.lit(until), value)
+    return series.withColumn("group_mean_trips", F.avg(value).over(Window.partitionBy("group_id")))
 
 
-def feature_matrix(series: DataFrame) -> DataFrame:
-    """Model features and target; no nulls remain."""
-    feats = TS.lag_features(with_group_mean(series), ["group_id"], "pickup_datetime", "total_trips", LAGS)
+def feature_matrix(series: DataFrame, leak_free: bool = False, test_months: int = TEST_MONTHS) -> DataFrame:
+    """Model features and target; no nulls remain.
+
+    ``leak_free`` computes the group mean from training hours only.
+    """
+    until = split_cutoff(series, test_months) if leak_free else None
+    feats = TS.lag_features(with_group_mean(series, until), ["group_id"], "pickup_datetime", "total_trips", LAGS)
     feats = calendar_features(feats)
     return feats.select("group_id", "pickup_datetime", "total_trips", "group_mean_trips", "hour", "dayofweek",
                         "dayofmonth", "is_weekend", "is_rush_hour", "time_of_day", "lag_24h", "lag_168h",

@@ -131,3 +131,13 @@ def test_encoding_uses_sorted_train_dictionary(series):
     codes = {r.group_id: r.group_id_code for r in encoded.select("group_id", "group_id_code").distinct().collect()}
     assert all(codes[g] == groups.index(g.strip().lower()) for g in codes)
     assert encoded.where("time_of_day_code is null").count() == 0
+
+
+def test_leak_free_group_mean_uses_training_hours_only(series):
+    cutoff = D.split_cutoff(series)
+    means = {r.group_id: r.group_mean_trips for r in D.feature_matrix(series, leak_free=True)
+             .select("group_id", "group_mean_trips").distinct().collect()}
+    expected = {r.group_id: r.m for r in series.where(F.col("pickup_datetime") <= F.lit(cutoff))
+                .groupBy("group_id").agg(F.avg("total_trips").alias("m")).collect()}
+    assert means.keys() == expected.keys()
+    assert all(means[g] == pytest.approx(expected[g], rel=1e-12) for g in means)
