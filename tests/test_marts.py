@@ -80,3 +80,20 @@ def test_quality_summary_counts_equal_individual_checks(spark, sf001):
     assert not any(r.should_warn or r.should_error for r in rows.values())
     assert rows["negative_fare"].failures == spark.read.parquet(f"{sf001}/yellow_tripdata.parquet").where(
         "fare_amount < 0 and payment_type = 2").count()
+
+
+def test_pages_concatenate_to_every_row_once(spark, sf001):
+    from fareflow.plans import dashboard, demand
+    mart = demand.demand_mart_of(spark, sf001).where("pickup_zone is not null")
+    top = mart.groupBy("pickup_zone").count().orderBy("count", ascending=False).first().pickup_zone
+    other = mart.where("service_type = 'green_trip'").select("pickup_borough").first().pickup_borough
+    groups = [(top, None, None), (None, other, "green_trip")]
+    whole = dashboard.paged_demand_scan(spark, sf001, groups=groups, offset=0, limit=10 ** 9)
+    n = whole.count()
+    assert n > 0
+    pages = [dashboard.paged_demand_scan(spark, sf001, groups=groups, offset=o, limit=700).collect()
+             for o in range(0, n, 700)]
+    rows = [r for p in pages for r in p]
+    assert [r.row_position for r in rows] == list(range(1, n + 1))
+    assert sorted(tuple(r) for r in rows) == sorted(tuple(r) for r in whole.collect())
+    assert all(r.pickup_zone == top or (r.pickup_borough, r.service_type) == (other, "green_trip") for r in rows)
