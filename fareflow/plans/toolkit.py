@@ -101,9 +101,11 @@ DEDUPE_COLUMNS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "
 def latest_trip_versions(yellow: DataFrame) -> DataFrame:
     """One row per trip identity: the latest file's row, then the largest total and tip.
 
-    ``max_by`` over the ordering struct is an aggregate, so duplicates collapse in
-    the map-side partial aggregation and no sort of the whole table is needed.
-    Null ordering values lose against non-null ones (nulls last).
+    ``max_by`` over the ordering struct is an aggregate, so repeats and re-sends
+    collapse in the map-side partial aggregation before the shuffle. Its struct
+    buffer makes Spark aggregate by sorting on the trip key (spill-safe), which is
+    no costlier than the window alternative's shuffle-and-sort. Null ordering
+    values lose against non-null ones (nulls last).
     """
     rest = [c for c in DEDUPE_COLUMNS if c not in TRIP_IDENTITY]
     order = F.struct("source_file", "total_amount", "tip_amount")
