@@ -181,6 +181,15 @@ def check_recency(spark: SparkSession, data_dir: str, now=None, interval: str =
     return Q.recency(rels, "p", interval, now=now, name_column="service")
 
 
+RECENCY_SQL = """
+SELECT * FROM (
+  SELECT 'yellow' AS service, max(tpep_pickup_datetime) AS most_recent FROM yellow_tripdata
+  UNION ALL
+  SELECT 'green', max(lpep_pickup_datetime) FROM green_tripdata)
+WHERE most_recent < CAST(current_timestamp AT TIME ZONE 'UTC' AS TIMESTAMP) - INTERVAL 2 DAY OR most_recent IS NULL
+"""
+
+
 def check_relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow rows (payment_type <> 0) whose pickup zone id is not in the lookup."""
     y = read_landed(spark, data_dir, "yellow")
