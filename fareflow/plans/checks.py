@@ -208,7 +208,7 @@ WHERE payment_type <> 0 AND PULocationID IS NOT NULL
 
 def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand series rows not one hour after the previous row of their group."""
-    mart = hourly_demand(unified_trips_of(spark, data_dir))
+    mart = hourly_demand(unified_trips_of(spark, data_dir, sides=("pickup",)))
     series = mart.select("pickup_zone", "pickup_borough", "service_type",
                          hour_timestamp(F.col("pickup_date"), F.col("pickup_hour")).alias("ts"))
     bad = Q.sequential_values(series, "ts", 1, "HOUR", ["pickup_zone", "pickup_borough", "service_type"])
@@ -405,7 +405,7 @@ def approx_median_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame
     and merged after the shuffle, so a zone with a large share of trips costs one
     sketch per task, never a sort of all its rows.
     """
-    unified = unified_trips_of(spark, data_dir).where(F.col("trip_duration_minutes").isNotNull())
+    unified = unified_trips_of(spark, data_dir, sides=("pickup",)).where(F.col("trip_duration_minutes").isNotNull())
     return unified.groupBy("pickup_zone", "pickup_borough", "service_type").agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("trip_duration_minutes", 0.5, MEDIAN_ACCURACY).alias("median_minutes"))

@@ -51,7 +51,7 @@ def group_id(zone, borough, service):
 
 
 def demand_mart_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_demand(unified_trips_of(spark, data_dir))
+    return hourly_demand(unified_trips_of(spark, data_dir, sides=("pickup",)))
 
 
 def with_ts(mart: DataFrame) -> DataFrame:

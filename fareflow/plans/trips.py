@@ -118,27 +118,38 @@ def zone_side(zones: DataFrame, side: str) -> DataFrame:
                         F.col("borough").alias(f"{side}_borough"))
 
 
-def attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Left-join zone and borough for the pickup and the dropoff id.
+BOTH_SIDES = ("pickup", "dropoff")
+
+
+def attach_zones(trips: DataFrame, zones: DataFrame, sides=BOTH_SIDES) -> DataFrame:
+    """Left-join zone and borough for the pickup and/or the dropoff id.
 
     The lookup has one row per id, so the join never multiplies rows; ids absent
     from the lookup keep the row with null zone and borough. The size check lets
-    the lookup be broadcast, so both joins run in the scan stage with no shuffle.
+    the lookup be broadcast, so the joins run in the scan stage with no shuffle.
     """
     dim = broadcast_if_small(zones.select("locationid", "zone", "borough"))
-    return (trips.join(zone_side(dim, "pickup"), "pickup_location_id", "left")
-            .join(zone_side(dim, "dropoff"), "dropoff_location_id", "left"))
+    out = trips
+    for side in sides:
+        out = out.join(zone_side(dim, side), f"{side}_location_id", "left")
+    return out
 
 
-def unify(staged_green: DataFrame, staged_yellow: DataFrame, zones: DataFrame) -> DataFrame:
-    """Both services in one frame (yellow gets null green-only columns) with zones."""
+def unify(staged_green: DataFrame, staged_yellow: DataFrame, zones: DataFrame, sides=BOTH_SIDES) -> DataFrame:
+    """Both services in one frame (yellow gets null green-only columns) with zones.
+
+    ``sides`` limits the zone columns to the ends a consumer needs (marts keyed by
+    the pickup zone skip the dropoff lookup).
+    """
     both = staged_green.unionByName(staged_yellow, allowMissingColumns=True)
-    return attach_zones(both, zones).select(*UNIFIED_COLUMNS)
+    cols = STAGED_GREEN_COLUMNS + [c for c in ZONE_COLUMNS if c.split("_")[0] in sides]
+    return attach_zones(both, zones, sides).select(*cols)
 
 
-def unify_landed(yellow: DataFrame, green: DataFrame, zones: DataFrame, run_time=None) -> DataFrame:
+def unify_landed(yellow: DataFrame, green: DataFrame, zones: DataFrame, run_time=None,
+                 sides=BOTH_SIDES) -> DataFrame:
     """Unified trips from landed rows of both services (first full run)."""
-    return unify(stage_landed(green, "green", run_time), stage_landed(yellow, "yellow", run_time), zones)
+    return unify(stage_landed(green, "green", run_time), stage_landed(yellow, "yellow", run_time), zones, sides)
 
 
 # ---------------------------------------------------------------- marts
@@ -192,10 +203,10 @@ def location_network(unified: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
-def unified_trips_of(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+def unified_trips_of(spark: SparkSession, data_dir: str, run_time=None, sides=BOTH_SIDES) -> DataFrame:
     """Unified trips (first full run) over the landed tables of ``data_dir``."""
     return unify_landed(read_landed(spark, data_dir, "yellow"), read_landed(spark, data_dir, "green"),
-                        read_zones(spark, data_dir), run_time)
+                        read_zones(spark, data_dir), run_time, sides)
 
 
 def stage_yellow_trips(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
@@ -221,13 +232,13 @@ def unify_trips_with_zones(spark: SparkSession, data_dir: str, run_time=None) ->
 
 def daily_taxi_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily performance mart over all landed trips, overwritten as a table."""
-    return write_table(daily_performance(unified_trips_of(spark, data_dir)),
+    return write_table(daily_performance(unified_trips_of(spark, data_dir, sides=("pickup",))),
                        run_folder(spark, "mart_daily_taxi_performance"))
 
 
 def hourly_demand_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand mart over all landed trips, overwritten as a table."""
-    return write_table(hourly_demand(unified_trips_of(spark, data_dir)),
+    return write_table(hourly_demand(unified_trips_of(spark, data_dir, sides=("pickup",))),
                        run_folder(spark, "mart_demand_prediction"))
 
 
