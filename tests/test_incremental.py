@@ -1,7 +1,6 @@
 """Upsert and ingest laws on small made-up rows and on a sample folder."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
