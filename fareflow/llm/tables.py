@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,3 +106,21 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
             break
         least = row["step"]
     return counts.where(F.lit(False) if least is None else step >= least)
+
+
+def summed(parts: DataFrame, tasks: int = 16) -> np.ndarray:
+    """Sum of the float64 arrays in the column ``value`` (binary), one row per partition.
+
+    Sums of ``tasks`` groups are made by the executors, so the driver adds up ``tasks``
+    arrays however many partitions there are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for value in batch["value"]:
+                value = np.frombuffer(value.as_buffer(), np.float64)
+                total = value.copy() if total is None else total + value
+        if total is not None:
+            yield pa.record_batch({"value": pa.array([total.tobytes()], pa.binary())})
+    rows = parts.select("value").repartition(tasks).mapInArrow(run, "value binary").collect()
+    return sum(np.frombuffer(r["value"], np.float64) for r in rows)
