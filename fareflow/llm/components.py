@@ -11,17 +11,20 @@ from fareflow.session import cut_lineage
 def connected_components(links: DataFrame) -> DataFrame:
     """Members (``node``) of the components of ``links`` (left, right: long) and their ``root``.
 
-    Each round merges every node into its smallest neighbour and goes on with the links
-    between what remains, so the table of links shrinks quickly and no task ever holds a
-    component. The root is some node of the component, the same for all its members. Nodes
-    without a link to another node have no row.
+    Each round merges every node into the neighbour that comes first in an order drawn anew,
+    and goes on with the links between what remains. Chains shrink by a constant share a
+    round as stars do, and no task ever holds a component. The root is some node of the
+    component, the same for all its members. Nodes without a link to another have no row.
     """
     links = cut_lineage(links.where("left <> right").select("left", "right").distinct())
-    members = None
+    members, turn = None, 0
     while not links.isEmpty():
+        turn += 1
+        drawn = lambda name: F.struct(F.xxhash64(F.col(name), F.lit(turn)).alias("place"), F.col(name).alias("node"))
         both = links.union(links.select("right", "left"))
-        parents = cut_lineage(both.groupBy(F.col("left").alias("node"))
-                              .agg(F.least("node", F.min("right")).alias("parent")))
+        parents = both.groupBy("left").agg(F.min(drawn("right")).alias("first"))
+        parents = cut_lineage(parents.select(F.col("left").alias("node"), F.least(drawn("left"), "first")["node"].alias("parent")))
+        parents = cut_lineage(parents.join(parents.toDF("parent", "above"), "parent").select("node", F.col("above").alias("parent")))
         if members is None:
             members = parents.withColumnRenamed("parent", "root")
         else:

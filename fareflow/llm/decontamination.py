@@ -47,7 +47,7 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, bytes]]):
         self.ids = [i for i, _ in items]
         self.texts = [t for _, t in items]
-        sizes = np.array([len(t) for t in self.texts])
+        sizes = np.array([len(t) for t in self.texts], np.int64)
         # The largest budget at which an occurrence still shares a q-gram for certain.
         self.edits = np.maximum(0, np.minimum((sizes * EDIT_SHARE).astype(int), (sizes - Q) // Q))
         self.least = sizes - Q + 1 - self.edits * Q

@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.session import broadcast_if_small
+from fareflow.session import broadcast_if_small, cut_lineage
 
 #: Size of a membership filter: 2**27 bits are 16 MB, whatever the number of keys.
 FILTER_BITS = 27
@@ -38,13 +38,19 @@ def fold(id_column: Column | str, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(column.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have."""
+    return "_".join(["id", *docs.columns])
+
+
 def without(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Documents whose id is not among ``ids`` (one column); a null id never is.
 
     The ids are broadcast only when they are counted to be few, else both sides shuffle.
     """
-    gone = ids.toDF("gone_id").where("gone_id IS NOT NULL").distinct()
-    return docs.join(broadcast_if_small(gone), docs[id_column] == F.col("gone_id"), "left_anti")
+    name = _free_name(docs)
+    gone = broadcast_if_small(cut_lineage(ids.toDF(name).where(F.col(name).isNotNull()).distinct()))
+    return docs.join(gone, docs[id_column] == F.col(name), "left_anti")
 
 
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -53,14 +59,12 @@ def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Ids that occur once, normally all, are found on the id column alone; only rows of
     repeated ids are shuffled with their texts.
     """
-    again = docs.groupBy(F.col(id_column).alias("gone_id")).count().where("count > 1 AND gone_id IS NOT NULL")
-    again = again.select("gone_id").persist()
-    try:
-        if again.isEmpty():
-            return docs
-    finally:
-        again.unpersist()
-    twins = docs.join(again, docs[id_column] == again["gone_id"], "left_semi")
+    name = _free_name(docs)
+    again = docs.groupBy(F.col(id_column).alias(name)).agg(F.count("*").alias("rows")).where("rows > 1")
+    again = cut_lineage(again.select(name).where(F.col(name).isNotNull()))
+    if again.isEmpty():
+        return docs
+    twins = docs.join(again, docs[id_column] == F.col(name), "left_semi")
     return without(docs, again, id_column).unionByName(twins.dropDuplicates([id_column, text_column]))
 
 
