@@ -26,12 +26,10 @@ def url_host(url: Column) -> Column:
 def url_path(url: Column) -> Column:
     """Path of a URL after the first '/' (or before the first '?'), cut at '?'.
 
-    The web schemes 'http://' and 'https://' are removed first (an 'android-app://'
-    prefix is kept). p = position of the first '/', or if none the position of the
+    The scheme is a part of the text here, so 'https://a/b' gives '/a/b'. p = position of the first '/', or if none the position of the
     first '?' minus 1; the path is the text after position p, cut at the first '?'.
     A URL with neither character gives the whole URL (p is then -1).
     """
-    url = _strip_schemes(url, ["http://", "https://"])
     pos = F.coalesce(F.nullif(F.instr(url, "/"), F.lit(0)), F.instr(url, "?") - 1)
     n = F.length(url) - pos
     tail = F.when(n <= 0, F.lit("")).otherwise(F.right(url, n))

@@ -4,12 +4,13 @@ Tables are parquet folders partitioned by pickup month ``yyyymm``. An upsert
 touches only the months its batch rows fall in: the matching partitions of the
 target are read (partition pruning), rows whose key occurs in the batch are
 removed with an anti join, the batch rows are added, and the result replaces just
-those partitions with a dynamic partition overwrite. Spark's commit protocol
-stages the files and swaps them in when the job commits, so a failed run leaves
-the previous table state in place. The new partition contents are first written
-to a staging table of their own under the shared checkpoint folder, because a job
-may not overwrite the files it is still reading; the staging table is removed
-once the swap has committed.
+those partitions.
+
+The new contents are first written to a journal beside the table, one folder for each
+upsert, and copied over the old partitions only when they are complete. A run that stops
+before that leaves the table as it was. A run that stops while partitions are replaced
+leaves its journal entry, which the next upsert or ``recover`` applies again in full, so no
+month is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.session import checkpoint_root
 
 EPOCH = dt.datetime(1970, 1, 1)
 PARTITION = "yyyymm"
@@ -75,33 +75,64 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], time_col: str) -> DataFrame:
     """Apply ``batch`` to the month-partitioned table at ``path`` by delete+insert on ``keys``.
 
-    Only the months that batch rows fall in are read and rewritten. ``keys`` must
-    contain ``time_col`` (the pickup time), so rows sharing a key share a month.
-    Returns the whole table after the write.
+    Only the months that batch rows fall in are read and rewritten; rows without a time
+    form a partition of their own. ``keys`` must contain ``time_col`` (the pickup time), so
+    rows sharing a key share a month. Returns the whole table after the write.
     """
+    recover(spark, path)
     staged = batch.withColumn(PARTITION, month_partition(F.col(time_col)))
-    if not table_exists(spark, path):
-        staged.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-        return spark.read.parquet(path)
-    # The months a batch touches are a short list (bounded by the calendar span of
-    # the batch); filtering on it prunes the target to those partition folders.
-    months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
-    if not months:
-        return spark.read.parquet(path)
-    touched = spark.read.parquet(path).where(F.col(PARTITION).isin(months))
-    new_state = delete_insert(touched, staged.select(*touched.columns), keys)
-    staging = f"{checkpoint_root(spark).rstrip('/')}/fareflow-staging/{uuid.uuid4().hex}"
-    new_state.write.mode("errorifexists").parquet(staging)
-    try:
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(path))
-    finally:
-        _delete(spark, staging)
+    if table_exists(spark, path):
+        # The months a batch touches are a short list (bounded by the calendar span of
+        # the batch); filtering on it prunes the target to those partition folders.
+        months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
+        if not months:
+            return spark.read.parquet(path)
+        touched = F.col(PARTITION).isin([m for m in months if m is not None])
+        if None in months:
+            touched = touched | F.col(PARTITION).isNull()
+        target = spark.read.parquet(path).where(touched)
+        staged = delete_insert(target, staged.select(*target.columns), keys)
+    entry = f"{_journal(path)}/{uuid.uuid4().hex}"
+    staged.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(entry)
+    _apply(spark, entry, path)
+    _delete(spark, entry)
     return spark.read.parquet(path)
 
 
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish the upsert of a run that stopped while it replaced partitions of ``path``."""
+    for entry in _children(spark, _journal(path)):
+        names = {child.rsplit("/", 1)[-1] for child in _children(spark, entry)}
+        if "_SUCCESS" in names and "_APPLIED" not in names:
+            _apply(spark, entry, path)
+
+
+def _journal(path: str) -> str:
+    return f"{path.rstrip('/')}_journal"
+
+
+def _apply(spark: SparkSession, entry: str, path: str) -> None:
+    """Replace the partitions that a complete journal entry holds, then mark it as applied."""
+    rows = spark.read.parquet(entry)
+    if not rows.isEmpty():
+        (rows.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(path))
+    files, at = _files(spark, f"{entry}/_APPLIED")
+    files.create(at).close()
+
+
+def _files(spark: SparkSession, path: str):
+    """Hadoop file system and path object of ``path``."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    files, at = _files(spark, path)
+    return [str(s.getPath().toString()) for s in files.listStatus(at)] if files.exists(at) else []
+
+
 def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    """Remove a journal entry that the same run has made."""
+    files, at = _files(spark, path)
+    files.delete(at, True)

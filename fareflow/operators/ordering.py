@@ -37,8 +37,8 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
             .drop("_pid", "_mid", "_offset", "_first"))
 
 
-def page(df: DataFrame, order_by: list[Column], offset: int, limit: int,
+def page(df: DataFrame, order_by: list[Column], offset: int, limit: int | None,
          name: str = "row_position") -> DataFrame:
-    """Rows at positions offset+1 .. offset+limit of ``order_by`` order, with positions."""
-    positioned = with_global_position(df, order_by, name)
-    return positioned.where((F.col(name) > offset) & (F.col(name) <= offset + limit))
+    """Rows at positions offset+1 .. offset+limit (None: the last) of ``order_by`` order, with positions."""
+    positioned = with_global_position(df, order_by, name).where(F.col(name) > offset)
+    return positioned if limit is None else positioned.where(F.col(name) <= offset + limit)

@@ -241,7 +241,7 @@ def recency(relations: dict[str, DataFrame], field: str, interval: str, now=None
     """Relations whose newest ``field`` is older than ``now - interval``.
 
     ``interval`` is a Spark interval literal such as '2 days'; ``now`` defaults to
-    the query time. With ``ignore_time`` dates are compared.
+    the query time. With ``ignore_time`` dates are compared. A relation without rows passes.
     """
     now_col = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     threshold = now_col - F.expr(f"interval {interval}")
@@ -252,7 +252,7 @@ def recency(relations: dict[str, DataFrame], field: str, interval: str, now=None
         cond = F.to_date("most_recent") < F.to_date(threshold)
     else:
         cond = F.col("most_recent") < threshold
-    return latest.where(cond | F.col("most_recent").isNull())
+    return latest.where(cond)
 
 
 def relationships_where(child: DataFrame, column: str, parent: DataFrame, field: str,

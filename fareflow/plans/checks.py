@@ -186,7 +186,7 @@ SELECT * FROM (
   SELECT 'yellow' AS service, max(tpep_pickup_datetime) AS most_recent FROM yellow_tripdata
   UNION ALL
   SELECT 'green', max(lpep_pickup_datetime) FROM green_tripdata)
-WHERE most_recent < CAST(current_timestamp AT TIME ZONE 'UTC' AS TIMESTAMP) - INTERVAL 2 DAY OR most_recent IS NULL
+WHERE most_recent < CAST(current_timestamp AT TIME ZONE 'UTC' AS TIMESTAMP) - INTERVAL 2 DAY
 """
 
 
@@ -341,7 +341,7 @@ def trip_quality_check_summary(spark: SparkSession, data_dir: str, warn_after: i
               .drop("_zone_known"))
     path = run_folder(spark, "trip_quality_failures")
     failed.write.mode("overwrite").partitionBy("check_name").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(failed.schema).parquet(path)  # without a failed row there is no file to infer from
     counts = stored.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
     names = spark.createDataFrame([(n,) for n in checks], "check_name string")
     full = names.join(counts, "check_name", "left").fillna(0, ["failures"])

@@ -24,7 +24,7 @@ from fareflow.functions.calendar import (cyclical, half_turn_sine, hour_timestam
 from fareflow.operators import timeseries as TS
 from fareflow.operators.ordering import with_global_position
 from fareflow.plans.trips import UNIFIED_TRIPS_CTE_SQL, hourly_demand, unified_trips_of
-from fareflow.session import broadcast_if_small
+from fareflow.session import broadcast_if_small, timestamp_literal
 
 GROUP_KEYS = ["pickup_zone", "pickup_borough", "service_type"]
 START_DATE = "2022-01-01"
@@ -124,7 +124,7 @@ def with_split(frame: DataFrame, test_months: int = TEST_MONTHS) -> DataFrame:
     cutoff = split_cutoff(frame, test_months)
     if cutoff is None:
         return frame.withColumn("split", F.lit(None).cast("string"))
-    return frame.withColumn("split", F.when(F.col("pickup_datetime") <= F.lit(cutoff), "train").otherwise("test"))
+    return frame.withColumn("split", F.when(F.col("pickup_datetime") <= timestamp_literal(cutoff), "train").otherwise("test"))
 
 
 def clean_category(c):

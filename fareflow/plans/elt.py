@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fareflow import schemas
 from fareflow.operators.incremental import newer_than, table_exists, upsert_partitions, watermark
 from fareflow.plans import trips
-from fareflow.session import run_folder, write_table
+from fareflow.session import run_folder, timestamp_literal, write_table
 from fareflow.sources import ingest
 from fareflow.sources.tables import read_landed, read_ledger, read_zones
 
@@ -99,7 +99,7 @@ def stage_increment(spark: SparkSession, wh: Warehouse, service: str, run_time:
     mark = watermark(target, "ingest_time")
     batch = ingest.read_batch(spark, wh.batch(service), service)
     fresh = newer_than(batch, "ingest_time", mark)
-    staged = trips.stage_batch(fresh, service, F.lit(run_time).cast("timestamp"))
+    staged = trips.stage_batch(fresh, service, timestamp_literal(run_time))
     return upsert_partitions(spark, wh.staged(service), staged, STAGING_KEYS, "pickup_datetime")
 
 
@@ -111,7 +111,7 @@ def unify_increment(spark: SparkSession, wh: Warehouse, zones: DataFrame, run_ti
     staged = {s: newer_than(spark.read.parquet(wh.staged(s)).select(*cols[s]), "dbt_loaded_at", mark)
               for s in ("green", "yellow")}
     unified = trips.unify(staged["green"], staged["yellow"], zones) \
-        .withColumn("dbt_loaded_at", F.lit(run_time).cast("timestamp"))
+        .withColumn("dbt_loaded_at", timestamp_literal(run_time))
     return upsert_partitions(spark, wh.unified, unified, UNIFIED_KEYS, "pickup_datetime")
 
 
@@ -163,20 +163,19 @@ def ingest_green_trip_files(spark: SparkSession, data_dir: str, run_time=None) -
     return _ingest_job(spark, data_dir, "green", run_time)
 
 
-def resume_report(landed: dict[str, DataFrame], ledger_before: DataFrame) -> DataFrame:
-    """Per file name: service, whether the ledger held it, landed rows, rows loaded now."""
+def resume_report(landed: dict[str, DataFrame], ledger_before: DataFrame, appended: DataFrame) -> DataFrame:
+    """Per file name: service, whether the ledger held it, landed rows, rows that the run appended."""
     counts = None
     for service, df in landed.items():
         c = df.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("landed_rows"))
         counts = c if counts is None else counts.unionByName(c)
     listed = ledger_before.select("file_name").distinct().withColumn("in_ledger", F.lit(True))
-    report = counts.join(listed, "file_name", "full")
+    report = counts.join(listed, "file_name", "full").join(appended, "file_name", "left")
     return report.select(
         "file_name", ingest.dataset_type_of(F.col("file_name")).alias("dataset_type"),
         F.coalesce("in_ledger", F.lit(False)).alias("in_ledger"),
         F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"),
-        F.when(F.col("in_ledger").isNull(), F.coalesce("landed_rows", F.lit(0))).otherwise(0)
-        .cast("long").alias("loaded_now"))
+        F.coalesce("rows", F.lit(0)).cast("long").alias("loaded_now"))
 
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
@@ -186,9 +185,8 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str, run_time=None)
     seed_ledger(spark, wh, ledger_before)
     run_time = run_time or now_utc()
     landed = {s: read_landed(spark, data_dir, s) for s in ("yellow", "green")}
-    for service, df in landed.items():
-        ingest_files(spark, wh, df, service, run_time)
-    return resume_report(landed, ledger_before)
+    appended = [ingest_files(spark, wh, df, service, run_time).appended for service, df in landed.items()]
+    return resume_report(landed, ledger_before, appended[0].unionByName(appended[1]))
 
 
 def monthly_catch_up(spark: SparkSession, wh: Warehouse, data_dir: str, first_month: str, last_month: str,

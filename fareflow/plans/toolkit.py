@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow import schemas
 from fareflow.functions import labels as L
 from fareflow.functions.calendar import weekday_sunday0, whole_seconds
 from fareflow.functions.keys import SURROGATE_KEY_NULL, key_text, legacy_trip_uid, surrogate_key
-from fareflow.functions.numeric import safe_add, safe_divide, safe_subtract, width_bucket
+from fareflow.functions.numeric import haversine_distance, safe_add, safe_divide, safe_subtract, width_bucket
 from fareflow.functions.text import slugify, slugify_name, url_host, url_parameter, url_path
 from fareflow.operators import reshape as R
-from fareflow.session import run_folder, write_table
+from fareflow.session import broadcast_if_small, run_folder, write_table
 from fareflow.sources.tables import read_landed, read_ledger, read_table, read_zones
 
 
@@ -35,13 +36,12 @@ def url_parts_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 URL_PARTS_SQL = """
 WITH s AS (SELECT page_id, url,
-                  replace(replace(url, 'http://', ''), 'https://', '') AS web,
                   replace(replace(replace(url, 'android-app://', ''), 'http://', ''), 'https://', '') AS bare
            FROM pages),
-p AS (SELECT *, coalesce(nullif(strpos(web, '/'), 0), strpos(web, '?') - 1) AS pos FROM s)
+p AS (SELECT *, coalesce(nullif(strpos(url, '/'), 0), strpos(url, '?') - 1) AS pos FROM s)
 SELECT page_id,
        split_part(split_part(bare, '/', 1), '?', 1) AS url_host,
-       split_part(right(web, length(web) - pos), '?', 1) AS url_path,
+       split_part(right(url, length(url) - pos), '?', 1) AS url_path,
        nullif(split_part(split_part(url, 'utm_source=', 2), '&', 1), '') AS utm_source
 FROM p
 """
@@ -411,3 +411,62 @@ SELECT CASE VendorID WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'Ver
        round(AVG(tip_amount / fare_amount), 2) AS tip_rate
 FROM k GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
 """
+
+
+def trips_per_calendar_step(spark: SparkSession, data_dir: str, datepart: str = "day", start: str = "2022-01-01",
+                            end: str = "2025-09-01") -> DataFrame:
+    """Unbroken calendar from ``start`` up to ``end`` with each service's trips per step, 0 without any."""
+    if end <= start:
+        raise ValueError("the end must be after the start")
+    column = f"date_{datepart}"
+    spine = R.date_spine(spark, start, end, datepart)
+    out = spine
+    for service in ("yellow", "green"):
+        pickup = F.col(schemas.SERVICES[service][2])
+        rows = read_landed(spark, data_dir, service).where((pickup >= F.lit(start).cast("timestamp"))
+                                                           & (pickup < F.lit(end).cast("timestamp")))
+        if datepart == "month":  # months are counted from the start's day of the month
+            months = F.floor(F.months_between(F.to_date(pickup), F.lit(start).cast("date")) + 1e-9).cast("int")
+            step = F.add_months(F.lit(start).cast("date"), months)
+        elif datepart == "hour":
+            step = F.date_trunc("hour", pickup)
+        else:
+            width = {"day": 1, "week": 7}[datepart]
+            days = F.datediff(pickup, F.lit(start).cast("date"))
+            step = F.date_add(F.lit(start).cast("date"), (F.floor(days / width) * width).cast("int"))
+        counts = rows.groupBy(step.alias(column)).agg(F.count("*").alias(f"{service}_trips"))
+        out = out.join(counts, column, "left")
+    return out.fillna(0, ["yellow_trips", "green_trips"])
+
+
+TRIPS_PER_DAY_SQL = """
+SELECT CAST(d AS DATE) AS date_day,
+       (SELECT count(*) FROM yellow_tripdata WHERE CAST(tpep_pickup_datetime AS DATE) = d) AS yellow_trips,
+       (SELECT count(*) FROM green_tripdata WHERE CAST(lpep_pickup_datetime AS DATE) = d) AS green_trips
+FROM range(DATE '2022-01-01', DATE '2025-09-01', INTERVAL 1 DAY) AS days(d)
+"""
+
+
+def numbers_up_to(spark: SparkSession, data_dir: str, upper_bound: int | None = None) -> DataFrame:
+    """The whole numbers from 1 to ``upper_bound``, by default one for each yellow trip record."""
+    if upper_bound is None:
+        upper_bound = read_landed(spark, data_dir, "yellow").count()
+    return R.generate_series(spark, upper_bound)
+
+
+NUMBERS_SQL = "SELECT generated_number FROM range(1, (SELECT count(*) + 1 FROM yellow_tripdata)) AS n(generated_number)"
+
+
+def trip_distance_as_the_crow_flies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of pickup and dropoff zone: yellow trips, miles between the zones' centres, mean miles driven.
+
+    The distance is null where a zone has no place or isn't in the table of coordinates.
+    """
+    pairs = read_landed(spark, data_dir, "yellow").groupBy("PULocationID", "DOLocationID").agg(
+        F.count("*").alias("trips"), F.avg("trip_distance").alias("mean_trip_miles"))
+    points = read_table(spark, data_dir, "zone_coordinates").select("locationid", "latitude", "longitude")
+    points = broadcast_if_small(points)
+    for side in ("PU", "DO"):
+        pairs = pairs.join(points.toDF(f"{side}LocationID", f"{side}_lat", f"{side}_lon"), f"{side}LocationID", "left")
+    miles = haversine_distance(F.col("PU_lat"), F.col("PU_lon"), F.col("DO_lat"), F.col("DO_lon"))
+    return pairs.select("PULocationID", "DOLocationID", "trips", miles.alias("straight_miles"), "mean_trip_miles")

@@ -13,7 +13,7 @@ pre-aggregated inside every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions import labels as L
@@ -365,3 +365,17 @@ FROM both_services b
 LEFT JOIN taxi_zones pz ON b.pickup_location_id = pz.locationid
 LEFT JOIN taxi_zones dz ON b.dropoff_location_id = dz.locationid
 """
+
+
+def zone_borough_daily_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each pickup borough in the daily revenue of each service; null where that revenue is 0."""
+    mart = daily_taxi_performance_mart(spark, data_dir).select("pickup_date", "service_type", F.col("borough"), "total_revenue")
+    day = F.sum("total_revenue").over(Window.partitionBy("pickup_date", "service_type"))
+    return mart.withColumn("revenue_share", F.col("total_revenue") / F.nullif(day, F.lit(0.0)))
+
+
+REVENUE_SHARE_SQL = f"""
+SELECT pickup_date, service_type, borough, total_revenue,
+       total_revenue / nullif(sum(total_revenue) OVER (PARTITION BY pickup_date, service_type), 0) AS revenue_share
+FROM ({DAILY_TAXI_PERFORMANCE_SQL})
+"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Settings every job relies on: wall-clock timestamps are read as UTC, AQE
@@ -102,14 +103,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def timestamp_literal(value: dt.datetime | str) -> Column:
+    """A UTC wall-clock time as a column, whatever time zone the driver's machine is in."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as a parquet table and return the table read back.
 
     Returning the written table (not the plan that produced it) lets later steps
-    start from the stored result instead of recomputing its lineage.
+    start from the stored result instead of recomputing its lineage. Rows of a partitioned
+    table are brought together first, so that each partition has few files.
     """
-    writer = df.write.mode(mode)
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -12,6 +12,7 @@ simply running again: files it committed are skipped, the rest load.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,9 @@ from pyspark.sql import types as T
 
 from fareflow import schemas
 from fareflow.functions.calendar import whole_seconds
-from fareflow.session import broadcast_if_small
+from fareflow.session import broadcast_if_small, cut_lineage, timestamp_literal
+
+log = logging.getLogger(__name__)
 
 #: Ledger files are one row per monthly file; far below this bound.
 LEDGER_BROADCAST_ROWS = 1_000_000
@@ -38,7 +41,7 @@ def run_time_literal(run_time: dt.datetime | str | None) -> Column:
     """A fixed run timestamp, or the query start time when none is given."""
     if run_time is None:
         return F.current_timestamp()
-    return F.lit(run_time).cast("timestamp")
+    return timestamp_literal(run_time)
 
 
 def align_to_batch(landed: DataFrame, service: str, run_time=None) -> tuple[DataFrame, Alignment]:
@@ -113,6 +116,8 @@ class IngestResult:
     batch_path: str
     ledger_path: str
     alignment: Alignment
+    #: Rows this run appended, by file_name.
+    appended: DataFrame
 
 
 def ingest_pending_files(landed: DataFrame, ledger: DataFrame, service: str, batch_path: str,
@@ -123,20 +128,25 @@ def ingest_pending_files(landed: DataFrame, ledger: DataFrame, service: str, bat
     before the run. The batch write commits before the ledger append. A stop in
     between is covered too: file names already present in the batch table count as
     loaded (one dictionary-encoded column is scanned for them), so a committed
-    file is never appended twice.
+    file is never appended twice, and the next run lists it in the ledger.
     """
     if run_time is None:
         run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     spark = landed.sparkSession
-    loaded = ledger.select("file_name")
+    listed = cut_lineage(ledger.select("file_name").distinct())
+    present = listed.limit(0)
     if _exists(spark, batch_path):
-        loaded = loaded.unionByName(read_batch(spark, batch_path, service).select("file_name").distinct())
-    aligned, report = align_to_batch(pending_rows(landed, loaded), service, run_time)
+        present = cut_lineage(read_batch(spark, batch_path, service).select("file_name").distinct())
+    aligned, report = align_to_batch(pending_rows(landed, listed.unionByName(present)), service, run_time)
+    if report.missing or report.dropped:
+        log.warning("%s files: columns filled with nulls: %s; dropped: %s", service, report.missing, report.dropped)
     write_batch(aligned, service, batch_path)
-    written = read_batch(spark, batch_path, service).where(
-        F.col("ingest_time") == F.lit(run_time).cast("timestamp"))
-    ledger_entries(written, service).write.mode("append").parquet(ledger_path)
-    return IngestResult(batch_path, ledger_path, report)
+    stored = read_batch(spark, batch_path, service)
+    appended = cut_lineage(stored.join(broadcast_if_small(present), "file_name", "left_anti")
+                           .groupBy("file_name").agg(F.count("*").alias("rows")))
+    unlisted = stored.join(broadcast_if_small(listed), "file_name", "left_anti")
+    ledger_entries(unlisted, service).write.mode("append").parquet(ledger_path)
+    return IngestResult(batch_path, ledger_path, report, appended)
 
 
 def _exists(spark, path: str) -> bool:

@@ -13,28 +13,20 @@ def one_col(spark, values, dtype="string"):
 
 
 def test_url_parts(spark):
-    # Made-up URLs on example domains, one per parsing case.
-    urls = ["shop.example.org?utm_source=mail&x=1", "http://a.example.com/2020/05/post/",
-            "https://b.example.com/x/y", "android-app://m.example.com/", "docs.example.com/p/q.js?utm_source=web",
-            "https://plain.example.com", "http://c.example.com/?xutm_source=z&utm_source=",
-            "nothing-here"]
-    rows = one_col(spark, urls).select("v", text.url_host(F.col("v")).alias("h"), text.url_path(F.col("v")).alias("p"),
-                                       text.url_parameter(F.col("v"), "utm_source").alias("u")).collect()
-    got = {r.v: (r.h, r.p, r.u) for r in rows}
-    assert got["shop.example.org?utm_source=mail&x=1"] == ("shop.example.org", "", "mail")
-    assert got["http://a.example.com/2020/05/post/"] == ("a.example.com", "2020/05/post/", None)
-    assert got["https://b.example.com/x/y"] == ("b.example.com", "x/y", None)
-    assert got["android-app://m.example.com/"][0] == "m.example.com"
-    assert got["docs.example.com/p/q.js?utm_source=web"] == ("docs.example.com", "p/q.js", "web")
-    assert got["https://plain.example.com"] == ("plain.example.com", "plain.example.com", None)
-    # Substring match: 'xutm_source=' also hits; an empty value is null.
-    assert got["http://c.example.com/?xutm_source=z&utm_source="][2] == "z"
-    assert got["nothing-here"] == ("nothing-here", "nothing-here", None)
+    # Host: without schemes, up to the first '/', then '?'. Path: after the first '/' of the whole URL,
+    # else from the first '?' on, cut at '?'. Parameter: after the first 'k=' up to '&'.
+    cases = {"h/p": ("h", "p", None), "h?k=1": ("h", "", "1"), "h": ("h", "h", None), "": ("", "", None),
+             "https://h/p?k=2&l=3": ("h", "/h/p", "2"), "android-app://h": ("h", "/h", None), "h/?k=": ("h", "", None),
+             "h/p?xk=4&k=5": ("h", "p", "4"), "/": ("", "", None), None: (None, None, None)}
+    rows = one_col(spark, list(cases)).select("v", text.url_host(F.col("v")).alias("h"), text.url_path(F.col("v")).alias("p"),
+                                              text.url_parameter(F.col("v"), "k").alias("u")).collect()
+    assert {r.v: (r.h, r.p, r.u) for r in rows} == cases
 
 
 def test_slugify_column_and_name(spark):
-    cases = {"": "", "!Good4 day-long": "good4_day_long", "7Seas  - Port": "_7seas_port",
-             " Leading": "_leading", "Café/Bar": "cafbar"}
+    # Runs of blanks and hyphens become one '_', other symbols go, a leading digit gets a '_'.
+    cases = {"": "", "A": "a", "a b": "a_b", "a - b": "a_b", "a_b": "a_b", "a/b.c": "abc", "9a": "_9a", "a9": "a9",
+             "-": "_", "#9": "_9", "\u00e9a": "a"}
     rows = one_col(spark, list(cases)).select("v", text.slugify(F.col("v")).alias("s")).collect()
     assert {r.v: r.s for r in rows} == cases
     assert text.slugify_name(None) is None
@@ -61,11 +53,10 @@ def test_safe_arithmetic(spark):
 
 
 def test_width_bucket_edges(spark):
-    amounts = [95.0, 145.0, 171.0, 199.99, 200.0, 235.0, 255.0, 305.0, None]
-    df = one_col(spark, amounts, "double")
-    got = [r.b for r in df.select(numeric.width_bucket(F.col("v"), 100.0, 300.0, 4).alias("b")).collect()]
-    # bin 50: below min -> 0; exact multiple of the bin adds one; above max -> n + 1.
-    assert got == [0, 1, 2, 2, 3, 3, 4, 5, None]
+    # Five buckets of width 2 between 0 and 10: just below, on and just above each kind of edge.
+    cases = {-0.01: 0, 0.0: 1, 0.01: 1, 1.99: 1, 2.0: 2, 2.01: 2, 9.99: 5, 10.0: 6, 10.01: 6, None: None}
+    rows = one_col(spark, list(cases), "double").select("v", numeric.width_bucket(F.col("v"), 0.0, 10.0, 5).alias("b"))
+    assert {r.v: r.b for r in rows.collect()} == cases
 
 
 def test_surrogate_key_null_sentinel(spark):
@@ -105,40 +96,38 @@ def test_zone_seed_csv_keeps_placeholders(spark, tmp_path):
 
 def test_pivot_and_ordinal_group(spark):
     from fareflow.operators import reshape as R
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("M", "red"), ("M", "red"), ("L", "o'range")],
-                               "size string, color string")
-    sums = {r.size: r for r in R.pivot(df, ["size"], F.col("color"), ["red", "blue", "o'range"]).collect()}
-    assert (sums["M"].red, sums["M"].blue, sums["L"]["o'range"]) == (2, 0, 1)
-    counts = {r.size: r for r in R.pivot(df, ["size"], F.col("color"), ["red"], agg="count",
-                                         else_value=None, prefix="n_").collect()}
-    assert (counts["S"].n_red, counts["L"].n_red) == (1, 0)
-    grouped = {r.size: r.n for r in R.group_by_ordinal(df, 1, F.count(F.lit(1)).alias("n")).collect()}
-    assert grouped == {"S": 2, "M": 2, "L": 1}
-    assert R.relations_by_prefix(["data_events_1", "DATA_EVENTS_2", "other"], "data_events") == [
-        "DATA_EVENTS_2", "data_events_1"]
+    df = spark.createDataFrame([(1, "p"), (1, "p"), (1, "q"), (2, "it's"), (2, None)], "day int, kind string")
+    sums = {r.day: r for r in R.pivot(df, ["day"], F.col("kind"), ["p", "q", "it's"]).collect()}
+    assert [tuple(sums[d]) for d in (1, 2)] == [(1, 2, 1, 0), (2, 0, 0, 1)]
+    counts = {r.day: r.n_p for r in R.pivot(df, ["day"], F.col("kind"), ["p"], agg="count", else_value=None,
+                                            prefix="n_").collect()}
+    assert counts == {1: 2, 2: 0}
+    grouped = {r.day: r.n for r in R.group_by_ordinal(df, 1, F.count(F.lit(1)).alias("n")).collect()}
+    assert grouped == {1: 3, 2: 2}
+    assert sorted(R.relations_by_prefix(["trips_a", "TRIPS_B", "zones"], "trips_")) == ["TRIPS_B", "trips_a"]
 
 
 def test_star_union_unpivot_nullcheck_dedupe(spark):
     from fareflow.operators import reshape as R
-    a = spark.createDataFrame([(1, "x", 3)], "id int, Name string, fav int")
-    b = spark.createDataFrame([(2, "blue", 5)], "id int, color string, FAV int")
-    u = R.union_relations({"a": a, "b": b}, exclude=["color"])
-    assert u.columns == ["_source_relation", "id", "Name", "fav"]
-    assert sorted((r._source_relation, r.id, r.Name, r.fav) for r in u.collect()) == [("a", 1, "x", 3),
+    a = spark.createDataFrame([(1, "x", 3)], "id int, Name string, fare int")
+    b = spark.createDataFrame([(2, "east", 5)], "id int, side string, FARE int")
+    u = R.union_relations({"a": a, "b": b}, exclude=["side"])
+    assert u.columns == ["_source_relation", "id", "Name", "fare"]
+    assert sorted((r._source_relation, r.id, r.Name, r.fare) for r in u.collect()) == [("a", 1, "x", 3),
                                                                                        ("b", 2, None, 5)]
     with pytest.raises(ValueError):
-        R.union_relations({"a": a}, include=["id"], exclude=["fav"])
-    assert R.star(a, ["NAME"], prefix="p_", suffix="_s").columns == ["p_id_s", "p_fav_s"]
+        R.union_relations({"a": a}, include=["id"], exclude=["fare"])
+    assert R.star(a, ["NAME"], prefix="p_", suffix="_s").columns == ["p_id_s", "p_fare_s"]
     with pytest.raises(ValueError):
-        R.star(a, ["id", "name", "fav"])
+        R.star(a, ["id", "name", "fare"])
     long = R.unpivot(spark.createDataFrame([(1, None, True)], "id int, s string, f boolean"), ["id"], ["s", "f"],
                      cast_to="string")
     assert sorted((r.field_name, r.value) for r in long.collect()) == [("f", "true"), ("s", None)]
     nc = R.empty_strings_to_null(spark.createDataFrame([("", " ", 0)], "a string, b string, c int")).first()
     assert (nc.a, nc.b, nc.c) == (None, " ", 0)
-    d = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], "user_id int, event string, version int")
-    latest = R.deduplicate(d, ["user_id"], [F.desc("version")])
-    assert sorted((r.user_id, r.event) for r in latest.collect()) == [(1, "b"), (2, "c")]
+    trips = spark.createDataFrame([("x", 7), ("x", 9), ("x", 8), (None, 3), (None, 4), ("y", None)], "zone string, fare int")
+    dearest = R.deduplicate(trips, ["zone"], [F.desc("fare")])
+    assert {r.zone: r.fare for r in dearest.collect()} == {"x": 9, None: 4, "y": None}
     assert [r.generated_number for r in R.generate_series(spark, 3).collect()] == [1, 2, 3]
     days = [r.date_day for r in R.date_spine(spark, "2024-01-01", "2024-01-04").collect()]
     assert len(days) == 3

@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from fareflow.operators import incremental
 from fareflow.operators.incremental import delete_insert, upsert_partitions, watermark
-from fareflow.plans import elt
+from fareflow.plans import checks, elt
 from fareflow.session import run_folder
+from fareflow.sources import ingest
 from fareflow.sources.tables import read_landed, read_ledger
 
 
@@ -65,3 +68,77 @@ def test_resume_report_laws(spark, sf001):
     pending_rows = sum(r.landed_rows for r in rows if not r.in_ledger)
     assert sum(r.loaded_now for r in rows) == pending_rows
     assert all(r.loaded_now == 0 for r in rows if r.in_ledger)
+
+
+def test_upsert_keeps_rows_without_a_time(spark):
+    path = run_folder(spark, "test_upsert_null")
+    upsert_partitions(spark, path, frame(spark, [(1, None, "old"), (2, "2024-01-05 00:00:00", "a")]), ["k", "ts"], "ts")
+    rows = upsert_partitions(spark, path, frame(spark, [(1, None, "new"), (3, "2024-01-06 00:00:00", "b")]), ["k", "ts"], "ts")
+    assert sorted(r.v for r in rows.collect()) == ["a", "b", "new", "old"]
+
+
+@pytest.mark.parametrize("replaced", [False, True])
+def test_stopped_upsert_loses_nothing(spark, monkeypatch, replaced):
+    path = run_folder(spark, "test_upsert_stop")
+    upsert_partitions(spark, path, frame(spark, [(1, "2024-01-05 00:00:00", "a"), (2, "2024-02-05 00:00:00", "b")]), ["k", "ts"], "ts")
+    apply = incremental._apply
+
+    def stop(spark, entry, path):
+        if replaced:  # only one of the two months
+            rows = spark.read.parquet(entry).where("yyyymm = 202401")
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("yyyymm").parquet(path)
+        raise InterruptedError
+
+    monkeypatch.setattr(incremental, "_apply", stop)
+    batch = frame(spark, [(1, "2024-01-05 00:00:00", "a2"), (2, "2024-02-05 00:00:00", "b2")])
+    with pytest.raises(InterruptedError):
+        upsert_partitions(spark, path, batch, ["k", "ts"], "ts")
+    assert sorted(r.v for r in spark.read.parquet(path).collect()) == (["a2", "b"] if replaced else ["a", "b"])
+    monkeypatch.setattr(incremental, "_apply", apply)
+    incremental.recover(spark, path)
+    assert sorted(r.v for r in spark.read.parquet(path).collect()) == ["a2", "b2"]
+    upsert_partitions(spark, path, frame(spark, [(3, "2024-01-07 00:00:00", "c")]), ["k", "ts"], "ts")
+    assert sorted(r.v for r in spark.read.parquet(path).collect()) == ["a2", "b2", "c"]
+
+
+def test_ledger_is_complete_after_a_stop_between_its_writes(spark, sf0001, monkeypatch):
+    wh, run_time = elt.Warehouse(run_folder(spark, "test_ledger_stop")), dt.datetime(2025, 9, 1)
+    elt.seed_ledger(spark, wh, read_ledger(spark, sf0001))
+    landed = read_landed(spark, sf0001, "green")
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "ledger_entries", stop)
+        with pytest.raises(InterruptedError):
+            elt.ingest_files(spark, wh, landed, "green", run_time)
+    stored = spark.read.parquet(wh.batch("green")).count()
+    before = spark.read.parquet(wh.ledger).count()
+    for _ in range(2):  # with the same run time: nothing loads or is listed again
+        assert elt.ingest_files(spark, wh, landed, "green", run_time).appended.count() == 0
+    files = {r.file_name for r in spark.read.parquet(wh.batch("green")).select("file_name").distinct().collect()}
+    assert spark.read.parquet(wh.batch("green")).count() == stored
+    assert spark.read.parquet(wh.ledger).count() == before + len(files) and files
+
+
+def test_run_times_do_not_follow_the_machines_time_zone(spark, monkeypatch):
+    import time
+
+    from fareflow.session import timestamp_literal
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        text = spark.range(1).select(timestamp_literal(dt.datetime(2025, 1, 2, 3)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert text == "2025-01-02 03:00:00"
+
+
+def test_quality_summary_of_clean_trips(spark, sf0001, tmp_path):
+    clean = read_landed(spark, sf0001, "yellow").limit(0)
+    clean.write.parquet(f"{tmp_path}/yellow_tripdata.parquet")
+    spark.read.parquet(f"{sf0001}/taxi_zones.parquet").write.parquet(f"{tmp_path}/taxi_zones.parquet")
+    rows = checks.trip_quality_check_summary(spark, str(tmp_path)).collect()
+    assert rows and all(r["failures"] == 0 for r in rows)
