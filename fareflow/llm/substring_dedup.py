@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.tables import may_contain, membership_filter, texts_of
 from fareflow.llm.words import Block, blocks, mix, word_hashes
-from fareflow.session import BROADCAST_MAX_ROWS, broadcast_if_small, cut_lineage
+from fareflow.session import broadcast_if_small, cut_lineage
 
 PASSAGE_WORDS = 50
 GRAM_WORDS = 8
@@ -27,6 +27,8 @@ GRAM_WORDS = 8
 PART_STRETCHES = 4000
 #: Stretches are put into trees together up to about so many bytes.
 TREE_BYTES = 8 << 20
+#: Spans of at most so many documents go to every executor; more are joined by a shuffle.
+BROADCAST_DOCUMENTS = 100_000
 #: A document without an id comes after all others.
 NO_ID = (1 << 63) - 1
 
@@ -200,6 +202,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return spans
 
 
+def _joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans in order, those that overlap or touch as one."""
+    for batch in batches:
+        out = []
+        for spans in batch["spans"].to_pylist():
+            merged: list[dict] = []
+            for span in sorted(spans, key=lambda s: (s["print"], s["start"])):
+                if merged and merged[-1]["print"] == span["print"] and span["start"] <= merged[-1]["stop"]:
+                    merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
+                else:
+                    merged.append(span)
+            out.append(merged)
+        yield pa.record_batch({"span_id": batch["doc_id"], "spans": pa.array(out, batch["spans"].type)})
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without the words of its spans."""
     for batch in batches:
@@ -235,9 +252,9 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     Returns doc_id, n_words, n_removed and kept (the words that stay, with a space between).
     """
     texts = texts_of(docs, id_column, text_column)
-    spans = cut_lineage(repeated_spans(texts).groupBy("doc_id")
-                        .agg(F.collect_list(F.struct("print", "start", "stop")).alias("spans")))
-    spans = broadcast_if_small(spans.withColumnRenamed("doc_id", "span_id"), BROADCAST_MAX_ROWS // 4)
+    spans = repeated_spans(texts).groupBy("doc_id").agg(F.collect_list(F.struct("print", "start", "stop")).alias("spans"))
+    spans = cut_lineage(spans.mapInArrow(_joined_up, "span_id long, spans array<struct<print long, start long, stop long>>"))
+    spans = broadcast_if_small(spans, BROADCAST_DOCUMENTS)
     found = texts.join(spans, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("span_id"), "left")
     return found.select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept string")
