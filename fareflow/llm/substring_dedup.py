@@ -26,7 +26,7 @@ GRAM_WORDS = 8
 #: A gram in more stretches than this is split by longer beginnings.
 PART_STRETCHES = 4000
 #: Stretches are put into trees together up to about so many bytes.
-TREE_BYTES = 8 << 20
+TREE_BYTES = 3 << 20
 #: Spans of at most so many documents go to every executor; more are joined by a shuffle.
 BROADCAST_DOCUMENTS = 100_000
 #: A document without an id comes after all others.

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in blocks of about so many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 SPACES = b"\x09\x0a\x0b\x0c\x0d\x20"
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
