@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareflow.llm.tables import texts_of, without
 from fareflow.llm.words import HashIndex, eight_bytes, mix

@@ -7,7 +7,6 @@ anew. An allow-list suppresses well-known harmless strings.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 from collections import Counter

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from fareflow.llm import components, decontamination, exact_dedup, simhash, substring_dedup
-from tests.llm.samples import ODD, by_id, documents, frame, prose
+from tests.llm.samples import ODD, documents, frame, prose
 
 
 def lowered(text):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from fareflow.llm import language_model, quality, toxicity
-from tests.llm.samples import ODD, by_id, documents, frame, prose, word
+from tests.llm.samples import ODD, documents, frame, prose, word
 
 
 def remainder(i):
