@@ -29,6 +29,8 @@ PART_STRETCHES = 4000
 TREE_BYTES = 3 << 20
 #: Spans of at most so many documents go to every executor; more are joined by a shuffle.
 BROADCAST_DOCUMENTS = 100_000
+#: Texts go to Python in batches of about so many bytes, which several processes hold at once.
+BATCH_BYTES = 4 << 20
 #: A document without an id comes after all others.
 NO_ID = (1 << 63) - 1
 
@@ -250,7 +252,9 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     own passages; documents without an id come after all others.
 
     Returns doc_id, n_words, n_removed and kept (the words that stay, with a space between).
+    Lowers the session's limit on the bytes of an Arrow batch to BATCH_BYTES.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     texts = texts_of(docs, id_column, text_column)
     spans = repeated_spans(texts).groupBy("doc_id").agg(F.collect_list(F.struct("print", "start", "stop")).alias("spans"))
     spans = cut_lineage(spans.mapInArrow(_joined_up, "span_id long, spans array<struct<print long, start long, stop long>>"))
