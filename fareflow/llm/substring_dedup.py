@@ -102,7 +102,7 @@ def _texts(repeated: np.ndarray, common: np.ndarray, batches: Iterator[pa.Record
         keep = np.flatnonzero(may_contain(repeated, gram) & ~may_contain(common, gram))
         text, first, last = text[keep], first[keep], stop[keep] + PASSAGE_WORDS - 2
         ends = (block.starts[last] + block.lengths[last]).tolist()
-        data = memoryview(block.data)
+        data = block.data.tobytes()  # Arrow never frees memoryviews that it has read
         yield pa.record_batch({
             "gram": gram[keep].view(np.int64), "doc_id": ids[text], "print": _prints(block, words)[text].view(np.int64),
             "start": first - block.of_text[text],
