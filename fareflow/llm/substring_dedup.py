@@ -5,7 +5,8 @@ of all documents. The tree is built in parts: suffixes go together whose first 5
 the same leading gram, the 8-word gram with the smallest hash. Neighbouring suffixes mostly
 share it, so a stretch of text travels once for all of them. Grams that only one document
 has can't lie in a repeat and are left out before any text moves. Where a gram is so common
-that its part wouldn't fit a task, suffixes are split by their whole first 50 words instead.
+that its part wouldn't fit a task, equal stretches are counted once and then split by the
+whole first 50 words of their suffixes.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,17 +111,23 @@ def _texts(repeated: np.ndarray, common: np.ndarray, batches: Iterator[pa.Record
             "text": pa.array([data[a:b] for a, b in zip(block.starts[first].tolist(), ends)], pa.binary())})
 
 
-def _passages(common: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each passage of the stretches with a common gram, named by all its words."""
+def _common(common: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches with a common gram, named by all their words, with the names of their passages."""
     for block, words, ids, text, first, stop, gram in _found(batches):
         keep = may_contain(common, gram)
+        if not keep.any():
+            continue
         text, first, size = text[keep], first[keep], (stop - first)[keep]
-        start = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        text = np.repeat(text, size)
+        ends = np.cumsum(size)
+        each = np.repeat(first - ends + size, size) + np.arange(size.sum())
+        one, two = names(words, PASSAGE_WORDS), names(mix(words ^ _STEP), PASSAGE_WORDS)
+        # The first and the last passage of a stretch overlap, so they cover all its words.
+        whole = [mix(mix(name[first] * _STEP + name[first + size - 1]) + size.astype(np.uint64)) for name in (one, two)]
+        passages = pa.StructArray.from_arrays([one[each].view(np.int64), two[each].view(np.int64)], ["one", "two"])
         yield pa.record_batch({
-            "name": names(words, PASSAGE_WORDS)[start].view(np.int64),
-            "other": names(mix(words ^ _STEP), PASSAGE_WORDS)[start].view(np.int64),
-            "doc_id": ids[text], "print": _prints(block, words)[text].view(np.int64), "start": start - block.of_text[text]})
+            "name": whole[0].view(np.int64), "other": whole[1].view(np.int64), "doc_id": ids[text],
+            "print": _prints(block, words)[text].view(np.int64), "start": first - block.of_text[text], "size": size,
+            "passages": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), passages)})
 
 
 def repeats(stretch: pa.Table) -> pa.RecordBatch:
@@ -182,6 +190,30 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield repeats(pa.Table.from_batches(waiting))
 
 
+def common_spans(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Repeated word ranges in the stretches whose gram is too common for one tree.
+
+    Copies of a stretch count once: all but those of the smallest document repeat as a whole,
+    and only one of them is split into passages to look for still smaller documents.
+    """
+    rows = texts.mapInArrow(lambda batches: _common(common.value[1], batches),
+                            "name long, other long, doc_id long, print long, start long, size long, "
+                            "passages array<struct<one long, two long>>")
+    key, passage = ["name", "other"], ["one", "two"]
+    kinds = cut_lineage(rows.groupBy(*key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                               F.first("passages").alias("passages")))
+    passages = kinds.select(*key, "low", F.posexplode("passages").alias("at", "passage")).select("*", "passage.*")
+    first = passages.groupBy(*passage).agg(F.min("low").alias("least"), F.max("low").alias("most")).where("least < most")
+    earlier = (passages.join(first, passage).where("least < low")
+               .groupBy(*key).agg(F.collect_set("at").alias("earlier")))
+    again = cut_lineage(kinds.join(earlier, key, "left").where("low < high OR earlier IS NOT NULL")
+                        .select(*key, "low", "earlier"))
+    found = rows.drop("passages").join(broadcast_if_small(again, BROADCAST_DOCUMENTS), key)
+    spans = F.expr(f"""CASE WHEN doc_id > low THEN array(struct(start, start + size + {PASSAGE_WORDS - 1} AS stop))
+                       ELSE transform(earlier, at -> struct(start + at AS start, start + at + {PASSAGE_WORDS} AS stop)) END""")
+    return found.select("doc_id", "print", F.inline(spans))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Word ranges (start, stop) of each document that an earlier document has too."""
     spark = texts.sparkSession
@@ -194,14 +226,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     rows = texts.mapInArrow(lambda batches: _texts(*shared.value, batches),
                             "gram long, doc_id long, print long, start long, text binary")
     spans = rows.repartition("gram").sortWithinPartitions("gram").mapInArrow(_trees, SPANS)
-    if common.any():
-        key = ["name", "other"]
-        passages = texts.mapInArrow(lambda batches: _passages(shared.value[1], batches),
-                                    "name long, other long, doc_id long, print long, start long")
-        first = passages.groupBy(*key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        again = passages.join(first.where("low < high"), key).where("doc_id > low")
-        spans = spans.unionByName(again.select("doc_id", "print", "start", (F.col("start") + PASSAGE_WORDS).alias("stop")))
-    return spans
+    return spans.unionByName(common_spans(texts, shared)) if common.any() else spans
 
 
 def _joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
