@@ -205,12 +205,16 @@ def common_spans(texts: DataFrame, common: Broadcast) -> DataFrame:
     passages = kinds.select(*key, "low", F.posexplode("passages").alias("at", "passage")).select("*", "passage.*")
     first = passages.groupBy(*passage).agg(F.min("low").alias("least"), F.max("low").alias("most")).where("least < most")
     earlier = (passages.join(first, passage).where("least < low")
-               .groupBy(*key).agg(F.collect_set("at").alias("earlier")))
+               .groupBy(*key).agg(F.sort_array(F.collect_set("at")).alias("at")))
+    # Neighbouring passages as one range: its first ones with its last ones.
+    earlier = earlier.select(*key, F.expr("""arrays_zip(filter(at, a -> NOT array_contains(at, a - 1)),
+                                                        filter(at, a -> NOT array_contains(at, a + 1)))""")
+                             .cast("array<struct<first int, last int>>").alias("earlier"))
     again = cut_lineage(kinds.join(earlier, key, "left").where("low < high OR earlier IS NOT NULL")
                         .select(*key, "low", "earlier"))
     found = rows.drop("passages").join(broadcast_if_small(again, BROADCAST_DOCUMENTS), key)
     spans = F.expr(f"""CASE WHEN doc_id > low THEN array(struct(start, start + size + {PASSAGE_WORDS - 1} AS stop))
-                       ELSE transform(earlier, at -> struct(start + at AS start, start + at + {PASSAGE_WORDS} AS stop)) END""")
+                       ELSE transform(earlier, r -> struct(start + r.first AS start, start + r.last + {PASSAGE_WORDS} AS stop)) END""")
     return found.select("doc_id", "print", F.inline(spans))
 
 
