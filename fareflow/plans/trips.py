@@ -155,18 +155,22 @@ def unify_landed(yellow: DataFrame, green: DataFrame, zones: DataFrame, run_time
 # ---------------------------------------------------------------- marts
 
 
+def well_priced(unified: DataFrame) -> DataFrame:
+    """Trips with fare, tip, congestion surcharge and passengers >= 0 and distance > 0; nulls fail."""
+    return unified.where(
+        (F.col("fare_amount") >= 0) & (F.col("tip_amount") >= 0) & (F.col("congestion_surcharge") >= 0)
+        & (F.col("passenger_count") >= 0) & (F.col("trip_distance") > 0))
+
+
 def daily_performance(unified: DataFrame) -> DataFrame:
     """Trips, passengers, fares, tips, congestion fees and revenue per day, borough, service.
 
-    Quality filter: fare, tip, congestion surcharge and passenger count >= 0 and
-    distance > 0; a null in any of them drops the row. Sums are in double.
+    Only rows of ``well_priced`` trips count. Sums are in double.
     """
     fare = F.col("fare_amount").cast("double")
     tip = F.col("tip_amount").cast("double")
     congestion = F.col("congestion_surcharge").cast("double")
-    kept = unified.where(
-        (F.col("fare_amount") >= 0) & (F.col("tip_amount") >= 0) & (F.col("congestion_surcharge") >= 0)
-        & (F.col("passenger_count") >= 0) & (F.col("trip_distance") > 0))
+    kept = well_priced(unified)
     return (kept.groupBy(F.to_date("pickup_datetime").alias("pickup_date"),
                          F.col("pickup_borough").alias("borough"), "service_type")
             .agg(F.count(F.lit(1)).alias("num_trips"),
@@ -200,6 +204,49 @@ def location_network(unified: DataFrame) -> DataFrame:
                  F.bround(F.avg("trip_duration_minutes"), 2).alias("avg_duration_minutes")))
 
 
+def zone_months(unified: DataFrame) -> DataFrame:
+    """Trips, fares and revenue per month and pickup zone, against the month before, ranked by trips.
+
+    Only ``well_priced`` trips count; those without a known zone form one group. Both windows
+    run over the aggregated rows: one per month of a zone, or per zone of a month.
+    """
+    fare = F.col("fare_amount").cast("double")
+    revenue = fare + F.col("tip_amount").cast("double") + F.col("congestion_surcharge").cast("double")
+    months = (well_priced(unified)
+              .groupBy(F.trunc("pickup_datetime", "month").alias("month"), "pickup_zone", "pickup_borough")
+              .agg(F.count(F.lit(1)).alias("num_trips"), F.sum(fare).alias("total_fare"),
+                   F.sum(revenue).alias("total_revenue")))
+    history = Window.partitionBy("pickup_zone", "pickup_borough").orderBy("month")
+    follows = F.lag("month").over(history) == F.add_months("month", -1)
+    return (months.withColumn("previous_revenue", F.when(follows, F.lag("total_revenue").over(history)))
+            .withColumn("revenue_ratio", F.when(F.col("previous_revenue") != 0,
+                                                F.col("total_revenue") / F.col("previous_revenue")))
+            .withColumn("trips_rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("num_trips")))
+                        .cast("long")))
+
+
+def driver_balance(unified: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips that leave and reach each zone per weekday and hour, ranked by the shortage of arrivals.
+
+    Both ends of a trip come from one scan and are counted by zone id before names are joined,
+    so a busy zone is one row per weekday and hour by then. Ends with an unknown id don't count.
+    """
+    def end(side: str, leaves: int) -> Column:
+        time = F.col(f"{side}_datetime")
+        return F.struct(F.col(f"{side}_location_id").alias("locationid"), iso_weekday(time).cast("int").alias("day_of_week"),
+                        F.hour(time).alias("hour"), F.lit(leaves).alias("leaves"))
+
+    ends = (unified.select(F.inline(F.array(end("pickup", 1), end("dropoff", 0))))
+            .groupBy("locationid", "day_of_week", "hour")
+            .agg(F.sum("leaves").alias("departures"), F.sum(1 - F.col("leaves")).alias("arrivals")))
+    named = ends.join(broadcast_if_small(zones.select("locationid", "zone", "borough")), "locationid")
+    balance = (named.groupBy("zone", "borough", "day_of_week", "hour")
+               .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+               .withColumn("net_arrivals", F.col("arrivals") - F.col("departures")))
+    same_hour = Window.partitionBy("day_of_week", "hour").orderBy("net_arrivals")
+    return balance.withColumn("shortage_rank", F.rank().over(same_hour).cast("long"))
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
@@ -248,6 +295,16 @@ def trip_location_network_mart(spark: SparkSession, data_dir: str) -> DataFrame:
                        run_folder(spark, "trip_location_network_metrics"))
 
 
+def monthly_zone_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each pickup zone did month by month, over all landed trips."""
+    return zone_months(unified_trips_of(spark, data_dir, sides=("pickup",)))
+
+
+def zone_driver_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where drivers run short through the week, over all landed trips."""
+    return driver_balance(unified_trips_of(spark, data_dir, sides=()), read_zones(spark, data_dir))
+
+
 # ---------------------------------------------------------------- equivalent SQL (DuckDB), used to check the jobs
 
 #: Unified trips as CTEs ``staged`` and ``unified`` over the landed tables, without
@@ -295,6 +352,43 @@ WHERE fare_amount >= 0 AND tip_amount >= 0 AND congestion_surcharge >= 0
 GROUP BY 1, 2, 3
 """
 
+ZONE_MONTHS_SQL = "WITH " + UNIFIED_TRIPS_CTE_SQL + """,
+months AS (
+  SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, pickup_zone, pickup_borough, COUNT(*) AS num_trips,
+         SUM(CAST(fare_amount AS DOUBLE)) AS total_fare,
+         SUM(CAST(fare_amount AS DOUBLE) + CAST(tip_amount AS DOUBLE) + CAST(congestion_surcharge AS DOUBLE))
+           AS total_revenue
+  FROM unified
+  WHERE fare_amount >= 0 AND tip_amount >= 0 AND congestion_surcharge >= 0
+    AND passenger_count >= 0 AND trip_distance > 0
+  GROUP BY 1, 2, 3
+)
+SELECT m.*, p.total_revenue AS previous_revenue,
+       CASE WHEN p.total_revenue <> 0 THEN m.total_revenue / p.total_revenue END AS revenue_ratio,
+       1 + (SELECT COUNT(*) FROM months o WHERE o.month IS NOT DISTINCT FROM m.month AND o.num_trips > m.num_trips)
+         AS trips_rank
+FROM months m LEFT JOIN months p
+  ON p.month = m.month - INTERVAL 1 MONTH AND p.pickup_zone IS NOT DISTINCT FROM m.pickup_zone
+  AND p.pickup_borough IS NOT DISTINCT FROM m.pickup_borough
+"""
+
+DRIVER_BALANCE_SQL = "WITH " + UNIFIED_TRIPS_CTE_SQL + """,
+ends AS (
+  SELECT pickup_location_id AS id, pickup_datetime AS moment, 1 AS leaves FROM staged
+  UNION ALL
+  SELECT dropoff_location_id, dropoff_datetime, 0 FROM staged
+),
+balance AS (
+  SELECT zone, borough, CAST(isodow(moment) AS INTEGER) AS day_of_week, CAST(hour(moment) AS INTEGER) AS hour,
+         CAST(SUM(leaves) AS BIGINT) AS departures, CAST(SUM(1 - leaves) AS BIGINT) AS arrivals
+  FROM ends JOIN taxi_zones ON id = locationid
+  GROUP BY 1, 2, 3, 4
+)
+SELECT *, arrivals - departures AS net_arrivals,
+       RANK() OVER (PARTITION BY day_of_week, hour ORDER BY arrivals - departures) AS shortage_rank
+FROM balance
+"""
+
 HOURLY_DEMAND_SQL = "WITH " + UNIFIED_TRIPS_CTE_SQL + """
 SELECT CAST(pickup_datetime AS DATE) AS pickup_date, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
        pickup_zone, pickup_borough, service_type, COUNT(*) AS total_trips
