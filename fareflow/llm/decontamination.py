@@ -29,7 +29,13 @@ HITS = "doc_id long, item_id long, start long, end long, edits long"
 
 
 def normal_form(text: bytes) -> bytes:
-    """Lower case for A-Z, one space for each run of white space."""
+    """Letters of any script without their case, one space for each run of white space.
+
+    Case folding also joins letters that lower-casing leaves apart (ß and SS, ς and σ), so a
+    text and its upper-case copy have the same form. Bytes that aren't UTF-8 stay as they are.
+    """
+    if not text.isascii():
+        text = text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
     return b" ".join(text.lower().split())
 
 
@@ -166,7 +172,7 @@ def benchmark_occurrences(docs: DataFrame, benchmark: DataFrame, id_column: str
                           block_bytes: int = BENCHMARK_BYTES) -> DataFrame:
     """Benchmark texts (item_id, text) that documents hold, up to 7 % of their bytes edited.
 
-    Case of A-Z and white space don't count. One row for each pair of a document row and a
+    Case and white space don't count. One row for each pair of a document row and a
     benchmark row: doc_id, item_id, the byte range of the best occurrence in the normal
     form of the document, and its edits. Null and empty texts on either side have none.
     Benchmark texts shorter than a q-gram must occur exactly.

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from fareflow.llm import components, decontamination, exact_dedup, simhash, substring_dedup
-from tests.llm.samples import ODD, documents, frame, prose
+from tests.llm.samples import ODD, documents, frame, prose, word
 
 
 def lowered(text):
@@ -152,6 +152,17 @@ def test_benchmark_texts_with_edits_are_found(spark):
     assert {r["doc_id"] for r in kept.collect()} == {3} | {i for i, _ in ODD}
 
 
+def test_case_of_accented_letters_does_not_count(spark):
+    items = [(1, "Où était né l'élève âgé ? À Évry, près d'un théâtre fermé où l'on fêtait Noël"),
+             (2, "El niño soñó con un camión añil; después comió piñón, jamón y melón según costumbre"),
+             (3, "die große Straße führt über Füssen, ο δρόμος της πόλης είναι μακρύς και στενός")]
+    rows = [(i, f"{word(random.Random(i))}  {text.upper()} .") for i, text in items]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_occurrences(frame(spark, rows), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == [(1, 1, 0), (2, 2, 0), (3, 3, 0)]
+    assert decontamination.normal_form(b"\xc3\x89 \xff \xed\xa0\x80") == b"\xc3\xa9 \xff \xed\xa0\x80"
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     bench = spark.createDataFrame([(1, "some text of a benchmark")], "item_id long, text string")
