@@ -32,10 +32,14 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 #: Character classes: strings of the class, what they must look like as a whole, and the bits
-#: per character that look random in a window. Random strings reach about 3.4 (hex) and 4.0
-#: (mixed). Mixed strings without a digit or without letters of both cases are words or paths.
+#: per character that look random in a window. Random strings reach about 3.4 (hex), 4.0
+#: (mixed) and 3.8 (letters of one case with digits, base32 too). Mixed strings without a digit
+#: or without letters of both cases are words or paths; so are letters of one case without a
+#: digit among them.
 CLASSES = ((re.compile(r"[0-9a-fA-F]{20,}"), re.compile(""), 3.1),
-           (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"), 3.8))
+           (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"), 3.8),
+           (re.compile(r"[a-z0-9]{20,}"), re.compile(r".*[a-z].*[0-9].*[a-z]"), 3.6),
+           (re.compile(r"[A-Z0-9]{20,}"), re.compile(r".*[A-Z].*[0-9].*[A-Z]"), 3.5))
 #: Harmless strings: UUIDs, runs of the alphabet or of digits in order, and stated examples.
 ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i:abcdefghij)", r"0123456789", r"(?i:example)")
 
