@@ -2,7 +2,7 @@
 
 Strings of one character class are judged by the Shannon entropy of a sliding window. A
 step of the window changes two character counts, so the entropy is updated, not summed
-anew. An allow-list suppresses well-known harmless strings.
+anew. An allow-list names well-known harmless strings; what stands beside them is still judged.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +40,20 @@ CLASSES = ((re.compile(r"[0-9a-fA-F]{20,}"), re.compile(""), 3.1),
            (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"), 3.8),
            (re.compile(r"[a-z0-9]{20,}"), re.compile(r".*[a-z].*[0-9].*[a-z]"), 3.6),
            (re.compile(r"[A-Z0-9]{20,}"), re.compile(r".*[A-Z].*[0-9].*[A-Z]"), 3.5))
-#: Harmless strings: UUIDs, runs of the alphabet or of digits in order, and stated examples.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i:abcdefghij)", r"0123456789", r"(?i:example)")
+
+
+def _in_order(characters: str, least: int = 10) -> str:
+    """Pattern of the longest run of ``characters`` in order, from the first one on."""
+    rest = ""
+    for char in reversed(characters[least:]):
+        rest = f"(?:{char}{rest})?"
+    return characters[:least] + rest
+
+
+#: Harmless strings: UUIDs, runs of the alphabet or of digits in order, and stated examples, one
+#: of them the secret key that the documentation of AWS shows.
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", f"(?i:{_in_order('abcdefghijklmnopqrstuvwxyz')})",
+           r"0123456789", r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", r"(?i:example)")
 
 _BITS = [0.0, *(c * math.log2(c) for c in range(1, WINDOW + 1))]
 
@@ -64,10 +76,23 @@ def random_spans(text: str, threshold: float, window: int = WINDOW) -> list[tupl
     return out
 
 
-def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
+def random_parts(text: str) -> list[tuple[int, int]]:
+    """Stretches that look random for the character class of the string they are in."""
+    out = []
+    for start, end in sorted((m.start() + a, m.start() + b) for pattern, shape, threshold in CLASSES
+                             for m in pattern.finditer(text) if shape.match(m[0]) for a, b in random_spans(m[0], threshold)):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
+def find_secrets(text: str, allowed: Sequence[re.Pattern]) -> list[tuple[int, int, int]]:
     """Spans (start, place of the kind in KINDS, end) of a text's secrets, in order.
 
-    Random-looking spans are added where no known format covers them.
+    Random-looking spans are searched in what known formats and allowed strings leave over,
+    so neither hides a key that stands next to it.
     """
     spans = []
     low = text.lower()
@@ -76,23 +101,24 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     candidates = list(CANDIDATE.finditer(text))
     for kind, pattern in ((1, ACCESS_KEY), (2, HEX_STRING)):
         spans += [(c.start() + m.start(), kind, c.start() + m.end()) for c in candidates for m in pattern.finditer(c[0])]
-    known = [(start, end) for start, _, end in spans]
+    settled = [(start, end) for start, _, end in spans]
+    settled += [(c.start() + m.start(), c.start() + m.end()) for c in candidates for p in allowed for m in p.finditer(c[0])]
+    settled.sort()
+    at = place = 0
     for c in candidates:
-        if allowed.search(c[0]) or any(s <= c.start() and c.end() <= e for s, e in known):
-            continue
-        for pattern, shape, threshold in CLASSES:
-            for m in filter(lambda m: shape.match(m[0]), pattern.finditer(c[0])):
-                for a, b in random_spans(m[0], threshold):
-                    a, b = a + m.start() + c.start(), b + m.start() + c.start()
-                    if not any(s < b and a < e for s, e in known):
-                        spans.append((a, 3, b))
-                        known.append((a, b))
+        at = max(at, c.start())
+        while at < c.end():
+            inside = place < len(settled) and settled[place][0] < c.end()
+            stop, after = settled[place] if inside else (c.end(), c.end())
+            if stop - at >= WINDOW:
+                spans += [(at + a, 3, at + b) for a, b in random_parts(text[at:stop])]
+            at, place = max(at, after), place + inside
     return sorted(spans)
 
 
 def _scan(allow_list: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed = re.compile("|".join(allow_list) or r"(?!)")
+        allowed = [re.compile(pattern) for pattern in allow_list]
         for batch in batches:
             found = [find_secrets(x.as_py().decode("utf-8", "replace"), allowed) for x in batch["text"]]
             spans = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in x] for x in found]
@@ -105,8 +131,8 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                  allow_list: tuple[str, ...] = ALLOWED) -> DataFrame:
     """Spans of secrets in every document, in code points, the end not included.
 
-    Kinds: assign, access and hex are known formats; entropy marks strings that look random
-    and that no pattern of ``allow_list`` matches. Null and empty texts have no spans; each
+    Kinds: assign, access and hex are known formats; entropy marks strings that look random,
+    outside of what a pattern of ``allow_list`` matches. Null and empty texts have no spans; each
     row is judged by itself, so repeated rows and ids do no harm.
 
     Returns doc_id and spans (kind, start, end), ordered by start and kind.
