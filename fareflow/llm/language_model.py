@@ -1,11 +1,15 @@
 """Scores of texts under a log-bilinear neural language model.
 
 The model predicts each token from the two before it. Its outputs are the most frequent
-words, the end of a text, and groups of all other words by their last letters; a word of a
-group then has its share of the group's tokens. Each task trains on its own texts by
-noise-contrastive estimation, and the parameters are averaged. For scoring, matrix products
-give the exact normaliser of every pair of context tokens, so log-probabilities of whole
-batches are sums of table entries.
+words, the end of a text, and groups of all other words by their last letters. Each task
+trains on its own texts by noise-contrastive estimation, and the parameters are averaged. For
+scoring, matrix products give the exact normaliser of every pair of context tokens, so
+log-probabilities of whole batches are sums of table entries.
+
+Within a group, a binary tree leads to each word that is frequent enough to learn about, and
+to one leaf for the rest. The context decides at each node by a log-bilinear score, so the
+probabilities sum to one without a normaliser. These words also have vectors of their own as
+contexts. Their number grows with the corpus.
 """
 
 from __future__ import annotations
@@ -33,6 +37,13 @@ SHARED_WORDS = 500_000
 DIMENSIONS, NOISE, BATCH, RATE = 16, 64, 8192, 0.1
 #: A task repeats its texts until it has made so many steps.
 LEAST_STEPS = 150
+#: Words of groups have parameters of their own from so many tokens on, or from the square root
+#: of all tokens times this share if that is more: the tree then grows slower than the corpus.
+OWN_LEAST, OWN_SHARE = 5, 0.01
+#: The trees learn in smaller steps, as each token touches few of their rows.
+TREE_BATCH = 1024
+#: Rows of the tree's parameters that travel together when tasks are averaged.
+SLICE_ROWS = 4096
 _END_KEY = np.uint64(0x5EED)
 
 
@@ -88,7 +99,9 @@ class Vocabulary:
     def __init__(self, counts: DataFrame):
         total = counts.agg(F.sum("n"), F.count("*")).first()
         self.tokens, self.distinct = total[0] or 0, total[1]
-        words = most_frequent(counts, SHARED_WORDS).toPandas().sort_values(["n", "key"], ascending=[False, True])
+        least = max(OWN_LEAST, OWN_SHARE * self.tokens ** 0.5)
+        limit = max(SHARED_WORDS, 2 * counts.where(F.col("n") >= least).count())
+        words = most_frequent(counts, limit).toPandas().sort_values(["n", "key"], ascending=[False, True])
         keys = words["key"].to_numpy(np.int64).view(np.uint64)
         self.index = HashIndex(keys)
         self.log_count = np.log10(words["n"].to_numpy(np.float64) + 0.5)
@@ -105,7 +118,14 @@ class Vocabulary:
         size -= np.bincount(listed["grp"], listed["n"], GROUPS)
         kinds -= np.bincount(listed["grp"], minlength=GROUPS)
         self.output_count[END + 1:] = size
-        self.log_group = np.log10(size + 0.5 * (kinds + 1))
+        own = np.flatnonzero((self.output[:-1] < 0) & (words["n"].to_numpy() >= least))
+        group, n = words["grp"].to_numpy()[own], words["n"].to_numpy(np.float64)[own]
+        rest = size - np.bincount(group, n, GROUPS) + 0.5 * (kinds - np.bincount(group, minlength=GROUPS) + 1)
+        self.log_rest = np.log10(rest)
+        #: Leaves of the tree: the rest of each group, then the words of their own.
+        self.leaf = np.full(len(keys) + 1, -1, np.int32)
+        self.leaf[own] = np.arange(len(own)) + GROUPS
+        self.paths, self.node_bias = tree(np.concatenate([np.arange(GROUPS), group]), np.concatenate([rest, n + 0.5]))
         self.log_all = np.log10(self.tokens + 0.5 * (self.distinct + 1))
 
     def outputs(self, found: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +134,38 @@ class Vocabulary:
         output = self.output[place]
         return np.where(output >= 0, output, found.groups + (END + 1)), place
 
+    def leaves(self, output: np.ndarray, place: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which tokens are in groups, and the leaf and the two context rows of each of these."""
+        leaf, grouped = self.leaf[place], np.flatnonzero(output > END)
+        seen = np.where(leaf >= 0, leaf + (OUTPUTS + 1 - GROUPS), output)
+        before, further = (x[grouped] + len(self.node_bias) for x in contexts(seen, bounds))
+        leaf = np.where(leaf >= 0, leaf, output - (END + 1))[grouped]
+        return grouped, leaf, before, further + (OUTPUTS + 1 + len(self.paths) - GROUPS)
+
+
+def tree(group: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Balanced binary trees over the leaves of each group.
+
+    Returns the nodes on the way to each leaf, negative where it turns left and 0 where there is
+    no choice, and each node's bias, by which leaves have their share of the group's weight.
+    """
+    order = np.lexsort((-weight, group))
+    size = np.bincount(group, minlength=GROUPS)
+    depth = np.ceil(np.log2(np.maximum(size, 1))).astype(int)
+    base = np.cumsum([0, *(1 << depth)])  # node 0 of the first group is never used
+    at = np.arange(len(group)) - np.repeat(np.cumsum(size) - size, size)
+    deep, start = np.repeat(depth, size), np.repeat(base[:-1], size)
+    paths, bias = np.zeros((len(group), max(1, depth.max())), np.int32), np.zeros(base[-1])
+    for level in range(depth.max()):
+        live = np.flatnonzero(deep > level)
+        node = start[live] + (1 << level) + (at[live] >> (deep[live] - level))
+        right = (at[live] >> (deep[live] - level - 1) & 1).astype(bool)
+        sides = [np.bincount(node[side], weight[order][live][side], len(bias)) for side in (~right, right)]
+        choice = (sides[0] > 0) & (sides[1] > 0)
+        bias[choice] = np.log(sides[1][choice] / sides[0][choice])
+        paths[order[live], level] = np.where(choice[node], np.where(right, node, -node), 0)
+    return paths, bias.astype(np.float32)
+
 
 def contexts(output: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The token before each one and the one before that; START before a text."""
@@ -194,6 +246,120 @@ class Trainer:
             value += np.float32(RATE) * gradient / np.sqrt(square)
 
 
+class WordTree:
+    """Log-bilinear choices at the nodes of the groups' trees, trained by AdaGrad.
+
+    The rows of ``values`` are the nodes (a vector and a bias), then the vectors of nearer and of
+    further context tokens.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.paths, nodes = vocabulary.paths, len(vocabulary.node_bias)
+        seen = OUTPUTS + 1 + len(self.paths) - GROUPS
+        self.values = np.zeros((nodes + 2 * seen, DIMENSIONS + 1), np.float32)
+        self.values[:nodes, -1] = vocabulary.node_bias
+        self.values[nodes:, :-1] = np.random.default_rng(17).normal(size=(2 * seen, DIMENSIONS)) * 0.3
+
+    def _choices(self, leaf: np.ndarray, before: np.ndarray, further: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Context vectors, nodes, their parameters, turns (1, -1 or 0) and scores for the turn taken."""
+        context = self.values[before] + self.values[further]
+        context[:, -1] = 1
+        path = self.paths[leaf]
+        node, turn = np.abs(path), np.sign(path).astype(np.float32)
+        vectors = self.values[node]
+        return context, node, vectors, turn, turn * np.matmul(vectors, context[:, :, None])[:, :, 0]
+
+    def log_probability(self, *rows: np.ndarray) -> np.ndarray:
+        """Natural log of each leaf's probability within its group."""
+        out = np.zeros(len(rows[0]))
+        for at in range(0, len(out), BATCH):
+            *_, turn, score = self._choices(*(x[at:at + BATCH] for x in rows))
+            out[at:at + BATCH] = -(np.logaddexp(0, -score) * np.abs(turn)).sum(1)
+        return out
+
+    def start_training(self) -> None:
+        self.squares = np.full_like(self.values, 0.1)
+        self.hits = np.zeros(len(self.values), np.float32)
+
+    def step(self, leaf: np.ndarray, before: np.ndarray, further: np.ndarray) -> None:
+        context, node, vectors, turn, score = self._choices(leaf, before, further)
+        slope = turn / (1 + np.exp(np.clip(score, -30, 30)))
+        back = np.matmul(slope[:, None, :], vectors)[:, 0]
+        back[:, -1] = 0
+        token, level = np.nonzero(turn)
+        self._move(node[token, level], slope[token, level][:, None] * context[token])
+        self._move(before, back)
+        self._move(further, back)
+
+    def _move(self, place: np.ndarray, gradient: np.ndarray) -> None:
+        if not len(place):
+            return
+        order = np.argsort(place, kind="stable")
+        first = np.flatnonzero(np.diff(place[order], prepend=-1))
+        rows, times = place[order[first]], np.diff(first, append=len(order)).astype(np.float32)
+        gradient = np.add.reduceat(gradient[order], first) / np.sqrt(times)[:, None]
+        self.squares[rows] += gradient ** 2
+        self.values[rows] += np.float32(RATE) * gradient / np.sqrt(self.squares[rows])
+        self.hits[rows] += times
+
+    def slices(self) -> Iterator[pa.RecordBatch]:
+        """The parameters times their hits, and the hits, in slices of rows."""
+        for part, at in enumerate(range(0, len(self.values), SLICE_ROWS)):
+            hits = self.hits[at:at + SLICE_ROWS, None].astype(np.float64)
+            value = np.hstack([self.values[at:at + SLICE_ROWS] * hits, hits])
+            yield pa.record_batch({"part": pa.array([part], pa.int32()), "value": pa.array([value.tobytes()], pa.binary())})
+
+
+def _train_tree(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parameters of the words' trees, trained on a partition."""
+    tree, random, steps, kept = WordTree(vocabulary), np.random.default_rng(19), 0, []
+    tree.start_training()
+
+    def learn(rows: np.ndarray) -> int:
+        rows = rows[:, random.permutation(rows.shape[1])]
+        for at in range(0, rows.shape[1], TREE_BATCH):
+            tree.step(*rows[:, at:at + TREE_BATCH])
+        return -(-rows.shape[1] // TREE_BATCH)
+
+    for batch in batches:
+        for block in blocks(batch["text"], lower=True):
+            found = tokens(block)
+            _, *rows = vocabulary.leaves(*vocabulary.outputs(found), found.bounds)
+            steps += learn(np.stack(rows))
+            if steps < LEAST_STEPS:
+                kept.append(np.stack(rows))
+    if steps:
+        while steps < LEAST_STEPS:
+            steps += learn(np.concatenate(kept, 1))
+        yield from tree.slices()
+
+
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean of each slice over the tasks, weighted by hits; rows without hits are not a number."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, value in zip(batch["part"].to_pylist(), batch["value"]):
+            value = np.frombuffer(value.as_py(), np.float64)
+            total[part] = total[part] + value if part in total else value
+    for part, value in total.items():
+        value = value.reshape(-1, DIMENSIONS + 2)
+        with np.errstate(invalid="ignore"):
+            mean = (value[:, :-1] / value[:, -1:]).astype(np.float32)
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), "value": pa.array([mean.tobytes()], pa.binary())})
+
+
+def train_word_tree(texts: DataFrame, vocabulary: Vocabulary) -> WordTree:
+    """Average of the tasks' trees, each row weighted by how often a task met it."""
+    shared, schema = texts.sparkSession.sparkContext.broadcast(vocabulary), "part int, value binary"
+    parts = texts.mapInArrow(lambda batches: _train_tree(shared.value, batches), schema)
+    out = WordTree(vocabulary)
+    for row in parts.repartition("part").mapInArrow(_averaged, schema).toLocalIterator():
+        mean = np.frombuffer(row["value"], np.float32).reshape(-1, DIMENSIONS + 1)
+        rows = out.values[row["part"] * SLICE_ROWS:][:len(mean)]
+        rows[...] = np.where(np.isnan(mean), rows, mean)
+    return out
+
+
 def _train(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parameters trained on a partition, times its tokens, and the number of tokens."""
     trainer, seen, steps, kept = Trainer(vocabulary.output_count), 0, 0, []
@@ -232,7 +398,7 @@ def train_language_model(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinea
     return model
 
 
-def _score(vocabulary: Vocabulary, tables: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(vocabulary: Vocabulary, tables: tuple, words: WordTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums of each text over the tokens with shared counts, and the keys of the others."""
     near, far, normaliser = tables
     for batch in batches:
@@ -242,9 +408,11 @@ def _score(vocabulary: Vocabulary, tables: tuple, batches: Iterator[pa.RecordBat
             output, place = vocabulary.outputs(found)
             before, further = contexts(output, found.bounds)
             model = (near[before, output] + far[further, output] - normaliser[before, further]) / np.log(10)
-            known, grouped = place >= 0, output > END
+            known = place >= 0
             count = np.where(known, np.append(vocabulary.log_count, 0.0)[place], 0.0)
-            model = model + np.where(grouped, count - vocabulary.log_group[np.maximum(output - END - 1, 0)], 0.0)
+            grouped, leaf, *pair = vocabulary.leaves(output, place, found.bounds)
+            rest = count[grouped] - vocabulary.log_rest[np.minimum(leaf, GROUPS - 1)]
+            model[grouped] += words.log_probability(leaf, *pair) / np.log(10) + np.where(leaf < GROUPS, rest, 0.0)
             add = lambda x: np.add.reduceat(x, found.bounds[:-1])  # each text has its end at least
             rare = np.concatenate([[0], np.cumsum(~known)])[found.bounds].astype(np.int32)
             yield pa.record_batch({
@@ -271,7 +439,8 @@ def language_model_scores(docs: DataFrame, id_column: str = "doc_id", text_colum
                          .groupBy("key").agg(F.max("grp").alias("grp"), F.sum("n").alias("n")),
                          run_folder(spark, "token-counts"))
     vocabulary = Vocabulary(counts)
-    shared = spark.sparkContext.broadcast((vocabulary, train_language_model(training, vocabulary).tables()))
+    shared = spark.sparkContext.broadcast((vocabulary, train_language_model(training, vocabulary).tables(),
+                                            train_word_tree(training, vocabulary)))
 
     sums = texts.mapInArrow(lambda batches: _score(*shared.value, batches),
                             "doc_id long, n_tokens long, n_known long, base_sum double, model_sum double, rare array<long>")

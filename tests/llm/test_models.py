@@ -2,13 +2,14 @@
 
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fareflow.llm import language_model, quality, toxicity
-from tests.llm.samples import ODD, documents, frame, prose, word
+from tests.llm.samples import ODD, by_id, documents, frame, prose, word
 
 
 def remainder(i):
@@ -87,6 +88,35 @@ def test_probabilities_of_the_next_token_sum_to_one():
         assert np.exp(near[a] + far[b] - normaliser[a, b]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_words_of_a_group_depend_on_the_context(spark):
+    """Words outside the most frequent ones follow one of two made-up languages with the same endings."""
+    draw, rows = random.Random(3), []
+    frequent = [f"common{i}" for i in range(language_model.FREQUENT)]
+    languages = [[f"{first}{i}xy" for i in range(100)] for first in "pq"]
+    for i in range(600):
+        rows.append((i, " ".join(draw.choices(languages[i % 2], k=60))))
+    rows += [(1000 + i, " ".join(frequent * 30)) for i in range(10)]
+    mixed = [(2000 + i, " ".join(draw.choice(languages[k % 2]) for k in range(60))) for i in range(100)]
+    held = [r for r in mixed if remainder(r[0]) == 1]
+    found = by_id(language_model.language_model_scores(frame(spark, rows + held)))
+    pure = np.mean([r["score"] for i, r in found.items() if r["held_out"] and i < 1000])
+    assert pure > np.mean([found[i]["score"] for i, _ in held]) + 6
+
+
+@pytest.mark.parametrize("words", [0, 1, 2, 300])
+def test_probabilities_within_a_group_sum_to_one(words):
+    draw = np.random.default_rng(5)
+    weight = np.concatenate([np.ones(language_model.GROUPS), draw.integers(1, 99, words)])
+    group = np.concatenate([np.arange(language_model.GROUPS), np.full(words, 7)])
+    paths, bias = language_model.tree(group, weight)
+    tree = language_model.WordTree(SimpleNamespace(paths=paths, node_bias=bias))
+    leaf = np.flatnonzero(group == 7)
+    rows = [np.full(len(leaf), len(bias) + k) for k in (3, 9)]
+    assert np.exp(tree.log_probability(leaf, *rows)) == pytest.approx(weight[leaf] / weight[leaf].sum(), rel=1e-4)
+    tree.values[:len(bias)] += draw.normal(size=(len(bias), tree.values.shape[1]))
+    assert np.exp(tree.log_probability(leaf, *rows)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_statistics_of_odd_texts():
     rows = quality.statistics(pa.array([b"", None, b"A a a", b" "], pa.binary()))
     assert np.isfinite(rows).all() and rows[0].tolist() == rows[1].tolist()
