@@ -1,48 +1,23 @@
 """Incremental table maintenance: watermarks and delete+insert upserts.
 
-Tables are parquet folders partitioned by pickup month ``yyyymm``. An upsert
-touches only the months its batch rows fall in: the matching partitions of the
-target are read (partition pruning), rows whose key occurs in the batch are
-removed with an anti join, the batch rows are added, and the result replaces just
-those partitions.
-
-The new contents are first written to a journal beside the table, one folder for each
-upsert, and copied over the old partitions only when they are complete. A run that stops
-before that leaves the table as it was. A run that stops while partitions are replaced
-leaves its journal entry, which the next upsert or ``recover`` applies again in full, so no
-month is lost.
+An upsert stores the batch once, as new folders of the table. Of the stored months only those
+that lose a row are written anew, without the rows that the batch replaces; months that merely
+gain rows are not even read in full. Nothing is visible before the new state is published (see
+``fareflow.sources.snapshots``), so a stopped run changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.session import cut_lineage
+from fareflow.sources.snapshots import PARTITION, Snapshot, month_partition, months_of
 
 EPOCH = dt.datetime(1970, 1, 1)
-PARTITION = "yyyymm"
-
-
-def month_partition(ts: Column) -> Column:
-    """Partition value yyyymm (int) of a timestamp."""
-    return F.date_format(ts, "yyyyMM").cast("int")
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds committed table data (any entry not starting with '_' or '.').
-
-    A dynamic partition overwrite commits partition folders without a success
-    marker at the table root, so the marker is not a usable test.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def watermark(target: DataFrame | None, column: str) -> dt.datetime:
@@ -72,67 +47,42 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(batch.select(*target.columns))
 
 
-def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], time_col: str) -> DataFrame:
-    """Apply ``batch`` to the month-partitioned table at ``path`` by delete+insert on ``keys``.
+@dataclass
+class Upsert:
+    """A draft of the tables after an upsert, with the rows that came and went."""
+
+    tables: Snapshot
+    added: DataFrame
+    removed: DataFrame
+
 
-    Only the months that batch rows fall in are read and rewritten; rows without a time
-    form a partition of their own. ``keys`` must contain ``time_col`` (the pickup time), so
-    rows sharing a key share a month. Returns the whole table after the write.
+def upsert(tables: Snapshot, table: str, batch: DataFrame, keys: list[str], time_col: str) -> Upsert:
+    """Apply ``batch`` to a table by delete+insert on ``keys`` (see ``delete_insert``).
+
+    ``keys`` must contain ``time_col``, so that rows sharing a key share a month; rows without
+    a time form a partition of their own, and as null keys match nothing, they all stay.
+    """
+    part = tables.write(batch.withColumn(PARTITION, month_partition(F.col(time_col))), table)
+    added = tables.rows_of(part)
+    if not tables.has(table):
+        return Upsert(tables.with_parts(part), added, added.limit(0))
+    batch_keys = cut_lineage(added.select(*keys).distinct())
+    stored = tables.read(table, months_of(added))
+    losing = months_of(stored.select(*keys, PARTITION).join(batch_keys, keys, "left_semi"))
+    stored = tables.read(table, losing)
+    kept = tables.write(stored.join(batch_keys, keys, "left_anti").select(*stored.columns), table, losing)
+    return Upsert(tables.with_parts(kept, part), added, stored.join(batch_keys, keys, "left_semi").select(*stored.columns))
+
+
+def replace_files(tables: Snapshot, table: str, files: list[str], rows: DataFrame, time_col: str) -> Upsert:
+    """Put ``rows`` in the place of all rows that came from ``files`` (column file_name).
+
+    Rows of other files stay, whatever their keys. The months that lose rows are found on the
+    file_name column alone.
     """
-    recover(spark, path)
-    staged = batch.withColumn(PARTITION, month_partition(F.col(time_col)))
-    if table_exists(spark, path):
-        # The months a batch touches are a short list (bounded by the calendar span of
-        # the batch); filtering on it prunes the target to those partition folders.
-        months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
-        if not months:
-            return spark.read.parquet(path)
-        touched = F.col(PARTITION).isin([m for m in months if m is not None])
-        if None in months:
-            touched = touched | F.col(PARTITION).isNull()
-        target = spark.read.parquet(path).where(touched)
-        staged = delete_insert(target, staged.select(*target.columns), keys)
-    entry = f"{_journal(path)}/{uuid.uuid4().hex}"
-    staged.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(entry)
-    _apply(spark, entry, path)
-    _delete(spark, entry)
-    return spark.read.parquet(path)
-
-
-def recover(spark: SparkSession, path: str) -> None:
-    """Finish the upsert of a run that stopped while it replaced partitions of ``path``."""
-    for entry in _children(spark, _journal(path)):
-        names = {child.rsplit("/", 1)[-1] for child in _children(spark, entry)}
-        if "_SUCCESS" in names and "_APPLIED" not in names:
-            _apply(spark, entry, path)
-
-
-def _journal(path: str) -> str:
-    return f"{path.rstrip('/')}_journal"
-
-
-def _apply(spark: SparkSession, entry: str, path: str) -> None:
-    """Replace the partitions that a complete journal entry holds, then mark it as applied."""
-    rows = spark.read.parquet(entry)
-    if not rows.isEmpty():
-        (rows.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(path))
-    files, at = _files(spark, f"{entry}/_APPLIED")
-    files.create(at).close()
-
-
-def _files(spark: SparkSession, path: str):
-    """Hadoop file system and path object of ``path``."""
-    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    files, at = _files(spark, path)
-    return [str(s.getPath().toString()) for s in files.listStatus(at)] if files.exists(at) else []
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a journal entry that the same run has made."""
-    files, at = _files(spark, path)
-    files.delete(at, True)
+    part = tables.write(rows.withColumn(PARTITION, month_partition(F.col(time_col))), table)
+    ours = F.coalesce(F.col("file_name").isin(files), F.lit(False))
+    losing = months_of(tables.read(table).where(ours))
+    stored = tables.read(table, losing)
+    kept = tables.write(stored.where(~ours), table, losing)
+    return Upsert(tables.with_parts(kept, part), tables.rows_of(part), stored.where(ours))

@@ -174,11 +174,12 @@ GROUP BY source_file HAVING COUNT(passenger_count) / COUNT(*) < 0.98 OR COUNT(pa
 """
 
 
-def check_recency(spark: SparkSession, data_dir: str, now=None, interval: str = "2 days") -> DataFrame:
-    """Services whose newest pickup is older than ``now`` minus ``interval`` (now: run time)."""
+def check_recency(spark: SparkSession, data_dir: str, now=None, interval: str = "2 days",
+                  ignore_time: bool = False) -> DataFrame:
+    """Services whose newest pickup is older than ``now`` minus ``interval`` (now: run time); see ``recency``."""
     rels = {"yellow": read_landed(spark, data_dir, "yellow").select(F.col("tpep_pickup_datetime").alias("p")),
             "green": read_landed(spark, data_dir, "green").select(F.col("lpep_pickup_datetime").alias("p"))}
-    return Q.recency(rels, "p", interval, now=now, name_column="service")
+    return Q.recency(rels, "p", interval, now, ignore_time, name_column="service")
 
 
 RECENCY_SQL = """

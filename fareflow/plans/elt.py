@@ -1,64 +1,43 @@
-"""Monthly ELT: ingest pending files, stage and unify incrementally, rebuild the marts.
-
-The tables of one deployment live under a warehouse folder (``Warehouse``). A run
-is set-based: every pending monthly file in the requested range is handled by the
-same jobs at once, never one month per loop iteration.
-
-Order of effects, which makes a stopped run resumable by running it again:
-1. batch rows of pending files are appended, then the files are added to the
-   ledger (a file in the ledger is never loaded again);
-2. staging takes batch rows newer than the staging table's ingest watermark and
-   applies them by delete+insert on (pickup_datetime, dropoff_location_id);
-3. unified trips take staged rows newer than their load watermark and apply them
-   by delete+insert on (pickup_datetime, dropoff_location_id, service_type);
-4. the three marts are rebuilt from the unified table.
-Steps 2-4 are idempotent, so repeating them after a stop changes nothing.
+"""Monthly ELT: ingest pending files, stage and unify incrementally, bring the marts up to date.
+
+The tables of one deployment live under a warehouse folder. A run is set-based: every pending
+monthly file in the requested range is handled by the same jobs at once, never one month per
+loop iteration.
+
+1. Batch rows of pending files are appended, and the files are added to the ledger.
+2. Staging takes batch rows newer than the staging table's ingest watermark and applies them by
+   delete+insert on (pickup_datetime, dropoff_location_id).
+3. Unified trips take staged rows newer than their load watermark and apply them by
+   delete+insert on (pickup_datetime, dropoff_location_id, service_type).
+4. The three marts follow from the trips that steps 3 added and replaced.
+
+Each step turns a state of the tables into a draft of the next one. The last draft is published
+at once, so readers never see some tables ahead of others, and a stopped run changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow import schemas
-from fareflow.operators.incremental import newer_than, table_exists, upsert_partitions, watermark
-from fareflow.plans import trips
-from fareflow.session import run_folder, timestamp_literal, write_table
+from fareflow.operators.incremental import Upsert, newer_than, replace_files, upsert, watermark
+from fareflow.plans import marts, trips
+from fareflow.session import run_folder, timestamp_literal
 from fareflow.sources import ingest
+from fareflow.sources.snapshots import Snapshot, latest
 from fareflow.sources.tables import read_landed, read_ledger, read_zones
 
 STAGING_KEYS = ["pickup_datetime", "dropoff_location_id"]
 UNIFIED_KEYS = ["pickup_datetime", "dropoff_location_id", "service_type"]
+SERVICES = ("yellow", "green")
+UNIFIED = "stg_all_trips"
 
 
-@dataclass
-class Warehouse:
-    """Table folders of one deployment under ``root``."""
-
-    root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    @property
-    def ledger(self) -> str:
-        return self.path("ingest_ledger")
-
-    def batch(self, service: str) -> str:
-        return self.path(f"{service}_tripdata_batch")
-
-    def staged(self, service: str) -> str:
-        return self.path(f"stg_{service}_trips")
-
-    @property
-    def unified(self) -> str:
-        return self.path("stg_all_trips")
-
-    def mart(self, name: str) -> str:
-        return self.path(name)
+def staged_table(service: str) -> str:
+    return f"stg_{service}_trips"
 
 
 def now_utc() -> dt.datetime:
@@ -70,87 +49,86 @@ def file_month(file_name) -> F.Column:
     return F.regexp_extract(file_name, r"(\d{4}-\d{2})", 1)
 
 
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if table_exists(spark, path) else None
-
-
-def seed_ledger(spark: SparkSession, wh: Warehouse, ledger: DataFrame) -> None:
+def with_ledger(tables: Snapshot, ledger: DataFrame) -> Snapshot:
     """Start the warehouse ledger from an existing ledger of loaded files."""
-    ledger.select(*schemas.LEDGER.fieldNames()).write.mode("overwrite").parquet(wh.ledger)
+    return tables.with_parts(tables.write(ledger.select(*schemas.LEDGER.fieldNames()), ingest.LEDGER, None))
 
 
-def ingest_files(spark: SparkSession, wh: Warehouse, landed: DataFrame, service: str, run_time: dt.datetime,
+def ingest_files(tables: Snapshot, landed: DataFrame, service: str, run_time: dt.datetime,
                  first_month: str | None = None, last_month: str | None = None) -> ingest.IngestResult:
     """Append every pending landed file of ``service`` (optionally within a month range)."""
-    if first_month or last_month:
-        month = file_month(F.col("source_file"))
-        if first_month:
-            landed = landed.where(month >= first_month)
-        if last_month:
-            landed = landed.where(month <= last_month)
-    ledger = spark.read.schema(schemas.LEDGER).parquet(wh.ledger) if table_exists(spark, wh.ledger) \
-        else spark.createDataFrame([], schemas.LEDGER)
-    return ingest.ingest_pending_files(landed, ledger, service, wh.batch(service), wh.ledger, run_time)
-
-
-def stage_increment(spark: SparkSession, wh: Warehouse, service: str, run_time: dt.datetime) -> DataFrame:
+    month = file_month(F.col("source_file"))
+    if first_month:
+        landed = landed.where(month >= first_month)
+    if last_month:
+        landed = landed.where(month <= last_month)
+    return ingest.ingest_pending_files(tables, landed, service, run_time)
+
+
+def _fresh(rows: DataFrame, column: str, target: Snapshot, table: str, run_time: dt.datetime) -> DataFrame:
+    """Rows newer than the watermark of a table, which the run time must have passed."""
+    mark = watermark(target.read(table) if target.has(table) else None, column)
+    if run_time < mark:
+        raise ValueError(f"run time {run_time} lies before the last load of {table} ({mark}); its rows would never be taken up")
+    return newer_than(rows, column, mark)
+
+
+def stage_increment(tables: Snapshot, service: str, run_time: dt.datetime) -> Upsert:
     """Apply batch rows newer than the staging watermark to the staging table."""
-    target = read_table_or_none(spark, wh.staged(service))
-    mark = watermark(target, "ingest_time")
-    batch = ingest.read_batch(spark, wh.batch(service), service)
-    fresh = newer_than(batch, "ingest_time", mark)
+    fresh = _fresh(ingest.read_batch(tables, service), "ingest_time", tables, staged_table(service), run_time)
     staged = trips.stage_batch(fresh, service, timestamp_literal(run_time))
-    return upsert_partitions(spark, wh.staged(service), staged, STAGING_KEYS, "pickup_datetime")
+    return upsert(tables, staged_table(service), staged, STAGING_KEYS, "pickup_datetime")
 
 
-def unify_increment(spark: SparkSession, wh: Warehouse, zones: DataFrame, run_time: dt.datetime) -> DataFrame:
+def unify_increment(tables: Snapshot, zones: DataFrame, run_time: dt.datetime) -> Upsert:
     """Apply staged rows newer than the unified load watermark to the unified table."""
-    target = read_table_or_none(spark, wh.unified)
-    mark = watermark(target, "dbt_loaded_at")
     cols = {"green": trips.STAGED_GREEN_COLUMNS, "yellow": trips.STAGED_YELLOW_COLUMNS}
-    staged = {s: newer_than(spark.read.parquet(wh.staged(s)).select(*cols[s]), "dbt_loaded_at", mark)
-              for s in ("green", "yellow")}
-    unified = trips.unify(staged["green"], staged["yellow"], zones) \
-        .withColumn("dbt_loaded_at", timestamp_literal(run_time))
-    return upsert_partitions(spark, wh.unified, unified, UNIFIED_KEYS, "pickup_datetime")
-
-
-def rebuild_marts(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
-    """Overwrite the daily, hourly-demand and network marts from the unified table."""
-    unified = spark.read.parquet(wh.unified).select(*trips.UNIFIED_COLUMNS)
-    return {
-        "mart_daily_taxi_performance": write_table(trips.daily_performance(unified),
-                                                   wh.mart("mart_daily_taxi_performance")),
-        "mart_demand_prediction": write_table(trips.hourly_demand(unified), wh.mart("mart_demand_prediction")),
-        "trip_location_network_metrics": write_table(trips.location_network(unified),
-                                                     wh.mart("trip_location_network_metrics")),
-    }
-
-
-def catch_up(spark: SparkSession, wh: Warehouse, landed: dict[str, DataFrame], zones: DataFrame,
-             first_month: str | None, last_month: str | None, run_time: dt.datetime | None = None) -> DataFrame:
-    """One catch-up run over a month range; returns the rebuilt daily mart."""
+    staged = {s: _fresh(tables.read(staged_table(s)).select(*cols[s]), "dbt_loaded_at", tables, UNIFIED, run_time) for s in SERVICES}
+    unified = trips.unify(staged["green"], staged["yellow"], zones).withColumn("dbt_loaded_at", timestamp_literal(run_time))
+    return upsert(tables, UNIFIED, unified, UNIFIED_KEYS, "pickup_datetime")
+
+
+def catch_up(tables: Snapshot, landed: dict[str, DataFrame], zones: DataFrame, first_month: str | None = None,
+             last_month: str | None = None, run_time: dt.datetime | None = None) -> Snapshot:
+    """One catch-up run over a month range; publishes and returns the new state of all tables."""
+    run_time = run_time or now_utc()
+    for service in SERVICES:
+        tables = ingest_files(tables, landed[service], service, run_time, first_month, last_month).tables
+        tables = stage_increment(tables, service, run_time).tables
+    change = unify_increment(tables, zones, run_time)
+    return marts.refresh(change.tables, change.added, change.removed).publish()
+
+
+def reload_files(tables: Snapshot, corrected: dict[str, DataFrame], files: list[str], zones: DataFrame,
+                 run_time: dt.datetime | None = None) -> Snapshot:
+    """Replace what came from ``files`` by the rows that their publisher has issued in their place.
+
+    ``corrected`` has the new landed rows by service. The file name alone decides: late pickups
+    of the month before go too, and rows of other files stay even where trip keys are equal.
+    Batch, staging and unified tables and the marts change together; publishes and returns the
+    new state. Running it again with the same rows changes nothing.
+    """
     run_time = run_time or now_utc()
-    for service in ("yellow", "green"):
-        ingest_files(spark, wh, landed[service], service, run_time, first_month, last_month)
-    for service in ("yellow", "green"):
-        if table_exists(spark, wh.batch(service)):
-            stage_increment(spark, wh, service, run_time)
-    unify_increment(spark, wh, zones, run_time)
-    return rebuild_marts(spark, wh)["mart_daily_taxi_performance"]
+    staged = {}
+    for service in SERVICES:
+        aligned, _ = ingest.align_to_batch(corrected[service], service, run_time)
+        batch = replace_files(tables, ingest.batch_table(service), files, aligned, schemas.SERVICES[service][2])
+        rows = trips.stage_batch(batch.added, service, timestamp_literal(run_time))
+        change = replace_files(batch.tables, staged_table(service), files, rows, "pickup_datetime")
+        listed = change.tables.write(ingest.ledger_entries(batch.added, service), ingest.LEDGER)
+        tables, staged[service] = change.tables.with_parts(listed), change.added.select(*rows.columns)
+    unified = trips.unify(staged["green"], staged["yellow"], zones).withColumn("dbt_loaded_at", timestamp_literal(run_time))
+    change = replace_files(tables, UNIFIED, files, unified, "pickup_datetime")
+    return marts.refresh(change.tables, change.added, change.removed).publish()
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
 def _ingest_job(spark: SparkSession, data_dir: str, service: str, run_time) -> DataFrame:
-    wh = Warehouse(run_folder(spark, f"ingest_{service}"))
-    seed_ledger(spark, wh, read_ledger(spark, data_dir))
-    run_time = run_time or now_utc()
-    result = ingest_files(spark, wh, read_landed(spark, data_dir, service), service, run_time)
-    if not table_exists(spark, result.batch_path):
-        return spark.createDataFrame([], schemas.SERVICES[service][1])
-    return ingest.read_batch(spark, result.batch_path, service)
+    tables = with_ledger(latest(spark, run_folder(spark, f"ingest_{service}")), read_ledger(spark, data_dir))
+    result = ingest_files(tables, read_landed(spark, data_dir, service), service, run_time or now_utc())
+    return ingest.read_batch(result.tables.publish(), service)
 
 
 def ingest_yellow_trip_files(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
@@ -180,20 +158,23 @@ def resume_report(landed: dict[str, DataFrame], ledger_before: DataFrame, append
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
     """Restart the ingest of both services from the ledger a stopped run left; report per file."""
-    wh = Warehouse(run_folder(spark, "resume_ingest"))
     ledger_before = read_ledger(spark, data_dir)
-    seed_ledger(spark, wh, ledger_before)
-    run_time = run_time or now_utc()
-    landed = {s: read_landed(spark, data_dir, s) for s in ("yellow", "green")}
-    appended = [ingest_files(spark, wh, df, service, run_time).appended for service, df in landed.items()]
+    tables = with_ledger(latest(spark, run_folder(spark, "resume_ingest")), ledger_before)
+    landed = {s: read_landed(spark, data_dir, s) for s in SERVICES}
+    appended = []
+    for service, rows in landed.items():
+        result = ingest_files(tables, rows, service, run_time or now_utc())
+        tables, appended = result.tables, [*appended, result.appended]
+    tables.publish()
     return resume_report(landed, ledger_before, appended[0].unionByName(appended[1]))
 
 
-def monthly_catch_up(spark: SparkSession, wh: Warehouse, data_dir: str, first_month: str, last_month: str,
+def monthly_catch_up(spark: SparkSession, root: str, data_dir: str, first_month: str, last_month: str,
                      run_time=None) -> DataFrame:
-    """Catch-up run over the landed tables of ``data_dir`` into the warehouse ``wh``."""
-    landed = {s: read_landed(spark, data_dir, s) for s in ("yellow", "green")}
-    return catch_up(spark, wh, landed, read_zones(spark, data_dir), first_month, last_month, run_time)
+    """Catch-up run over the landed tables of ``data_dir`` into the warehouse at ``root``; returns the daily mart."""
+    landed = {s: read_landed(spark, data_dir, s) for s in SERVICES}
+    tables = catch_up(latest(spark, root), landed, read_zones(spark, data_dir), first_month, last_month, run_time)
+    return marts.read(tables, "mart_daily_taxi_performance")
 
 
 # ---------------------------------------------------------------- equivalent SQL (DuckDB), used to check the jobs

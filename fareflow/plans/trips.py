@@ -189,14 +189,17 @@ def hourly_demand(unified: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_trips")))
 
 
+def travelled(unified: DataFrame) -> DataFrame:
+    """Trips with distance > 0 and total_amount >= 0; nulls fail."""
+    return unified.where((F.col("trip_distance") > 0) & (F.col("total_amount") >= 0))
+
+
 def location_network(unified: DataFrame) -> DataFrame:
     """Per (pickup zone, dropoff zone): trips, mean distance, total amount, mean minutes.
 
-    Rows need distance > 0 and total_amount >= 0. Values are rounded half-to-even
-    to two decimals.
+    Only ``travelled`` trips count. Values are rounded half-to-even to two decimals.
     """
-    kept = unified.where((F.col("trip_distance") > 0) & (F.col("total_amount") >= 0))
-    return (kept.groupBy(F.col("pickup_zone").alias("source_location"),
+    return (travelled(unified).groupBy(F.col("pickup_zone").alias("source_location"),
                          F.col("dropoff_zone").alias("target_location"))
             .agg(F.count(F.lit(1)).alias("trip_count"),
                  F.bround(F.avg(F.col("trip_distance").cast("double")), 2).alias("avg_distance"),

@@ -4,9 +4,9 @@ A landed file is identified by its ``source_file`` name. A file is pending when
 ledger of loaded files does not list that exact name. Pending rows are aligned to
 the batch schema (cast, timestamps cut to whole seconds, absent columns as typed
 nulls, extra columns dropped), stamped with the file name and the run time and
-appended to a batch table partitioned by pickup month ``yyyymm``. The ledger gets
-the loaded names only after the rows are written, so a stopped run is resumed by
-simply running again: files it committed are skipped, the rest load.
+appended to a batch table partitioned by pickup month ``yyyymm``. The rows and the ledger
+entries of a run become visible together, so a stopped run is resumed by simply
+running again: no file is ever loaded in part, or twice.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from fareflow import schemas
 from fareflow.functions.calendar import whole_seconds
-from fareflow.session import broadcast_if_small, cut_lineage, timestamp_literal
+from fareflow.session import broadcast_if_small, timestamp_literal
+from fareflow.sources.snapshots import PARTITION, Snapshot, month_partition
 
 log = logging.getLogger(__name__)
 
@@ -82,24 +83,6 @@ def pending_rows(landed: DataFrame, ledger: DataFrame) -> DataFrame:
     return landed.join(loaded, "source_file", "left_anti")
 
 
-def with_pickup_month(batch: DataFrame, pickup_col: str) -> DataFrame:
-    """Add the partition column ``yyyymm`` (int) from the pickup timestamp."""
-    return batch.withColumn("yyyymm", F.date_format(pickup_col, "yyyyMM").cast("int"))
-
-
-def write_batch(batch: DataFrame, service: str, path: str, mode: str = "append") -> None:
-    """Append batch rows to a table partitioned by pickup month.
-
-    Rows are sorted inside each task by month, pickup time and dropoff zone, so a
-    task writes one file per month it holds and row-group statistics on pickup time
-    stay tight; no shuffle is needed to do so.
-    """
-    _, _, pickup, _ = schemas.SERVICES[service]
-    (with_pickup_month(batch, pickup)
-     .sortWithinPartitions("yyyymm", pickup, "DOLocationID")
-     .write.mode(mode).partitionBy("yyyymm").parquet(path))
-
-
 def ledger_entries(batch: DataFrame, service: str) -> DataFrame:
     """Ledger rows for the files in ``batch``: file_name, dataset_type, ingest_time."""
     return (batch.groupBy("file_name").agg(F.max("ingest_time").alias("ingest_time"))
@@ -111,52 +94,54 @@ def dataset_type_of(file_name: Column) -> Column:
     return F.substring_index(file_name, "_", 1)
 
 
+#: Table of the files that have been loaded.
+LEDGER = "ingest_ledger"
+
+
+def batch_table(service: str) -> str:
+    return f"{service}_tripdata_batch"
+
+
+def read_ledger_table(tables: Snapshot) -> DataFrame:
+    """Ledger of a warehouse; without rows as long as nothing has been loaded."""
+    return tables.read(LEDGER) if tables.has(LEDGER) else tables.spark.createDataFrame([], schemas.LEDGER)
+
+
 @dataclass
 class IngestResult:
-    batch_path: str
-    ledger_path: str
+    """A draft of the tables after an ingest, and the rows that it appended by file_name."""
+
+    tables: Snapshot
     alignment: Alignment
-    #: Rows this run appended, by file_name.
     appended: DataFrame
 
 
-def ingest_pending_files(landed: DataFrame, ledger: DataFrame, service: str, batch_path: str,
-                         ledger_path: str, run_time=None) -> IngestResult:
-    """Load every pending landed file of ``service`` once; then record it in the ledger.
+def append_batch(tables: Snapshot, aligned: DataFrame, service: str) -> tuple[Snapshot, DataFrame]:
+    """Add batch rows and the ledger entries of their files; returns the draft and the stored rows.
 
-    ``ledger_path`` is the ledger table the run appends to; ``ledger`` is its state
-    before the run. The batch write commits before the ledger append. A stop in
-    between is covered too: file names already present in the batch table count as
-    loaded (one dictionary-encoded column is scanned for them), so a committed
-    file is never appended twice, and the next run lists it in the ledger.
+    Rows are sorted inside each task by month, pickup time and dropoff zone, so row-group
+    statistics on pickup time stay tight; no shuffle is needed to do so.
     """
-    if run_time is None:
-        run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    spark = landed.sparkSession
-    listed = cut_lineage(ledger.select("file_name").distinct())
-    present = listed.limit(0)
-    if _exists(spark, batch_path):
-        present = cut_lineage(read_batch(spark, batch_path, service).select("file_name").distinct())
-    aligned, report = align_to_batch(pending_rows(landed, listed.unionByName(present)), service, run_time)
-    if report.missing or report.dropped:
-        log.warning("%s files: columns filled with nulls: %s; dropped: %s", service, report.missing, report.dropped)
-    write_batch(aligned, service, batch_path)
-    stored = read_batch(spark, batch_path, service)
-    appended = cut_lineage(stored.join(broadcast_if_small(present), "file_name", "left_anti")
-                           .groupBy("file_name").agg(F.count("*").alias("rows")))
-    unlisted = stored.join(broadcast_if_small(listed), "file_name", "left_anti")
-    ledger_entries(unlisted, service).write.mode("append").parquet(ledger_path)
-    return IngestResult(batch_path, ledger_path, report, appended)
+    pickup = schemas.SERVICES[service][2]
+    placed = aligned.withColumn(PARTITION, month_partition(F.col(pickup)))
+    part = tables.write(placed.sortWithinPartitions(PARTITION, pickup, "DOLocationID"), batch_table(service), gather=False)
+    stored = tables.rows_of(part)
+    listed = tables.write(ledger_entries(stored, service), LEDGER)
+    return tables.with_parts(part, listed), stored
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+def ingest_pending_files(tables: Snapshot, landed: DataFrame, service: str, run_time: dt.datetime) -> IngestResult:
+    """Load every landed file of ``service`` that the ledger lacks, and list it there."""
+    aligned, report = align_to_batch(pending_rows(landed, read_ledger_table(tables)), service, run_time)
+    if report.missing or report.dropped:
+        log.warning("%s files: columns filled with nulls: %s; dropped: %s", service, report.missing, report.dropped)
+    tables, stored = append_batch(tables, aligned, service)
+    return IngestResult(tables, report, stored.groupBy("file_name").agg(F.count("*").alias("rows")))
 
 
-def read_batch(spark, path: str, service: str) -> DataFrame:
+def read_batch(tables: Snapshot, service: str) -> DataFrame:
     """Batch table rows in batch column order (the partition column is left out)."""
     batch = schemas.SERVICES[service][1]
-    return spark.read.schema(T.StructType(batch.fields + [T.StructField("yyyymm", T.IntegerType())])) \
-        .parquet(path).select(*batch.fieldNames())
+    if not tables.has(batch_table(service)):
+        return tables.spark.createDataFrame([], batch)
+    return tables.read(batch_table(service)).select(*batch.fieldNames())

@@ -67,11 +67,6 @@ def months_between(first: str, last: str) -> list[str]:
     return out
 
 
-def monthly_paths(landing: str, service: str, first: str, last: str) -> list[str]:
-    """Paths of the monthly files of a month range, for one multi-path read."""
-    return [f"{landing.rstrip('/')}/{monthly_file_name(service, m)}" for m in months_between(first, last)]
-
-
 def read_zone_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Zone lookup from its CSV seed (with header), locationid typed as int.
 

@@ -1,8 +1,9 @@
 """Streaming hourly pickup counts per pickup zone with a late-data cut-off.
 
-A row is dropped when, as its micro-batch arrives, its pickup is older than the
-newest pickup of all earlier micro-batches minus the delay; every other row is
-counted in its tumbling one-hour window; a window is emitted with its final count
+A pickup after the end of the month in its file's name is a clock error: it is not counted and
+does not move the cut-off. Any other row is dropped when, as its micro-batch arrives,
+its pickup is older than the newest pickup of all earlier micro-batches minus the
+delay; the rest are counted, each in its tumbling one-hour window; a window is emitted with its final count
 in the micro-batch whose data moves the cut-off past the window's end.
 
 Spark's built-in watermark filters late rows against the watermark of the batch
@@ -22,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators.incremental import table_exists
+from fareflow.sources.snapshots import children
 
 
 def windowed_counts(rows: DataFrame, ts: str, zone: str) -> DataFrame:
@@ -31,8 +32,15 @@ def windowed_counts(rows: DataFrame, ts: str, zone: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_trips")))
 
 
+def without_clock_errors(rows: DataFrame, ts: str, file_name: str = "source_file") -> DataFrame:
+    """Rows whose time is not after the month in their file's name; a name without one sets no limit."""
+    month = F.regexp_extract(F.col(file_name), r"_([0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet$", 1)
+    end = F.add_months(F.to_date(F.concat(F.when(month != "", month), F.lit("-01"))), 1).cast("timestamp")
+    return rows.where(F.coalesce(F.col(ts) < end, F.lit(True)))
+
+
 def _max_before(spark: SparkSession, progress: str, batch_id: int) -> dt.datetime | None:
-    if not table_exists(spark, progress):
+    if not children(spark, progress):
         return None
     return (spark.read.parquet(progress).where(F.col("batch_id") < batch_id)
             .agg(F.max("max_ts")).first()[0])
@@ -57,7 +65,7 @@ def start_hourly_counts(stream: DataFrame, sink: str, checkpoint: str, ts: str =
          .parquet(path))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, batch = batch.sparkSession, without_clock_errors(batch, ts)
         newest = _max_before(spark, progress_path, batch_id)
         kept = batch if newest is None else batch.where(F.col(ts) >= F.lit(newest - delay))
         counts = (windowed_counts(kept, ts, zone).withColumn("window_day", F.to_date("window_start"))
@@ -79,8 +87,9 @@ def start_hourly_counts(stream: DataFrame, sink: str, checkpoint: str, ts: str =
         closing = spark.read.parquet(counts_path).where(
             (F.col("window_start") <= F.lit(last_start)) & (F.col("batch_id") <= batch_id))
         if first_start is not None:
+            # The day only prunes folders; one day less leaves room for the time zone of the driver's machine.
             closing = closing.where((F.col("window_start") > F.lit(first_start))
-                                    & (F.col("window_day") >= F.lit(first_start.date())))
+                                    & (F.col("window_day") >= F.lit(first_start.date() - dt.timedelta(days=1))))
         emitted = (closing.groupBy("window_start", zone).agg(F.sum("total_trips").cast("long").alias("total_trips"))
                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
         overwrite(emitted, emitted_path, "batch_id")

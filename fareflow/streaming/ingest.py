@@ -44,4 +44,4 @@ def run_ingest_stream(spark: SparkSession, landing: str, ledger: DataFrame, serv
     """Process all available landed files, stop, and return the batch table."""
     query = start_ingest_stream(spark, landing, ledger, service, batch_path, checkpoint, files_per_batch)
     query.awaitTermination()
-    return ingest.read_batch(spark, batch_path, service)
+    return spark.read.parquet(batch_path).select(*schemas.SERVICES[service][1].fieldNames())

@@ -78,7 +78,6 @@ def test_monthly_names_and_required_columns(spark):
     from fareflow.sources import tables
     assert tables.monthly_file_name("green", "2025-03") == "green_tripdata_2025-03.parquet"
     assert tables.months_between("2024-11", "2025-02") == ["2024-11", "2024-12", "2025-01", "2025-02"]
-    assert tables.monthly_paths("/land/", "yellow", "2025-01", "2025-01") == ["/land/yellow_tripdata_2025-01.parquet"]
     df = spark.createDataFrame([(1, "x")], "a int, b string")
     assert tables.require_columns(df, ["a"]) is df
     with pytest.raises(ValueError):
