@@ -81,6 +81,8 @@ def replace_files(tables: Snapshot, table: str, files: list[str], rows: DataFram
     file_name column alone.
     """
     part = tables.write(rows.withColumn(PARTITION, month_partition(F.col(time_col))), table)
+    if not tables.has(table):
+        return Upsert(tables.with_parts(part), tables.rows_of(part), tables.rows_of(part).limit(0))
     ours = F.coalesce(F.col("file_name").isin(files), F.lit(False))
     losing = months_of(tables.read(table).where(ours))
     stored = tables.read(table, losing)

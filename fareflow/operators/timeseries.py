@@ -1,23 +1,18 @@
 """Hourly time-series operators on long frames keyed by group columns.
 
-A series is a set of rows (group keys..., ts, value). Grid densification, lags and
-rolling means are DataFrame expressions. The two exponential smoothers are
-recurrences over a group's rows in time order; window functions cannot express a
-general recurrence, so each group's series goes through one vectorised pandas call
-(``applyInPandas``). A group's series is bounded by the hours of the requested
-range, not by the number of trips, so the per-group frame stays small at any
-data volume.
+A series is a set of rows (group keys..., ts, value). All operators are DataFrame
+expressions. The two exponential smoothers are recurrences in time order, of which each
+step is a linear map of the level before. Such maps combine: running products and sums
+give the levels within a month from any start, and a short fold over the months of a
+group gives their starts (``linear_scan``).
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fareflow.session import broadcast_if_small
 
@@ -58,38 +53,52 @@ def densify(observed: DataFrame, keys: list[str], ts: str, value: str, out: str
     return seg.select(*keys, F.col("_hour").alias(ts), cell.alias(out))
 
 
-def ewma_levels_pandas(pdf: pd.DataFrame, ts: str, value: str, alpha: float) -> pd.DataFrame:
-    """Smoothed level after each observation of one group (observed rows only).
+def linear_scan(rows: DataFrame, keys: list[str], ts: str, maps: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Add the level of each recurrence ``level = factor * previous level + term`` to the rows.
 
-    y1 = x1; yn = (w*y(n-1) + a*xn) / (w + a) with w = (1 - a) ** gap (gap in hours).
+    ``maps`` has factor (above 0) and term (0 or more) by output column. Rows are unique per
+    (keys, ts); a group starts at level 0. No value is ever negative, so the running sums lose
+    no precision, and within a month the products stay far from the limits of a double.
     """
-    pdf = pdf.sort_values(ts)
-    hours = pdf[ts].to_numpy().astype("datetime64[h]").astype("int64")
-    x = pdf[value].to_numpy(dtype="float64")
-    levels = np.empty(len(x))
-    level = 0.0
-    for i in range(len(x)):
-        if i == 0:
-            level = x[0]
-        else:
-            w = (1.0 - alpha) ** (hours[i] - hours[i - 1])
-            level = (w * level + alpha * x[i]) / (w + alpha)
-        levels[i] = level
-    pdf["_level"] = levels
-    return pdf
+    in_month = Window.partitionBy(*keys, "_month").orderBy(ts)
+    steps = rows.withColumn("_month", F.year(ts) * 12 + F.month(ts)).withColumn("_place", F.row_number().over(in_month))
+    # The first factor of a month only bears on the level before it, from which it may be far away.
+    steps = steps.select("*", *(c for name, (factor, _) in maps.items() for c in (
+        F.first(factor).over(in_month).alias(f"_lead_{name}"),
+        F.sum(F.when(F.col("_place") > 1, F.log(factor)).otherwise(0.0)).over(in_month).alias(f"_log_{name}"))))
+    steps = steps.select("*", *((F.exp(f"_log_{name}") * F.sum(term * F.exp(-F.col(f"_log_{name}"))).over(in_month)).alias(f"_own_{name}")
+                                for name, (_, term) in maps.items()))
+    whole = lambda name: F.col(f"_lead_{name}") * F.exp(f"_log_{name}")
+    ends = steps.groupBy(*keys, "_month").agg(*(F.max_by(F.struct(whole(name).alias("factor"), F.col(f"_own_{name}").alias("term")), ts)
+                                                .alias(f"_map_{name}") for name in maps))
+    months = ends.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_month", *(f"_map_{name}" for name in maps)))).alias("_maps"))
+
+    def starts(name: str) -> Column:
+        after = lambda levels, step: F.concat(levels, F.array(step[f"_map_{name}"]["factor"] * F.element_at(levels, -1)
+                                                              + step[f"_map_{name}"]["term"]))
+        return F.aggregate("_maps", F.array(F.lit(0.0)), after).alias(f"_start_{name}")
+
+    months = months.select(*keys, F.col("_maps")["_month"].alias("_month"), *(starts(name) for name in maps))
+    zipped = F.arrays_zip("_month", *(F.slice(f"_start_{name}", F.lit(1), F.size("_month")).alias(f"_start_{name}") for name in maps))
+    months = months.select(*keys, F.inline(zipped))
+    out = steps.join(months.toDF(*keys, "_month", *(f"_start_{name}" for name in maps)), [*keys, "_month"])
+    return out.select(*rows.columns, *((whole(name) * F.col(f"_start_{name}") + F.col(f"_own_{name}")).alias(name) for name in maps))
 
 
 def ewma_levels(observed: DataFrame, keys: list[str], ts: str, value: str, span: int = 24) -> DataFrame:
-    """Observation rows with the smoothed level ``_level`` after each of them (adjust=False)."""
-    alpha = 2.0 / (span + 1.0)
-    base = observed.select(*keys, ts, value)
-    schema = T.StructType(list(base.schema.fields) + [T.StructField("_level", T.DoubleType())])
-    names = [f.name for f in schema.fields]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return ewma_levels_pandas(pdf[[*keys, ts, value]].copy(), ts, value, alpha)[names]
+    """Observation rows with the smoothed level ``_level`` after each of them (adjust=False).
 
-    return base.groupBy(*keys).applyInPandas(run, schema)
+    y1 = x1; yn = (w*y(n-1) + a*xn) / (w + a) with w = (1 - a) ** gap (gap in hours).
+    """
+    alpha = 2.0 / (span + 1.0)
+    before = F.lag(ts).over(Window.partitionBy(*keys).orderBy(ts))
+    gap = (F.unix_seconds(F.col(ts)) - F.unix_seconds("_before")) / 3600
+    weighed = (observed.select(*keys, ts, value, before.alias("_before"))
+               .withColumn("_weight", F.pow(F.lit(1 - alpha), gap)))
+    first = F.col("_before").isNull()
+    factor = F.when(first, 1.0).otherwise(F.col("_weight") / (F.col("_weight") + alpha))
+    term = F.when(first, F.col(value).cast("double")).otherwise(alpha * F.col(value) / (F.col("_weight") + alpha))
+    return linear_scan(weighed, keys, ts, {"_level": (factor, term)}).select(*keys, ts, value, "_level")
 
 
 def ewma_fill(observed: DataFrame, keys: list[str], ts: str, value: str, out: str, span: int = 24,
@@ -98,9 +107,8 @@ def ewma_fill(observed: DataFrame, keys: list[str], ts: str, value: str, out: st
 
     Observed hours keep their value; an unobserved hour takes the smoothed level
     (span ``span``, gaps weighted by (1-a)^hours) of the latest earlier observation,
-    truncated toward zero; hours before a group's first observation get 0. Only
-    observation rows go through pandas (the recurrence); the hours are generated
-    per observation in the JVM.
+    truncated toward zero; hours before a group's first observation get 0. The
+    recurrence runs over observation rows only; the hours are generated per observation.
     """
     if lo is None or hi is None:
         bounds = _bounds(observed, ts)
@@ -112,32 +120,20 @@ def ewma_fill(observed: DataFrame, keys: list[str], ts: str, value: str, out: st
     hour, at = F.col("_hour"), F.col(ts)
     cell = (F.when(hour == at, F.col(value).cast("double"))
             .when(hour < at, F.lit(0.0))
-            .otherwise(F.col("_level")))
+            .otherwise(F.col("_level") + 1e-9))  # a whole number stays one, whatever rounding did to it
     # Casting a double to long truncates toward zero.
     return seg.select(*keys, hour.alias(ts), cell.cast("long").alias(out))
 
 
-def ema_pandas(pdf: pd.DataFrame, ts: str, value: str, spans: list[int], prefix: str) -> pd.DataFrame:
-    """Bias-adjusted EMA of each span over all earlier rows of one group (adjust=True)."""
-    pdf = pdf.sort_values(ts)
-    x = pdf[value].astype("float64")
-    for span in spans:
-        pdf[f"{prefix}{span}"] = x.ewm(span=span, adjust=True).mean().to_numpy()
-    return pdf
-
-
 def ema_features(series: DataFrame, keys: list[str], ts: str, value: str, spans: list[int],
                  prefix: str = "ema_") -> DataFrame:
     """ema_w = sum((1-a)^i x(t-i)) / sum((1-a)^i), a = 2/(w+1), for each span w."""
-    base = [*keys, ts, value]
-    schema = T.StructType([f for f in series.schema.fields if f.name in base]
-                          + [T.StructField(f"{prefix}{s}", T.DoubleType()) for s in spans])
-    names = [f.name for f in schema.fields]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return ema_pandas(pdf[base].copy(), ts, value, spans, prefix)[names]
-
-    return series.select(*base).groupBy(*keys).applyInPandas(run, schema)
+    keep = {span: 1 - 2.0 / (span + 1.0) for span in spans}
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(ts))
+    sums = linear_scan(series.select(*keys, ts, value, nth.alias("_nth")), keys, ts,
+                       {f"{prefix}{span}": (F.lit(k), F.col(value).cast("double")) for span, k in keep.items()})
+    return sums.select(*keys, ts, value, *((F.col(f"{prefix}{span}") * (1 - k) / (1 - F.pow(F.lit(k), "_nth"))).alias(f"{prefix}{span}")
+                                           for span, k in keep.items()))
 
 
 def lag_features(series: DataFrame, keys: list[str], ts: str, value: str, lags: list[int],

@@ -56,26 +56,29 @@ def with_ledger(tables: Snapshot, ledger: DataFrame) -> Snapshot:
 
 def ingest_files(tables: Snapshot, landed: DataFrame, service: str, run_time: dt.datetime,
                  first_month: str | None = None, last_month: str | None = None) -> ingest.IngestResult:
-    """Append every pending landed file of ``service`` (optionally within a month range)."""
+    """Append every pending landed file of ``service`` (optionally within a month range).
+
+    Staging takes up what is newer than its last load, so new files need a later run time.
+    """
     month = file_month(F.col("source_file"))
     if first_month:
         landed = landed.where(month >= first_month)
     if last_month:
         landed = landed.where(month <= last_month)
-    return ingest.ingest_pending_files(tables, landed, service, run_time)
+    result = ingest.ingest_pending_files(tables, landed, service, run_time)
+    mark = _watermark(tables, staged_table(service), "ingest_time")
+    if run_time <= mark and not result.appended.isEmpty():
+        raise ValueError(f"run time {run_time} is not after the last load of {service} trips ({mark}); the new files would never be staged")
+    return result
 
 
-def _fresh(rows: DataFrame, column: str, target: Snapshot, table: str, run_time: dt.datetime) -> DataFrame:
-    """Rows newer than the watermark of a table, which the run time must have passed."""
-    mark = watermark(target.read(table) if target.has(table) else None, column)
-    if run_time < mark:
-        raise ValueError(f"run time {run_time} lies before the last load of {table} ({mark}); its rows would never be taken up")
-    return newer_than(rows, column, mark)
+def _watermark(tables: Snapshot, table: str, column: str) -> dt.datetime:
+    return watermark(tables.read(table) if tables.has(table) else None, column)
 
 
 def stage_increment(tables: Snapshot, service: str, run_time: dt.datetime) -> Upsert:
     """Apply batch rows newer than the staging watermark to the staging table."""
-    fresh = _fresh(ingest.read_batch(tables, service), "ingest_time", tables, staged_table(service), run_time)
+    fresh = newer_than(ingest.read_batch(tables, service), "ingest_time", _watermark(tables, staged_table(service), "ingest_time"))
     staged = trips.stage_batch(fresh, service, timestamp_literal(run_time))
     return upsert(tables, staged_table(service), staged, STAGING_KEYS, "pickup_datetime")
 
@@ -83,7 +86,8 @@ def stage_increment(tables: Snapshot, service: str, run_time: dt.datetime) -> Up
 def unify_increment(tables: Snapshot, zones: DataFrame, run_time: dt.datetime) -> Upsert:
     """Apply staged rows newer than the unified load watermark to the unified table."""
     cols = {"green": trips.STAGED_GREEN_COLUMNS, "yellow": trips.STAGED_YELLOW_COLUMNS}
-    staged = {s: _fresh(tables.read(staged_table(s)).select(*cols[s]), "dbt_loaded_at", tables, UNIFIED, run_time) for s in SERVICES}
+    mark = _watermark(tables, UNIFIED, "dbt_loaded_at")
+    staged = {s: newer_than(tables.read(staged_table(s)).select(*cols[s]), "dbt_loaded_at", mark) for s in SERVICES}
     unified = trips.unify(staged["green"], staged["yellow"], zones).withColumn("dbt_loaded_at", timestamp_literal(run_time))
     return upsert(tables, UNIFIED, unified, UNIFIED_KEYS, "pickup_datetime")
 

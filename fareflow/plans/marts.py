@@ -31,23 +31,25 @@ class Mart:
     sums: dict[str, Column]
 
 
-_DAY = F.to_date("pickup_datetime")
-MARTS = {
-    "mart_daily_taxi_performance": Mart(
-        trips.well_priced, {"pickup_date": _DAY, "borough": F.col("pickup_borough"), "service_type": F.col("service_type")},
-        "num_trips", {"total_passengers": F.col("passenger_count").cast("long"), "total_fare": _money("fare_amount"),
-                      "total_tips": _money("tip_amount"), "total_congestion_fees": _money("congestion_surcharge"),
-                      "total_revenue": _money("fare_amount", "tip_amount", "congestion_surcharge")}),
-    "mart_demand_prediction": Mart(
-        lambda rows: rows, {"pickup_date": _DAY, "pickup_hour": F.hour("pickup_datetime"), "pickup_zone": F.col("pickup_zone"),
-                            "pickup_borough": F.col("pickup_borough"), "service_type": F.col("service_type")},
-        "total_trips", {}),
-    "trip_location_network_metrics": Mart(
-        trips.travelled, {"source_location": F.col("pickup_zone"), "target_location": F.col("dropoff_zone")},
-        "trip_count", {"distance": _money("trip_distance"), "amount": _money("total_amount"),
-                       "minutes": F.coalesce("trip_duration_minutes", F.lit(0.0)),
-                       "timed_trips": F.col("trip_duration_minutes").isNotNull().cast("long")}),
-}
+def stored_marts() -> dict[str, Mart]:
+    """The three marts by table name."""
+    day, col = F.to_date("pickup_datetime"), F.col
+    return {
+        "mart_daily_taxi_performance": Mart(
+            trips.well_priced, {"pickup_date": day, "borough": col("pickup_borough"), "service_type": col("service_type")},
+            "num_trips", {"total_passengers": col("passenger_count").cast("long"), "total_fare": _money("fare_amount"),
+                          "total_tips": _money("tip_amount"), "total_congestion_fees": _money("congestion_surcharge"),
+                          "total_revenue": _money("fare_amount", "tip_amount", "congestion_surcharge")}),
+        "mart_demand_prediction": Mart(
+            lambda rows: rows, {"pickup_date": day, "pickup_hour": F.hour("pickup_datetime"), "pickup_zone": col("pickup_zone"),
+                                "pickup_borough": col("pickup_borough"), "service_type": col("service_type")},
+            "total_trips", {}),
+        "trip_location_network_metrics": Mart(
+            trips.travelled, {"source_location": col("pickup_zone"), "target_location": col("dropoff_zone")},
+            "trip_count", {"distance": _money("trip_distance"), "amount": _money("total_amount"),
+                           "minutes": F.coalesce("trip_duration_minutes", F.lit(0.0)),
+                           "timed_trips": col("trip_duration_minutes").isNotNull().cast("long")}),
+    }
 
 
 def _changes(mart: Mart, rows: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def refresh(tables: Snapshot, added: DataFrame, removed: DataFrame) -> Snapshot:
                       "fare_amount", "tip_amount", "congestion_surcharge", "trip_distance", "total_amount", "trip_duration_minutes"})
     rows = added.select(*columns, F.lit(1).alias("sign")).union(removed.select(*columns, F.lit(-1).alias("sign")))
     parts = []
-    for name, mart in MARTS.items():
+    for name, mart in stored_marts().items():
         change = cut_lineage(_changes(mart, rows))
         months = months_of(change)
         if tables.has(name):
@@ -92,7 +94,7 @@ def daily_changes(before: Snapshot, after: Snapshot, least: float = 0.005) -> Da
     """
     name = "mart_daily_taxi_performance"
     months = after.changed_months(before, name)
-    keys = list(MARTS[name].keys)
+    keys = list(stored_marts()[name].keys)
     def side(tables: Snapshot, old: bool) -> DataFrame:
         rows = tables.read(name, months)
         trips_of, revenue = F.col("num_trips"), F.col("total_revenue")

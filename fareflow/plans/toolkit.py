@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow import schemas
@@ -16,14 +18,16 @@ from fareflow.session import broadcast_if_small, run_folder, write_table
 from fareflow.sources.tables import read_landed, read_ledger, read_table, read_zones
 
 
-def valid_trip_expression(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime"):
-    """distance > 0 AND fare > 0 AND passengers > 0 AND more than 60 s (whole seconds).
-
-    SQL three-valued AND: false if any part is false, else null if any is null.
-    """
+def valid_trip_conditions(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> dict[str, Column]:
+    """What makes a trip valid: distance, fare and passengers > 0, and more than 60 s (whole seconds)."""
     seconds = F.unix_timestamp(whole_seconds(F.col(dropoff))) - F.unix_timestamp(whole_seconds(F.col(pickup)))
-    return ((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0) & (F.col("passenger_count") > 0)
-            & (seconds > 60))
+    return {"distance": F.col("trip_distance") > 0, "fare": F.col("fare_amount") > 0, "passengers": F.col("passenger_count") > 0,
+            "duration": seconds > 60}
+
+
+def valid_trip_expression(pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> Column:
+    """Whether all conditions hold: false if any is false, else null if any is null."""
+    return reduce(lambda a, b: a & b, valid_trip_conditions(pickup, dropoff).values())
 
 
 def url_parts_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:

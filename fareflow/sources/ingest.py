@@ -15,7 +15,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,11 +45,11 @@ def run_time_literal(run_time: dt.datetime | str | None) -> Column:
     return timestamp_literal(run_time)
 
 
-def align_to_batch(landed: DataFrame, service: str, run_time=None) -> tuple[DataFrame, Alignment]:
+def align_to_batch(landed: DataFrame, service: str, run_time=None, keep: list[str] | None = None) -> tuple[DataFrame, Alignment]:
     """Project landed rows onto the batch schema of ``service``.
 
     Names match case-insensitively. ``file_name`` comes from ``source_file`` and
-    ``ingest_time`` is the run time.
+    ``ingest_time`` is the run time. The columns in ``keep`` follow unchanged.
     """
     batch = schemas.SERVICES[service][1]
     by_lower = {c.lower(): c for c in landed.columns}
@@ -73,7 +73,7 @@ def align_to_batch(landed: DataFrame, service: str, run_time=None) -> tuple[Data
         cols.append(value.cast(fld.dataType).alias(fld.name))
     wanted = {f.name.lower() for f in batch.fields} | {"source_file"}
     report.dropped = [c for c in landed.columns if c.lower() not in wanted and c.lower() not in lineage]
-    return landed.select(*cols), report
+    return landed.select(*cols, *(keep or [])), report
 
 
 def pending_rows(landed: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -114,11 +114,22 @@ class IngestResult:
     tables: Snapshot
     alignment: Alignment
     appended: DataFrame
+    #: Rows written, and how many of them fail each of ``row_checks``.
+    checks: dict[str, int]
 
 
-def append_batch(tables: Snapshot, aligned: DataFrame, service: str) -> tuple[Snapshot, DataFrame]:
+def row_checks(service: str) -> dict[str, Column]:
+    """Conditions that batch rows should meet; a null is no failure."""
+    _, _, pickup, dropoff = schemas.SERVICES[service]
+    return {"ends_before_start": F.col(dropoff) >= F.col(pickup), "negative_total": F.col("total_amount") >= 0,
+            "no_distance": F.col("trip_distance") > 0, "unknown_zone": F.col("PULocationID").between(1, 265)}
+
+
+def append_batch(tables: Snapshot, aligned: DataFrame, service: str, files: DataFrame | None = None) -> tuple[Snapshot, DataFrame]:
     """Add batch rows and the ledger entries of their files; returns the draft and the stored rows.
 
+    ``files`` has the ledger entries where not every loaded file need have a row.
+
     Rows are sorted inside each task by month, pickup time and dropoff zone, so row-group
     statistics on pickup time stay tight; no shuffle is needed to do so.
     """
@@ -126,17 +137,22 @@ def append_batch(tables: Snapshot, aligned: DataFrame, service: str) -> tuple[Sn
     placed = aligned.withColumn(PARTITION, month_partition(F.col(pickup)))
     part = tables.write(placed.sortWithinPartitions(PARTITION, pickup, "DOLocationID"), batch_table(service), gather=False)
     stored = tables.rows_of(part)
-    listed = tables.write(ledger_entries(stored, service), LEDGER)
+    listed = tables.write(ledger_entries(stored, service) if files is None else files, LEDGER)
     return tables.with_parts(part, listed), stored
 
 
 def ingest_pending_files(tables: Snapshot, landed: DataFrame, service: str, run_time: dt.datetime) -> IngestResult:
-    """Load every landed file of ``service`` that the ledger lacks, and list it there."""
+    """Load every landed file of ``service`` that the ledger lacks, and list it there.
+
+    The row checks are counted while the rows are written, not in a scan of their own.
+    """
     aligned, report = align_to_batch(pending_rows(landed, read_ledger_table(tables)), service, run_time)
     if report.missing or report.dropped:
         log.warning("%s files: columns filled with nulls: %s; dropped: %s", service, report.missing, report.dropped)
-    tables, stored = append_batch(tables, aligned, service)
-    return IngestResult(tables, report, stored.groupBy("file_name").agg(F.count("*").alias("rows")))
+    seen = Observation(f"{service} ingest")
+    failures = (F.count_if(~check).alias(name) for name, check in row_checks(service).items())
+    tables, stored = append_batch(tables, aligned.observe(seen, F.count(F.lit(1)).alias("rows"), *failures), service)
+    return IngestResult(tables, report, stored.groupBy("file_name").agg(F.count("*").alias("rows")), seen.get)
 
 
 def read_batch(tables: Snapshot, service: str) -> DataFrame:

@@ -6,6 +6,7 @@ single observation and a group whose first hours are unobserved.
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,19 @@ def test_keep_well_observed_drops_null_keys(spark):
     kept, groups = TS.keep_well_observed(df, ["zone", "borough"], 2)
     assert sorted(r.zone for r in groups.collect()) == ["z"]
     assert kept.count() == 2
+
+
+def test_levels_follow_the_recurrence_over_months_and_years(spark):
+    draw, rows, expected = random.Random(8), [], {}
+    for group in ("a", "b"):
+        hour, level, alpha = 0, None, 2 / 25
+        for i in range(900):
+            gap = draw.choice((1, 1, 1, 2, 30, 700, 40_000 if i == 450 else 3))
+            hour, value = hour + gap, draw.randrange(50)
+            weight = (1 - alpha) ** gap
+            level = float(value) if level is None else (weight * level + alpha * value) / (weight + alpha)
+            rows.append((group, hours(hour), value))
+            expected[group, hours(hour)] = level
+    found = TS.ewma_levels(spark.createDataFrame(rows, "g string, ts timestamp, x long"), ["g"], "ts", "x").collect()
+    assert len(found) == len(rows)
+    assert all(r["_level"] == pytest.approx(expected[r.g, r.ts], rel=1e-9) for r in found)
