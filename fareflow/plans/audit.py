@@ -89,3 +89,52 @@ def demand_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a group's demand broke from its usual level for that weekday."""
     days = F.col("pickup_date").between(F.lit(D.START_DATE).cast("date"), F.lit(D.END_DATE).cast("date"))
     return unusual_days(D.demand_mart_of(spark, data_dir).where(days))
+
+
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), used to check the jobs
+
+LOAD_AUDIT_SQL = """
+WITH landed AS (
+  SELECT 'yellow_trip' AS service_type, VendorID AS vendor, date_trunc('second', tpep_pickup_datetime) AS pickup,
+         date_trunc('second', tpep_dropoff_datetime) AS dropoff, PULocationID AS pu, DOLocationID AS dropoff_zone, total_amount, source_file
+  FROM yellow_tripdata
+  UNION ALL
+  SELECT 'green_trip', VendorID, date_trunc('second', lpep_pickup_datetime), date_trunc('second', lpep_dropoff_datetime),
+         PULocationID, DOLocationID, total_amount, source_file
+  FROM green_tripdata),
+last AS (
+  SELECT *, max(source_file) OVER (PARTITION BY service_type, pickup, dropoff_zone) AS last_of_key,
+         max(source_file) OVER (PARTITION BY service_type, pickup, dropoff_zone, vendor, dropoff, pu) AS last_of_trip
+  FROM landed),
+fates AS (
+  SELECT *, CASE WHEN last_of_key = source_file THEN 'kept' WHEN last_of_trip > source_file THEN 'corrected' ELSE 'lost' END AS fate
+  FROM last)
+SELECT service_type, CAST(date_trunc('month', pickup) AS DATE) AS month, COUNT(*) AS landed_rows,
+       COUNT(*) FILTER (fate = 'kept') AS kept_rows, COUNT(*) FILTER (fate = 'corrected') AS corrected_rows,
+       COUNT(*) FILTER (fate = 'lost') AS lost_rows, coalesce(SUM(total_amount) FILTER (fate = 'lost'), 0) AS lost_amount
+FROM fates GROUP BY 1, 2
+"""
+
+UNUSUAL_DAYS_SQL = "WITH " + D.DEMAND_MART_CTE_SQL + f""",
+days AS (
+  SELECT pickup_date, pickup_zone, pickup_borough, service_type, SUM(total_trips) AS trips FROM mart
+  WHERE pickup_date BETWEEN DATE '{D.START_DATE}' AND DATE '{D.END_DATE}' GROUP BY ALL),
+grid AS (
+  SELECT CAST(unnest(generate_series(CAST(MIN(pickup_date) AS TIMESTAMP), TIMESTAMP '{D.END_DATE}', INTERVAL 1 DAY)) AS DATE) AS pickup_date,
+         pickup_zone, pickup_borough, service_type, 0 AS trips
+  FROM days GROUP BY pickup_zone, pickup_borough, service_type),
+dense AS (
+  SELECT pickup_date, pickup_zone, pickup_borough, service_type, CAST(SUM(trips) AS BIGINT) AS total_trips
+  FROM (SELECT * FROM days UNION ALL SELECT * FROM grid) GROUP BY ALL),
+past AS (
+  SELECT d.*, list(p.total_trips) AS values FROM dense d JOIN dense p
+    ON p.pickup_zone IS NOT DISTINCT FROM d.pickup_zone AND p.pickup_borough IS NOT DISTINCT FROM d.pickup_borough
+   AND p.service_type = d.service_type AND p.pickup_date IN (d.pickup_date - 7, d.pickup_date - 14, d.pickup_date - 21, d.pickup_date - 28,
+                                                             d.pickup_date - 35, d.pickup_date - 42, d.pickup_date - 49, d.pickup_date - 56)
+  GROUP BY ALL),
+scored AS (
+  SELECT *, list_avg(values) AS expected_trips, (total_trips - list_avg(values)) / greatest(list_stddev_samp(values), 1) AS score
+  FROM past WHERE len(values) = {WEEKS})
+SELECT pickup_date, pickup_zone, pickup_borough, service_type, total_trips, expected_trips, score
+FROM scored WHERE abs(score) >= {OUTLIER} - 1e-9
+"""

@@ -64,3 +64,27 @@ def load_months_with_quality_gate(spark: SparkSession, data_dir: str, max_invali
         reports.append(report)
     tables.publish()
     return reports[0].unionByName(reports[1])
+
+
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), used to check the job
+
+QUALITY_GATE_SQL = f"""
+WITH landed AS (
+  SELECT source_file, trip_distance, fare_amount, passenger_count,
+         date_diff('second', date_trunc('second', tpep_pickup_datetime), date_trunc('second', tpep_dropoff_datetime)) AS seconds
+  FROM yellow_tripdata
+  UNION ALL
+  SELECT source_file, trip_distance, fare_amount, passenger_count,
+         date_diff('second', date_trunc('second', lpep_pickup_datetime), date_trunc('second', lpep_dropoff_datetime))
+  FROM green_tripdata),
+files AS (
+  SELECT source_file AS file_name, COUNT(*) AS rows_read, COUNT(*) FILTER (trip_distance <= 0) AS failed_distance,
+         COUNT(*) FILTER (fare_amount <= 0) AS failed_fare, COUNT(*) FILTER (passenger_count <= 0) AS failed_passengers,
+         COUNT(*) FILTER (seconds <= 60) AS failed_duration,
+         COUNT(*) FILTER (coalesce(trip_distance <= 0, false) OR coalesce(fare_amount <= 0, false)
+                          OR coalesce(passenger_count <= 0, false) OR seconds <= 60) AS rows_invalid
+  FROM landed WHERE source_file NOT IN (SELECT file_name FROM ingest_ledger) GROUP BY 1)
+SELECT *, CASE WHEN rows_invalid / rows_read > {MAX_INVALID_SHARE} THEN 'held' ELSE 'loaded' END AS status,
+       CASE WHEN rows_invalid / rows_read > {MAX_INVALID_SHARE} THEN 0 ELSE rows_read - rows_invalid END AS rows_loaded
+FROM files
+"""

@@ -59,13 +59,12 @@ def _changes(mart: Mart, rows: DataFrame) -> DataFrame:
     return kept.groupBy(PARTITION, *mart.keys).agg(F.sum("sign").cast("long").alias(mart.count), *(F.sum(n).alias(n) for n in mart.sums))
 
 
-def refresh(tables: Snapshot, added: DataFrame, removed: DataFrame) -> Snapshot:
-    """A draft in which all marts include the added unified trips and lack the removed ones."""
-    columns = sorted({"pickup_datetime", "pickup_zone", "pickup_borough", "dropoff_zone", "service_type", "passenger_count",
-                      "fare_amount", "tip_amount", "congestion_surcharge", "trip_distance", "total_amount", "trip_duration_minutes"})
-    rows = added.select(*columns, F.lit(1).alias("sign")).union(removed.select(*columns, F.lit(-1).alias("sign")))
+def refresh(tables: Snapshot, added: DataFrame, removed: DataFrame, marts: dict[str, Mart] | None = None) -> Snapshot:
+    """A draft in which the marts (default: the three trip marts) include the added trips and lack the removed ones."""
+    marts = stored_marts() if marts is None else marts
+    rows = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
     parts = []
-    for name, mart in stored_marts().items():
+    for name, mart in marts.items():
         change = cut_lineage(_changes(mart, rows))
         months = months_of(change)
         if tables.has(name):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.plans.trips import travelled, unified_trips_of
+from fareflow.plans.trips import UNIFIED_TRIPS_CTE_SQL, travelled, unified_trips_of
 from fareflow.session import run_folder
 from fareflow.sources.snapshots import PARTITION, Snapshot, latest, month_partition, months_of
 
@@ -52,3 +52,18 @@ def distinct_routes_by_month_range(spark: SparkSession, data_dir: str, first_mon
     """Different routes of all landed trips for every range of months."""
     tables = summarise_months(latest(spark, run_folder(spark, "routes")), unified_trips_of(spark, data_dir)).publish()
     return routes_by_range(tables, first_month, last_month)
+
+
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), used to check the job
+
+#: Exact numbers of routes for a few ranges; the job may be off by a few per cent.
+ROUTES_SQL = "WITH " + UNIFIED_TRIPS_CTE_SQL + """,
+ranges AS (SELECT * FROM (VALUES (DATE '2022-01-01', DATE '2025-08-01'), (DATE '2023-05-01', DATE '2023-05-01'),
+                                 (DATE '2023-11-01', DATE '2024-02-01')) AS r(from_month, to_month)),
+trips AS (SELECT service_type AS service, date_trunc('month', pickup_datetime) AS month, {'p': pickup_zone, 'd': dropoff_zone} AS route
+          FROM unified WHERE trip_distance > 0 AND total_amount >= 0)
+SELECT from_month, to_month, s.name AS service_type, COUNT(*) AS trips, COUNT(DISTINCT route) AS distinct_routes
+FROM ranges JOIN trips ON month BETWEEN from_month AND to_month
+JOIN (VALUES ('yellow_trip'), ('green_trip'), ('all')) AS s(name) ON s.name IN (service, 'all')
+GROUP BY ALL
+"""
