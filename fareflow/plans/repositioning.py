@@ -17,6 +17,7 @@ from fareflow.session import broadcast_if_small
 from fareflow.sources.tables import read_landed, read_table
 
 EARTH_MILES = 3961.0
+HOURS_OF_WEEK = 168
 PLAN_SCHEMA = "day_of_week int, hour int, from_location_id int, to_location_id int, drivers long, miles double"
 
 
@@ -100,4 +101,5 @@ def driver_repositioning_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_landed(spark, data_dir, service).select(F.col(pickup).alias("pickup"), F.col(dropoff).alias("dropoff"), "PULocationID", "DOLocationID")
         trips = rows if trips is None else trips.unionByName(rows)
     balance = hourly_balance(trips, read_table(spark, data_dir, "zone_coordinates"))
-    return balance.groupBy("day_of_week", "hour").applyInPandas(plan_hour, PLAN_SCHEMA)
+    # So few rows would share a task, but each hour takes a while to solve.
+    return balance.repartition(HOURS_OF_WEEK, "day_of_week", "hour").groupBy("day_of_week", "hour").applyInPandas(plan_hour, PLAN_SCHEMA)

@@ -34,7 +34,9 @@ def test_digests_tell_nulls_by_their_place(spark):
 def test_held_files_stay_pending_and_invalid_trips_are_kept_once(spark, sf001):
     landed, ledger = read_landed(spark, sf001, "yellow"), read_ledger(spark, sf001)
     tables = elt.with_ledger(latest(spark, run_folder(spark, "test_gate")), ledger)
-    share = 0.055
+    _, report = gate.load_through_gate(tables, landed, "yellow", dt.datetime(2025, 9, 1))
+    shares = sorted(r.rows_invalid / r.rows_read for r in report.collect())
+    share = shares[len(shares) // 2]  # holds some files back and not others
     tables, report = gate.load_through_gate(tables, landed, "yellow", dt.datetime(2025, 9, 1), share)
     first = {r.file_name: r for r in report.collect()}
     assert {r.status for r in first.values()} == {"held", "loaded"}
