@@ -51,8 +51,7 @@ def start_hourly_counts(stream: DataFrame, sink: str, checkpoint: str, ts: str =
                         available_now: bool = True):
     """Start the counting stream.
 
-    Per micro-batch: partial counts go to ``sink``/counts (partitioned by window day
-    and batch id), the batch's newest pickup to ``sink``/progress, and the windows
+    Per micro-batch: partial counts go to ``sink``/counts (partitioned by batch id), the batch's newest pickup to ``sink``/progress, and the windows
     that the cut-off passes in this batch, with their final counts, to
     ``sink``/emitted. A window is emitted once: later rows for it are older than the
     cut-off and dropped. Every write replaces only the batch's own partitions.
@@ -68,9 +67,9 @@ def start_hourly_counts(stream: DataFrame, sink: str, checkpoint: str, ts: str =
         spark, batch = batch.sparkSession, without_clock_errors(batch, ts)
         newest = _max_before(spark, progress_path, batch_id)
         kept = batch if newest is None else batch.where(F.col(ts) >= F.lit(newest - delay))
-        counts = (windowed_counts(kept, ts, zone).withColumn("window_day", F.to_date("window_start"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        overwrite(counts, counts_path, "window_day", "batch_id")
+        # One folder a batch; in time order, so that file statistics tell which windows a file has.
+        counts = windowed_counts(kept, ts, zone).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        overwrite(counts.sort("window_start"), counts_path, "batch_id")
         batch_max = batch.agg(F.max(ts)).first()[0]
         overwrite(spark.createDataFrame([(batch_max, batch_id)], "max_ts timestamp, batch_id long"),
                   progress_path, "batch_id")
@@ -87,9 +86,7 @@ def start_hourly_counts(stream: DataFrame, sink: str, checkpoint: str, ts: str =
         closing = spark.read.parquet(counts_path).where(
             (F.col("window_start") <= F.lit(last_start)) & (F.col("batch_id") <= batch_id))
         if first_start is not None:
-            # The day only prunes folders; one day less leaves room for the time zone of the driver's machine.
-            closing = closing.where((F.col("window_start") > F.lit(first_start))
-                                    & (F.col("window_day") >= F.lit(first_start.date() - dt.timedelta(days=1))))
+            closing = closing.where(F.col("window_start") > F.lit(first_start))
         emitted = (closing.groupBy("window_start", zone).agg(F.sum("total_trips").cast("long").alias("total_trips"))
                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
         overwrite(emitted, emitted_path, "batch_id")
