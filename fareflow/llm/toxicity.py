@@ -1,8 +1,9 @@
 """Toxicity learnt from confirmed examples and unlabelled text.
 
 Only some toxic texts are known as such and no text is known to be clean, so the classifier
-is fitted with the non-negative risk of positive-unlabelled learning: the unlabelled texts
-count as clean, less what the share of toxic ones among them (the prior) contributes.
+is fitted with the non-negative risk of positive-unlabelled learning: all other texts count
+as clean, less what the toxic ones hidden among them contribute. How many are hidden is
+estimated from the texts themselves.
 Features are the beginnings of words, which also catches inflected and joined-up insults.
 """
 
@@ -20,15 +21,16 @@ from fareflow.llm.tables import fold, summed, texts_of
 from fareflow.llm.words import Block, blocks, eight_bytes, mix, word_hashes
 from fareflow.session import run_folder, write_table
 
-#: Labelled documents that training reads, about; a larger table is sampled by a hash of the id.
-MAX_LABELLED = 50_000
+#: Documents that training reads, about: half of them confirmed toxic, half others. Larger
+#: tables are sampled by a hash of the id.
+MAX_TEXTS = 50_000
 #: Lengths in bytes of the word beginnings; whole words are a feature too.
 BEGINNINGS = (4, 5, 6, 7, 8)
 #: Features are hashed into 2**HASH_BITS places; the most telling ones stay.
 HASH_BITS, SELECTED = 18, 4096
 #: A feature must begin words of at least so many confirmed toxic texts.
 LEAST_TEXTS = 3
-#: Tasks over which the labelled texts are spread.
+#: Tasks over which the training texts are spread.
 TRAINING_TASKS = 24
 STEPS, RATE, PENALTY = 400, 0.05, 1e-4
 THRESHOLD = 0.5
@@ -75,36 +77,73 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_weights(text: np.ndarray, feature: np.ndarray, value: np.ndarray, toxic: np.ndarray, prior: float,
-                features: int) -> np.ndarray:
+@dataclass
+class Examples:
+    """Sparse rows (text, feature, value) of texts, of which ``toxic`` marks the confirmed ones."""
+    text: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+    toxic: np.ndarray
+    features: int
+
+    def raw(self, weights: np.ndarray) -> np.ndarray:
+        """Log-odds of being toxic for each text."""
+        return np.bincount(self.text, weights[self.feature] * self.value, len(self.toxic)) + weights[-1]
+
+    def half(self, number: int) -> Examples:
+        """Every other text."""
+        inside = self.text % 2 == number
+        return Examples(self.text[inside] // 2, self.feature[inside], self.value[inside], self.toxic[number::2], self.features)
+
+
+def fit_weights(rows: Examples, confirmed: float, hidden: float) -> np.ndarray:
     """Minimise the non-negative risk of a logistic classifier.
 
-    ``text``, ``feature`` and ``value`` are the sparse rows; ``toxic`` marks the confirmed
-    examples. All rows are used as unlabelled text, whatever their mark.
+    ``confirmed`` is the share of confirmed toxic texts in the corpus, ``hidden`` the share of
+    toxic ones among all others.
     """
-    weights, first, second = np.zeros(features + 1), np.zeros(features + 1), np.zeros(features + 1)
-    if not toxic.any():
+    weights, first, second = (np.zeros(rows.features + 1) for _ in range(3))
+    if not rows.toxic.any():
         return np.append(weights[:-1], -30.0)
+    prior = min(max(confirmed + (1 - confirmed) * hidden, 1e-6), 1 - 1e-6)
     weights[-1] = np.log(prior / (1 - prior))
-    known = toxic / toxic.sum()
-    every = np.full(len(toxic), 1 / len(toxic))
+    known = rows.toxic / rows.toxic.sum()
+    clean = (1 - confirmed) * (~rows.toxic / max(1, (~rows.toxic).sum()) - hidden * known)
     for step in range(1, STEPS + 1):
-        raw = np.bincount(text, weights[feature] * value, len(toxic)) + weights[-1]
+        raw = rows.raw(weights)
         chance = _sigmoid(raw)
-        as_clean = np.logaddexp(0, raw)
-        clean_risk = every @ as_clean - prior * known @ as_clean
-        slope = (every - prior * known) * chance  # of the risk of calling clean texts toxic
+        slope = clean * chance  # of the risk of calling clean texts toxic
         # Below zero that risk only shows overfitting: step back from it alone.
-        slope = slope - prior * known * (1 - chance) if clean_risk >= 0 else -slope
-        gradient = np.append(np.bincount(feature, slope[text] * value, features), slope.sum())
+        slope = slope - prior * known * (1 - chance) if clean @ np.logaddexp(0, raw) >= 0 else -slope
+        gradient = np.append(np.bincount(rows.feature, slope[rows.text] * rows.value, rows.features), slope.sum())
         gradient[:-1] += PENALTY * weights[:-1]
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
         weights = weights - RATE * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     return weights
 
 
+def hidden_share(rows: Examples) -> float:
+    """Estimate the share of toxic texts among those that aren't confirmed, 0.5 at most.
+
+    Each half is scored by a classifier of confirmed against other texts that was fitted on the
+    other half. Above any score there are at least as many of the hidden toxic texts, in
+    proportion, as of the confirmed ones; the score with the tightest bound gives the share.
+    """
+    if not rows.features or not rows.toxic.any() or rows.toxic.all():
+        return 0.0
+    score = np.zeros(len(rows.toxic))
+    for number in (0, 1):
+        score[number::2] = rows.half(number).raw(fit_weights(rows.half(1 - number), 0.5, 0.0))
+    known, others = np.sort(score[rows.toxic]), np.sort(score[~rows.toxic])
+    of_known = 1 - np.searchsorted(known, known) / len(known)
+    of_others = 1 - np.searchsorted(others, known) / len(others)
+    error = np.sqrt(np.log(40) / 2) * (len(known) ** -0.5 + len(others) ** -0.5)  # of both shares, 9 times in 10
+    best = np.argmin((of_others + error) / of_known)
+    return float(min(0.5, of_others[best] / of_known[best]))
+
+
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of all and of the confirmed toxic texts, the number that has each hashed feature."""
+    """Of the other and of the confirmed toxic texts, the number that has each hashed feature."""
     total = np.zeros((2, 1 << HASH_BITS))
     for batch in batches:
         toxic, first = batch["toxic"].to_numpy(zero_copy_only=False), 0
@@ -112,38 +151,42 @@ def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = places(block)
             keys = np.unique((block.text_of_word()[:, None] << HASH_BITS) + found)
             marks = toxic[first:first + block.texts][keys >> HASH_BITS]
-            for i, part in enumerate((keys, keys[marks])):
+            for i, part in enumerate((keys[~marks], keys[marks])):
                 total[i] += np.bincount(part & ((1 << HASH_BITS) - 1), minlength=1 << HASH_BITS)
             first += block.texts
     yield pa.record_batch({"value": pa.array([total.tobytes()], pa.binary())})
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
-    """Fit on labelled documents (doc_id, label 1: toxic) outside fold 0, ``max_labelled`` at most or so.
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> ToxicityModel:
+    """Fit on documents outside fold 0, ``max_texts`` at most or so.
 
-    A label other than 1 only makes its document a part of the unlabelled text.
+    Labels (doc_id, label) only tell which documents are confirmed as toxic (1); all others
+    are unlabelled text, whether they have another label or none.
     """
     spark = docs.sparkSession
-    labels = labels.select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("label").cast("int").alias("label"))
-    labels = labels.where("label IS NOT NULL").where(fold("labelled_id") != 0)
-    seen = labels.agg(F.count("*").alias("n"), F.avg((F.col("label") == 1).cast("double")).alias("prior")).first()
-    share = min(1.0, max_labelled / max(1, seen["n"]))
-    sample = labels.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(1_000_000))
+    docs, labels = docs.where(fold("doc_id") != 0), labels.where("label = 1 AND doc_id IS NOT NULL")
+    toxic = labels.select(F.col("doc_id").cast("long").alias("toxic_id")).where(fold("toxic_id") != 0).distinct()
+    known, total = toxic.count(), docs.count()
+    of_known, of_others = (int(1_000_000 * min(1.0, max_texts / 2 / max(1, n))) for n in (known, total))
+    # Either share of the confirmed ids is at most half of ``max_texts``.
+    toxic = F.broadcast(toxic.where(place("toxic_id") < max(of_known, of_others)))
+    texts = docs.where(place("doc_id") < max(of_known, of_others)).join(toxic, F.col("doc_id") == F.col("toxic_id"), "left")
+    texts = texts.where(place("doc_id") < F.when(F.col("toxic_id").isNotNull(), of_known).otherwise(of_others))
     # Few enough for a few tasks, each of which then sends one array of counts.
-    texts = write_table(texts.select("text", (F.col("label") == 1).alias("toxic")).repartition(TRAINING_TASKS),
-                        run_folder(spark, "labelled-texts"))
+    texts = write_table(texts.select("text", F.col("toxic_id").isNotNull().alias("toxic")).repartition(TRAINING_TASKS),
+                        run_folder(spark, "training-texts"))
 
     counts = summed(texts.mapInArrow(_text_counts, "value binary"))
-    every, known = np.reshape(counts, (2, -1)) if np.ndim(counts) else np.zeros((2, 1 << HASH_BITS))
-    telling = known * np.log((known + 0.5) * max(1e-6, every.max()) / ((every + 0.5) * max(1.0, known.max())))
+    others, having = np.reshape(counts, (2, -1)) if np.ndim(counts) else np.zeros((2, 1 << HASH_BITS))
+    telling = having * np.log((having + 0.5) * max(1.0, others.max()) / ((others + 0.5) * max(1.0, having.max())))
     chosen = np.argsort(-telling, kind="stable")[:SELECTED]
-    chosen = chosen[(telling[chosen] > 0) & (known[chosen] >= LEAST_TEXTS)]
+    chosen = chosen[(telling[chosen] > 0) & (having[chosen] >= LEAST_TEXTS)]
     number = np.full(1 << HASH_BITS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
     shared = spark.sparkContext.broadcast(number)
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for block in blocks(batch["text"], lower=True):
@@ -153,21 +196,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
                                        "feature": pa.ListArray.from_arrays(bounds, feature.astype(np.int32)),
                                        "value": pa.ListArray.from_arrays(bounds, value.astype(np.float32))})
                 first += block.texts
-    found = texts.mapInArrow(rows, "toxic boolean, feature array<int>, value array<float>").toArrow().combine_chunks()
+    found = texts.mapInArrow(sparse, "toxic boolean, feature array<int>, value array<float>").toArrow().combine_chunks()
     lists = found["feature"].combine_chunks()
-    text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    weights = fit_weights(text, lists.flatten().to_numpy(), found["value"].combine_chunks().flatten().to_numpy(),
-                          found["toxic"].to_numpy(), seen["prior"] or 0.0, len(chosen))
-    return ToxicityModel(number, weights)
+    rows = Examples(np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy(),
+                    found["value"].combine_chunks().flatten().to_numpy(),
+                    found["toxic"].to_numpy().astype(bool), len(chosen))
+    return ToxicityModel(number, fit_weights(rows, min(1.0, known / max(1, total)), hidden_share(rows)))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     threshold: float = THRESHOLD) -> DataFrame:
     """Probability of being toxic of every document.
 
-    ``labels`` has doc_id and label (1: confirmed toxic). Labels of fold 0, a fifth of all
-    ids, are never used, so these rows measure the model. Null texts count as empty; null ids
-    belong to fold 0. Without a confirmed example every score is near 0.
+    ``labels`` has doc_id and label (1: confirmed toxic; anything else counts as no label).
+    Labels of fold 0, a fifth of all ids, are never used, so these rows measure the model.
+    A document is confirmed if any of its labels is 1; rows that repeat an id are scored, and
+    learnt from, one by one. Null texts count as empty; null ids belong to fold 0. Without a
+    confirmed example every score is near 0.
 
     Returns doc_id, held_out, score and predicted (1 from ``threshold`` on).
     """

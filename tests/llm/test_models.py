@@ -53,6 +53,22 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(held) > 80 and np.mean([r["predicted"] == (r["doc_id"] % 5 == 0) for r in held]) > 0.97
 
 
+def test_toxic_texts_without_a_label_are_found():
+    """Half of the toxic texts, made up of features that clean ones have more rarely, aren't confirmed."""
+    draw = np.random.default_rng(4)
+    toxic = draw.random(8000) < 0.3
+    has = draw.random((8000, 20)) < np.where(toxic, 0.35, 0.05)[:, None]
+    confirmed = toxic & (draw.random(8000) < 0.5)
+    text, feature = np.nonzero(has)
+    rows = toxicity.Examples(text, feature, np.ones(len(text)), confirmed, 20)
+    hidden, share = (toxic & ~confirmed).sum() / (~confirmed).sum(), confirmed.mean()
+    estimate = toxicity.hidden_share(rows)
+    assert estimate == pytest.approx(hidden, abs=0.04)
+    found, plain = (rows.raw(toxicity.fit_weights(rows, share, h)) >= 0 for h in (estimate, 0.0))
+    assert found[toxic & ~confirmed].mean() > max(0.9, plain[toxic & ~confirmed].mean() + 0.2)
+    assert found[~toxic].mean() < 0.05
+
+
 @pytest.mark.parametrize("scores", [quality.quality_scores, toxicity.toxicity_scores])
 def test_classifiers_without_rows_or_labels(spark, scores):
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, label int")
