@@ -34,9 +34,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 LEXICON_WORDS = 100_000
 REMEMBERED_WORDS = 200_000
 #: Texts are encoded together up to so many characters.
-SLICE_CHARS = 4 << 20
+SLICE_CHARS = 1 << 20
 #: Longer words are merged with a heap instead of a scan for the best pair.
 SCAN_SYMBOLS = 200
+#: At least so many words of equal length are merged side by side.
+SIDE_BY_SIDE = 16
 #: Characters whose normal form doesn't depend on the neighbours or the Unicode version.
 PLAIN = regex.compile(r"[\x00-\u036f\u0400-\u0557\u1e00-\u206f\u20a0-\u20bf\u2100-\ua7ca\uac00-\ud7a3]*+")
 
@@ -93,6 +95,13 @@ class Coder:
         vocab = self.parts["model"]["vocab"]
         return {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(self.parts["model"]["merges"])}
 
+    @cached_property
+    def merge_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of ids that merge, in order; their ranks; and the result of each rank (the last: none)."""
+        pairs = np.array([(a << 32 | b, rank) for (a, b), (rank, _) in self.merges.items()] + [(1 << 62, len(self.merges))])
+        pairs = pairs[np.argsort(pairs[:, 0])]
+        return pairs[:, 0].copy(), pairs[:, 1].copy(), np.array([new for _, new in self.merges.values()])
+
     @cached_property
     def lexicon(self) -> Lexicon | None:
         return Lexicon(SparkFiles.get(self.lexicon_name)) if self.lexicon_name else None
@@ -137,6 +146,49 @@ class Coder:
                     heapq.heappush(heap, (*found, left, ids[left], ids[right]))
         return [i for i in ids if i >= 0]
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of ids; pairs that don't merge come after all others."""
+        pairs, ranks, results = self.merge_table
+        wanted = left << 32 | right
+        at = np.searchsorted(pairs, wanted)
+        return np.where(pairs[at] == wanted, ranks[at], len(results))
+
+    def merged_together(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids as 32-bit integers, as ``merged`` gives them.
+
+        Words of equal length are the rows of a matrix. Each step merges one pair in every row,
+        so all rows stay equally long until they are done.
+        """
+        lengths: dict[int, list[bytes]] = {}
+        for word in words:
+            lengths.setdefault(len(word), []).append(word)
+        inner, last = map(np.array, self.symbols)
+        results = self.merge_table[2]
+        for length, group in lengths.items():
+            if length > SCAN_SYMBOLS or len(group) < SIDE_BY_SIDE:
+                yield from ((word, np.array(self.merged(word), "<i4").tobytes()) for word in group)
+                continue
+            data = np.frombuffer(b"".join(group), np.uint8).reshape(-1, length)
+            ids = np.concatenate([inner[data[:, :-1]], last[data[:, -1:]]], 1)
+            ranks = np.full(ids.shape, len(results))  # of each id with the next one
+            ranks[:, :-1] = self._ranks(ids[:, :-1], ids[:, 1:])
+            word = np.arange(len(group))
+            while len(word):
+                at = ranks.argmin(1)
+                best = ranks[np.arange(len(at)), at]
+                done = best == len(results)
+                size, ready = 4 * ids.shape[1], ids[done].astype("<i4").tobytes()
+                yield from ((group[w], ready[n * size:(n + 1) * size]) for n, w in enumerate(word[done].tolist()))
+                word, ids, ranks, at, best = (x[~done] for x in (word, ids, ranks, at, best))
+                column = np.arange(ids.shape[1] - 1)
+                column = column + (column > at[:, None])
+                ids, ranks = np.take_along_axis(ids, column, 1), np.take_along_axis(ranks, column, 1)
+                row = np.arange(len(at))
+                ids[row, at], ranks[row, at] = results[best], len(results)
+                for has, first in ((at > 0, at - 1), (at < ids.shape[1] - 1, at)):
+                    r, first = row[has], first[has]
+                    ranks[r, first] = self._ranks(ids[r, first], ids[r, first + 1])
+
     def words(self, text: str) -> list[str]:
         """Words of the text's normal form."""
         if PLAIN.fullmatch(text):
@@ -145,24 +197,30 @@ class Coder:
         text, back = self.library.normalizer.normalize_str(text), {c: b for b, c in enumerate(byte_symbols())}
         return [bytes(back[c] for c in w).decode() for w, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
-    def ids(self, text: str) -> bytes:
-        """Ids of a text as 32-bit integers."""
-        if any(x in text for x in self.special):
-            parts = self.special_pattern.split(text)
-            return b"".join(self.special[x] if n % 2 else self.ids(x) for n, x in enumerate(parts))
-        known, out = self.remembered, []
-        for word in self.words(text):
-            found = known.get(word)
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit integers; each new word of the texts is looked up or merged once."""
+        pieces = [self.special_pattern.split(t) if any(x in t for x in self.special) else [t] for t in texts]
+        words = [[self.words(x) for x in parts[::2]] for parts in pieces]
+        known = self.remembered
+        if len(known) >= REMEMBERED_WORDS:
+            known.clear()
+        new = {word for parts in words for part in parts for word in part if word not in known}
+        unseen = []
+        for word in new:
+            data = word.encode()
+            found = self.lexicon.find(data) if self.lexicon else None
             if found is None:
-                data = word.encode()
-                found = self.lexicon.find(data) if self.lexicon else None
-                if found is None:
-                    found = np.array(self.merged(data), "<i4").tobytes()
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
+                unseen.append(data)
+            else:
                 known[word] = found
-            out.append(found)
-        return b"".join(out)
+        known.update((word.decode(), ids) for word, ids in self.merged_together(unseen))
+        out = []
+        for parts, found in zip(pieces, words):
+            ids = [b"".join(map(known.__getitem__, part)) for part in found]
+            for n, name in enumerate(parts[1::2]):
+                ids[n] += self.special[name]
+            out.append(b"".join(ids))
+        return out
 
     @cached_property
     def tokens(self) -> pa.Array:
@@ -194,7 +252,7 @@ def _count(coder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _encode(coder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in _slices(batch, "text", SLICE_CHARS):
-            ids = [coder.ids(x.as_py().decode()) for x in part["text"]]
+            ids = coder.ids([x.as_py().decode() for x in part["text"]])
             bounds = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(bounds, values)})
