@@ -32,7 +32,9 @@ HASH_BITS, SELECTED = 18, 4096
 LEAST_TEXTS = 3
 #: Tasks over which the training texts are spread.
 TRAINING_TASKS = 24
-STEPS, RATE, PENALTY = 400, 0.05, 1e-4
+STEPS, RATE, PENALTY = 400, 0.05, 1e-3
+#: Penalty of the classifiers that only estimate how many toxic texts are hidden.
+ESTIMATE_PENALTY = 5e-3
 THRESHOLD = 0.5
 
 
@@ -96,7 +98,7 @@ class Examples:
         return Examples(self.text[inside] // 2, self.feature[inside], self.value[inside], self.toxic[number::2], self.features)
 
 
-def fit_weights(rows: Examples, confirmed: float, hidden: float) -> np.ndarray:
+def fit_weights(rows: Examples, confirmed: float, hidden: float, penalty: float = PENALTY) -> np.ndarray:
     """Minimise the non-negative risk of a logistic classifier.
 
     ``confirmed`` is the share of confirmed toxic texts in the corpus, ``hidden`` the share of
@@ -116,7 +118,7 @@ def fit_weights(rows: Examples, confirmed: float, hidden: float) -> np.ndarray:
         # Below zero that risk only shows overfitting: step back from it alone.
         slope = slope - prior * known * (1 - chance) if clean @ np.logaddexp(0, raw) >= 0 else -slope
         gradient = np.append(np.bincount(rows.feature, slope[rows.text] * rows.value, rows.features), slope.sum())
-        gradient[:-1] += PENALTY * weights[:-1]
+        gradient[:-1] += penalty * weights[:-1]
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
         weights = weights - RATE * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     return weights
@@ -133,12 +135,13 @@ def hidden_share(rows: Examples) -> float:
         return 0.0
     score = np.zeros(len(rows.toxic))
     for number in (0, 1):
-        score[number::2] = rows.half(number).raw(fit_weights(rows.half(1 - number), 0.5, 0.0))
+        score[number::2] = rows.half(number).raw(fit_weights(rows.half(1 - number), 0.5, 0.0, ESTIMATE_PENALTY))
     known, others = np.sort(score[rows.toxic]), np.sort(score[~rows.toxic])
     of_known = 1 - np.searchsorted(known, known) / len(known)
     of_others = 1 - np.searchsorted(others, known) / len(others)
-    error = np.sqrt(np.log(40) / 2) * (len(known) ** -0.5 + len(others) ** -0.5)  # of both shares, 9 times in 10
-    best = np.argmin((of_others + error) / of_known)
+    error = lambda share, n: 2 * np.sqrt((share * (1 - share) + 1 / n) / n)
+    bound = (of_others + error(of_others, len(others))) / np.maximum(of_known - error(of_known, len(known)), 1e-9)
+    best = np.argmin(bound)
     return float(min(0.5, of_others[best] / of_known[best]))
 
 
