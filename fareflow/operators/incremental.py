@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.session import cut_lineage
+from fareflow.session import BROADCAST_MAX_ROWS, cut_lineage
 from fareflow.sources.snapshots import PARTITION, Snapshot, month_partition, months_of
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -56,22 +56,26 @@ class Upsert:
     removed: DataFrame
 
 
-def upsert(tables: Snapshot, table: str, batch: DataFrame, keys: list[str], time_col: str) -> Upsert:
+def upsert(tables: Snapshot, table: str, batch: DataFrame, keys: list[str], time_col: str, gather: bool = True) -> Upsert:
     """Apply ``batch`` to a table by delete+insert on ``keys`` (see ``delete_insert``).
 
     ``keys`` must contain ``time_col``, so that rows sharing a key share a month; rows without
     a time form a partition of their own, and as null keys match nothing, they all stay.
+    ``gather=False`` suits a batch read from a table by month: its rows are together already.
     """
-    part = tables.write(batch.withColumn(PARTITION, month_partition(F.col(time_col))), table)
+    part = tables.write(batch.withColumn(PARTITION, month_partition(F.col(time_col))), table, gather=gather)
     added = tables.rows_of(part)
     if not tables.has(table):
         return Upsert(tables.with_parts(part), added, added.limit(0))
-    batch_keys = cut_lineage(added.select(*keys).distinct())
-    stored = tables.read(table, months_of(added))
-    losing = months_of(stored.select(*keys, PARTITION).join(batch_keys, keys, "left_semi"))
+    # Most keys of a batch are new. Only those that the table has as well decide what goes.
+    stored = tables.read(table, months_of(added)).select(*keys)
+    shared = cut_lineage(added.select(*keys, PARTITION).join(stored, keys, "left_semi").distinct())
+    losing, few = months_of(shared), shared.count() <= BROADCAST_MAX_ROWS
+    shared = F.broadcast(shared.select(*keys)) if few else shared.select(*keys)
     stored = tables.read(table, losing)
-    kept = tables.write(stored.join(batch_keys, keys, "left_anti").select(*stored.columns), table, losing)
-    return Upsert(tables.with_parts(kept, part), added, stored.join(batch_keys, keys, "left_semi").select(*stored.columns))
+    # Without a shuffle in the join, the rows of a month are still together.
+    kept = tables.write(stored.join(shared, keys, "left_anti").select(*stored.columns), table, losing, gather=not few)
+    return Upsert(tables.with_parts(kept, part), added, stored.join(shared, keys, "left_semi").select(*stored.columns))
 
 
 def replace_files(tables: Snapshot, table: str, files: list[str], rows: DataFrame, time_col: str) -> Upsert:

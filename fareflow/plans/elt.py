@@ -80,7 +80,7 @@ def stage_increment(tables: Snapshot, service: str, run_time: dt.datetime) -> Up
     """Apply batch rows newer than the staging watermark to the staging table."""
     fresh = newer_than(ingest.read_batch(tables, service), "ingest_time", _watermark(tables, staged_table(service), "ingest_time"))
     staged = trips.stage_batch(fresh, service, timestamp_literal(run_time))
-    return upsert(tables, staged_table(service), staged, STAGING_KEYS, "pickup_datetime")
+    return upsert(tables, staged_table(service), staged, STAGING_KEYS, "pickup_datetime", gather=False)
 
 
 def unify_increment(tables: Snapshot, zones: DataFrame, run_time: dt.datetime) -> Upsert:
@@ -89,7 +89,7 @@ def unify_increment(tables: Snapshot, zones: DataFrame, run_time: dt.datetime) -
     mark = _watermark(tables, UNIFIED, "dbt_loaded_at")
     staged = {s: newer_than(tables.read(staged_table(s)).select(*cols[s]), "dbt_loaded_at", mark) for s in SERVICES}
     unified = trips.unify(staged["green"], staged["yellow"], zones).withColumn("dbt_loaded_at", timestamp_literal(run_time))
-    return upsert(tables, UNIFIED, unified, UNIFIED_KEYS, "pickup_datetime")
+    return upsert(tables, UNIFIED, unified, UNIFIED_KEYS, "pickup_datetime", gather=False)
 
 
 def catch_up(tables: Snapshot, landed: dict[str, DataFrame], zones: DataFrame, first_month: str | None = None,

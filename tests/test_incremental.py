@@ -61,6 +61,14 @@ def test_upsert_repeats_without_effect_and_leaves_other_months_alone(spark):
     assert values(apply(tables, batch.limit(0)).tables) == values(tables)
 
 
+def test_few_replaced_rows_are_found_without_shuffling_the_table(spark):
+    tables = apply(latest(spark, run_folder(spark, "test_upsert")), frame(spark, [(k, "2024-01-05 00:00:00", "old") for k in range(50)])).tables
+    change = apply(tables, frame(spark, [(k, "2024-01-05 00:00:00", "new") for k in range(49, 90)]))
+    assert [tuple(r)[::2] for r in change.removed.select("k", "ts", "v").collect()] == [(49, "old")]
+    assert collections.Counter(values(change.tables)) == {"old": 49, "new": 41}
+    assert "Exchange hashpartitioning" not in change.removed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stopped_run_changes_nothing_and_readers_see_all_tables_change_at_once(spark, monkeypatch):
     root = run_folder(spark, "test_switch")
     first = frame(spark, [(1, "2024-01-05 00:00:00", "a"), (2, "2024-02-05 00:00:00", "b")])
