@@ -204,15 +204,11 @@ class Coder:
         known = self.remembered
         if len(known) >= REMEMBERED_WORDS:
             known.clear()
-        new = {word for parts in words for part in parts for word in part if word not in known}
-        unseen = []
-        for word in new:
-            data = word.encode()
-            found = self.lexicon.find(data) if self.lexicon else None
-            if found is None:
-                unseen.append(data)
-            else:
-                known[word] = found
+        new = list({word for parts in words for part in parts for word in part if word not in known})
+        data = [word.encode() for word in new]
+        found = self.lexicon.find_all(data) if self.lexicon else [None] * len(new)
+        known.update((word, ids) for word, ids in zip(new, found) if ids is not None)
+        unseen = [word for word, ids in zip(data, found) if ids is None]
         known.update((word.decode(), ids) for word, ids in self.merged_together(unseen))
         out = []
         for parts, found in zip(pieces, words):

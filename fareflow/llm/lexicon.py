@@ -9,6 +9,7 @@ from __future__ import annotations
 import mmap
 import struct
 from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 
@@ -92,16 +93,33 @@ class Lexicon:
         at += 4 * (words + 1)
         self.ids = view[at:at + 4 * ids]
 
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """State and label of each edge as one number, which ascends along the file."""
+        edges = np.frombuffer(self.edges, "<u8").astype(np.int64)
+        starts = np.append(True, edges[:-1] >> _LAST & 1 > 0)
+        return np.maximum.accumulate(np.where(starts, np.arange(len(edges)), 0)) << _LAST | edges & 511
+
     def find(self, word: bytes) -> bytes | None:
         """Ids of a word as 32-bit integers, or None if the lexicon lacks it."""
-        edges, at, number, edge = self.edges, self.root, 0, 0
-        for label in word:
-            edge = edges[at]
-            while edge & 511 != label:
-                if edge >> _LAST & 1:
-                    return None
-                at += 1
-                edge = edges[at]
-            number += edge >> _OUT & _OUT_MASK
-            at = edge >> _TO
-        return bytes(self.ids[4 * self.bounds[number]:4 * self.bounds[number + 1]]) if edge >> _ENDS & 1 else None
+        return self.find_all([word])[0]
+
+    def find_all(self, words: list[bytes]) -> list[bytes | None]:
+        """What ``find`` gives for each word; all words take each step through the automaton together."""
+        edges, data = np.frombuffer(self.edges, "<i8"), np.frombuffer(b"".join(words), np.uint8)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        letter, left = np.cumsum(lengths) - lengths, lengths
+        word, found = np.arange(len(words)), [None] * len(words)
+        at, number = np.full(len(words), self.root), np.zeros(len(words), np.int64)
+        on = left > 0
+        while on.any():
+            word, letter, left, at, number = (x[on] for x in (word, letter, left, at, number))
+            wanted = at << _LAST | data[letter]
+            place = np.minimum(np.searchsorted(self.keys, wanted), len(edges) - 1)
+            edge, on = edges[place], self.keys[place] == wanted
+            at, number, letter, left = edge >> _TO, number + (edge >> _OUT & _OUT_MASK), letter + 1, left - 1
+            ends = on & (left == 0) & (edge >> _ENDS & 1 > 0)
+            for w, n in zip(word[ends].tolist(), number[ends].tolist()):
+                found[w] = bytes(self.ids[4 * self.bounds[n]:4 * self.bounds[n + 1]])
+            on &= left > 0
+        return found
