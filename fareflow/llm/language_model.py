@@ -262,11 +262,11 @@ class WordTree:
 
     def _choices(self, leaf: np.ndarray, before: np.ndarray, further: np.ndarray) -> tuple[np.ndarray, ...]:
         """Context vectors, nodes, their parameters, turns (1, -1 or 0) and scores for the turn taken."""
-        context = self.values[before] + self.values[further]
+        context = self.values.take(before, 0) + self.values.take(further, 0)
         context[:, -1] = 1
-        path = self.paths[leaf]
+        path = self.paths.take(leaf, 0)
         node, turn = np.abs(path), np.sign(path).astype(np.float32)
-        vectors = self.values[node]
+        vectors = self.values.take(node, 0)
         return context, node, vectors, turn, turn * np.matmul(vectors, context[:, :, None])[:, :, 0]
 
     def log_probability(self, *rows: np.ndarray) -> np.ndarray:
@@ -286,20 +286,27 @@ class WordTree:
         slope = turn / (1 + np.exp(np.clip(score, -30, 30)))
         back = np.matmul(slope[:, None, :], vectors)[:, 0]
         back[:, -1] = 0
-        token, level = np.nonzero(turn)
-        self._move(node[token, level], slope[token, level][:, None] * context[token])
-        self._move(before, back)
-        self._move(further, back)
+        choice = np.flatnonzero(turn != 0)
+        self._move(node.take(choice), context, choice // turn.shape[1], slope.take(choice))
+        # Nearer and further tokens have rows of their own, so they can move together.
+        self._move(np.concatenate([before, further]), back, np.tile(np.arange(len(back)), 2))
 
-    def _move(self, place: np.ndarray, gradient: np.ndarray) -> None:
+    def _move(self, place: np.ndarray, vectors: np.ndarray, token: np.ndarray | None = None, slope: np.ndarray | None = None) -> None:
+        """Move the rows at ``place`` along their vectors, or along those of ``token`` times ``slope``."""
         if not len(place):
             return
-        order = np.argsort(place, kind="stable")
-        first = np.flatnonzero(np.diff(place[order], prepend=-1))
-        rows, times = place[order[first]], np.diff(first, append=len(order)).astype(np.float32)
-        gradient = np.add.reduceat(gradient[order], first) / np.sqrt(times)[:, None]
-        self.squares[rows] += gradient ** 2
-        self.values[rows] += np.float32(RATE) * gradient / np.sqrt(self.squares[rows])
+        bits = len(place).bit_length()  # place and position as one number: they sort faster than an order of places
+        ordered = np.sort(place.astype(np.int64) << bits | np.arange(len(place)))
+        order, place = ordered & (1 << bits) - 1, ordered >> bits
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        rows, times = place[first], np.diff(first, append=len(order)).astype(np.float32)
+        gradient = vectors.take(order if token is None else token[order], 0)
+        if slope is not None:
+            gradient *= slope[order][:, None]
+        gradient = np.add.reduceat(gradient, first) / np.sqrt(times)[:, None]
+        squares = self.squares.take(rows, 0) + gradient ** 2
+        self.squares[rows] = squares
+        self.values[rows] = self.values.take(rows, 0) + np.float32(RATE) * gradient / np.sqrt(squares)
         self.hits[rows] += times
 
     def slices(self) -> Iterator[pa.RecordBatch]:

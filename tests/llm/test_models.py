@@ -133,6 +133,23 @@ def test_probabilities_within_a_group_sum_to_one(words):
     assert np.exp(tree.log_probability(leaf, *rows)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_rows_move_once_for_all_their_tokens():
+    draw, nodes = np.random.default_rng(3), 40
+    vocabulary = SimpleNamespace(paths=np.zeros((language_model.GROUPS, 1), np.int32), node_bias=np.zeros(nodes, np.float32))
+    one, two = (language_model.WordTree(vocabulary) for _ in range(2))
+    vectors = draw.normal(size=(50, language_model.DIMENSIONS + 1)).astype(np.float32)
+    place, token, slope = draw.integers(0, nodes, 300), draw.integers(0, 50, 300), draw.normal(size=300).astype(np.float32)
+    for tree in (one, two):
+        tree.start_training()
+    start = one.values.copy()
+    one._move(place, vectors, token, slope)
+    two._move(place, slope[:, None] * vectors[token])
+    assert (one.values == two.values).all() and (one.hits[:nodes] == np.bincount(place, minlength=nodes)).all()
+    for row in np.unique(place):
+        gradient = (slope[:, None] * vectors[token])[place == row].sum(0) / np.sqrt((place == row).sum())
+        assert np.allclose(one.values[row] - start[row], language_model.RATE * gradient / np.sqrt(0.1 + gradient ** 2), atol=1e-5)
+
+
 def test_statistics_of_odd_texts():
     rows = quality.statistics(pa.array([b"", None, b"A a a", b" "], pa.binary()))
     assert np.isfinite(rows).all() and rows[0].tolist() == rows[1].tolist()
