@@ -112,21 +112,30 @@ def _texts(repeated: np.ndarray, common: np.ndarray, batches: Iterator[pa.Record
 
 
 def _common(common: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches with a common gram, named by all their words, with the names of their passages."""
+    """The stretches with a common gram, named by all their words, with the names of their passages.
+
+    Text that goes in circles has the same stretch over and over: a document has one row for all
+    places of a stretch.
+    """
     for block, words, ids, text, first, stop, gram in _found(batches):
         keep = may_contain(common, gram)
         if not keep.any():
             continue
         text, first, size = text[keep], first[keep], (stop - first)[keep]
-        ends = np.cumsum(size)
-        each = np.repeat(first - ends + size, size) + np.arange(size.sum())
         one, two = names(words, PASSAGE_WORDS), names(mix(words ^ _STEP), PASSAGE_WORDS)
         # The first and the last passage of a stretch overlap, so they cover all its words.
         whole = [mix(mix(name[first] * _STEP + name[first + size - 1]) + size.astype(np.uint64)) for name in (one, two)]
+        order = np.lexsort((first, *whole, text))
+        text, first, size, *whole = (column[order] for column in (text, first, size, *whole))
+        head = np.flatnonzero(np.concatenate([[True], np.any([np.diff(column) != 0 for column in (text, *whole)], axis=0)]))
+        starts = pa.ListArray.from_arrays(np.append(head, len(text)).astype(np.int32), first - block.of_text[text])
+        text, first, size, *whole = (column[head] for column in (text, first, size, *whole))
+        ends = np.cumsum(size)
+        each = np.repeat(first - ends + size, size) + np.arange(size.sum())
         passages = pa.StructArray.from_arrays([one[each].view(np.int64), two[each].view(np.int64)], ["one", "two"])
         yield pa.record_batch({
             "name": whole[0].view(np.int64), "other": whole[1].view(np.int64), "doc_id": ids[text],
-            "print": _prints(block, words)[text].view(np.int64), "start": first - block.of_text[text], "size": size,
+            "print": _prints(block, words)[text].view(np.int64), "starts": starts, "size": size,
             "passages": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), passages)})
 
 
@@ -197,7 +206,7 @@ def common_spans(texts: DataFrame, common: Broadcast) -> DataFrame:
     and only one of them is split into passages to look for still smaller documents.
     """
     rows = texts.mapInArrow(lambda batches: _common(common.value[1], batches),
-                            "name long, other long, doc_id long, print long, start long, size long, "
+                            "name long, other long, doc_id long, print long, starts array<long>, size long, "
                             "passages array<struct<one long, two long>>")
     key, passage = ["name", "other"], ["one", "two"]
     kinds = cut_lineage(rows.groupBy(*key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
@@ -213,13 +222,15 @@ def common_spans(texts: DataFrame, common: Broadcast) -> DataFrame:
     again = cut_lineage(kinds.join(earlier, key, "left").where("low < high OR earlier IS NOT NULL")
                         .select(*key, "low", "earlier"))
     found = rows.drop("passages").join(broadcast_if_small(again, BROADCAST_DOCUMENTS), key)
-    spans = F.expr(f"""CASE WHEN doc_id > low THEN array(struct(start, start + size + {PASSAGE_WORDS - 1} AS stop))
-                       ELSE transform(earlier, r -> struct(start + r.first AS start, start + r.last + {PASSAGE_WORDS} AS stop)) END""")
-    return found.select("doc_id", "print", F.inline(spans))
+    ranges = f"""CASE WHEN doc_id > low THEN array(struct(0L AS first, size - 1 AS last))
+                 ELSE CAST(earlier AS array<struct<first long, last long>>) END"""
+    spans = F.expr(f"""flatten(transform(starts, s -> transform(ranges, r -> struct(
+                       print, s + r.first AS start, s + r.last + {PASSAGE_WORDS} AS stop))))""")
+    return found.withColumn("ranges", F.expr(ranges)).where("ranges IS NOT NULL").select("doc_id", spans.alias("spans"))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Word ranges (start, stop) of each document that an earlier document has too."""
+    """Word ranges of documents that an earlier document has too: rows of doc_id and spans (print, start, stop)."""
     spark = texts.sparkSession
     grams = cut_lineage(texts.mapInArrow(_grams, "gram long, doc_id long").groupBy("gram")
                         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
@@ -230,6 +241,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     rows = texts.mapInArrow(lambda batches: _texts(*shared.value, batches),
                             "gram long, doc_id long, print long, start long, text binary")
     spans = rows.repartition("gram").sortWithinPartitions("gram").mapInArrow(_trees, SPANS)
+    spans = spans.select("doc_id", F.array(F.struct("print", "start", "stop")).alias("spans"))
     return spans.unionByName(common_spans(texts, shared)) if common.any() else spans
 
 
@@ -285,7 +297,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     texts = texts_of(docs, id_column, text_column)
-    spans = repeated_spans(texts).groupBy("doc_id").agg(F.collect_list(F.struct("print", "start", "stop")).alias("spans"))
+    spans = repeated_spans(texts).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     spans = cut_lineage(spans.mapInArrow(_joined_up, "span_id long, spans array<struct<print long, start long, stop long>>"))
     spans = broadcast_if_small(spans, BROADCAST_DOCUMENTS)
     found = texts.join(spans, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("span_id"), "left")

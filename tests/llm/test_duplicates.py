@@ -136,6 +136,18 @@ def test_repeated_passages(spark, monkeypatch, stretches):
     assert sum(v[0][1] for v in found.values()) > 500
 
 
+def test_text_that_goes_in_circles_has_one_row_for_each_stretch(spark):
+    rows = [(i, f"start{i} " + "round and round it goes " * 200) for i in range(3)]
+    texts = substring_dedup.texts_of(frame(spark, rows), "doc_id", "text").toArrow()
+    every = np.full(1 << 14, ~np.uint64(0))
+    stretches = [s for b in substring_dedup._common(every, texts.to_batches()) for s in b.to_pylist()]
+    keys = [(s["doc_id"], s["name"], s["other"]) for s in stretches]
+    assert len(keys) == len(set(keys)) < 50
+    for i, text in rows:  # every place where a passage starts is there once
+        starts = [at + k for s in stretches if s["doc_id"] == i for at in s["starts"] for k in range(s["size"])]
+        assert sorted(starts) == list(range(len(text.split()) - substring_dedup.PASSAGE_WORDS + 1))
+
+
 def test_benchmark_texts_with_edits_are_found(spark):
     draw = random.Random(8)
     items = [(i, prose(draw, 30)) for i in range(6)] + [(6, "tiny"), (7, None), (8, "")]
