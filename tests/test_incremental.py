@@ -69,6 +69,16 @@ def test_few_replaced_rows_are_found_without_shuffling_the_table(spark):
     assert "Exchange hashpartitioning" not in change.removed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_months_are_written_without_sorting_the_rows(spark):
+    rows = frame(spark, [(i, f"2024-{i % 12 + 1:02}-05 00:00:00", str(i)) for i in range(60)]).coalesce(1)
+    tables = apply(latest(spark, run_folder(spark, "test_write")), rows).tables
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    writes = [plan for plan in plans if "InsertIntoHadoopFsRelationCommand" in plan and f"{tables.root}/t/" in plan]
+    assert len(writes) == 1 and "Sort" not in writes[0]
+    assert values(tables) == sorted(map(str, range(60))) and len(tables.tables["t"]["folders"]) == 12
+
+
 def test_a_stopped_run_changes_nothing_and_readers_see_all_tables_change_at_once(spark, monkeypatch):
     root = run_folder(spark, "test_switch")
     first = frame(spark, [(1, "2024-01-05 00:00:00", "a"), (2, "2024-02-05 00:00:00", "b")])
