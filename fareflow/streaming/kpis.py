@@ -33,7 +33,8 @@ def apply_batch(tables: Snapshot, landed: DataFrame, service: str) -> Snapshot:
     """A draft in which versions and figures include a batch of landed rows."""
     new = trip_versions(landed, service)
     if tables.has(VERSIONS):
-        months = [r[0] for r in new.select(month_partition(F.col("pickup_datetime"))).distinct().collect()]
+        # Read from the landed rows: their versions would be worked out, and shuffled, once more.
+        months = [r[0] for r in landed.select(month_partition(F.col(schemas.SERVICES[service][2]))).distinct().collect()]
         kept = tables.read(VERSIONS, months).select(*TRIP, F.col("version").alias("_kept"))
         new = new.join(kept, TRIP, "left").where(F.col("_kept").isNull() | (F.col("version") > F.col("_kept"))).drop("_kept")
     change = upsert(tables, VERSIONS, new, TRIP, "pickup_datetime")
