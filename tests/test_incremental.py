@@ -72,6 +72,7 @@ def test_few_replaced_rows_are_found_without_shuffling_the_table(spark):
 def test_months_are_written_without_sorting_the_rows(spark):
     rows = frame(spark, [(i, f"2024-{i % 12 + 1:02}-05 00:00:00", str(i)) for i in range(60)]).coalesce(1)
     tables = apply(latest(spark, run_folder(spark, "test_write")), rows).tables
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()  # plans are recorded a little later
     runs = spark._jsparkSession.sharedState().statusStore().executionsList()
     plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
     writes = [plan for plan in plans if "InsertIntoHadoopFsRelationCommand" in plan and f"{tables.root}/t/" in plan]
